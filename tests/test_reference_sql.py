@@ -7,6 +7,7 @@ from compare import assert_same, duckdb_result
 from conftest import data_dir
 from pitwall.plans import catalog
 from pitwall.plans.reference_sql import ORACLES
+from pitwall.streaming import jobs as live
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -14,5 +15,6 @@ from pitwall.plans.reference_sql import ORACLES
 def test_job_matches_sql(spark, name, folder):
     base = data_dir(folder)
     expected = duckdb_result(base, ORACLES[name])
-    got = getattr(catalog, name)(spark, base)
+    job = getattr(catalog, name, None) or getattr(live, name)
+    got = job(spark, base)
     assert_same(got, expected)
