@@ -51,7 +51,9 @@ def safe_div(num, den) -> Column:
 def seconds_label(c) -> Column:
     """Seconds -> text with exactly three decimals, rounded to whole
     milliseconds with halves away from zero (lap times are positive)."""
-    ms = F.floor(F.abs(col_(c)) * 1000 + F.lit(0.5)).cast("bigint")
+    # Round to 6 decimals of a millisecond first: a mean of whole
+    # milliseconds that ends in .5 must count as an exact half.
+    ms = F.floor(F.round(F.abs(col_(c)) * 1000, 6) + F.lit(0.5)).cast("bigint")
     sign = F.when(col_(c) < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(sign, (ms / 1000).cast("bigint").cast("string"), F.lit("."),
                      F.lpad((ms % 1000).cast("string"), 3, "0"))

@@ -6,7 +6,7 @@ WITH -- @current_laps
                                    pace_s ASC NULLS LAST, driver) AS INTEGER) AS pace_rank,
            driver, pace_s
     FROM pace_km),
-ms AS (SELECT *, CAST(floor(pace_s * 1000 + 0.5) AS BIGINT) AS ms FROM board WHERE pace_rank <= 3)
+ms AS (SELECT *, CAST(floor(round(pace_s * 1000, 6) + 0.5) AS BIGINT) AS ms FROM board WHERE pace_rank <= 3)
 SELECT race_id, pace_rank, driver, pace_s,
        'P' || pace_rank || ': ' || driver || ' ' ||
        CASE WHEN pace_s IS NULL THEN 'no time'
