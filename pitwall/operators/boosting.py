@@ -113,7 +113,8 @@ def fit_race_group(settings: dict[str, dict]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("driver", kind="stable").reset_index(drop=True)
         cols = ["preset", "race_id", "driver", "label", "is_test", "prediction", "importances"]
-        train = (pdf["label"].notna() & ~pdf["is_test"].fillna(True).astype(bool)).to_numpy()
+        train = (pdf["label"].notna().to_numpy()
+                 & np.array([t is False or t == False for t in pdf["is_test"]], dtype=bool))
         if not train.any():
             return pd.DataFrame(columns=cols)
         s = settings[pdf["preset"].iloc[0]]

@@ -40,11 +40,30 @@ def _current(t: Tables) -> DataFrame:
     return lapops.current_laps(t.laps)
 
 
+def _race_current(t: Tables, race_ids: list[int] | None = None) -> DataFrame:
+    """Current race-session laps (optionally of some races) for jobs that
+    read them once. A lap_id names its race and session, so both filters
+    apply before de-duplication and reach the Parquet scan."""
+    laps = t.laps.where(F.col("session") == "R")
+    if race_ids is not None:
+        laps = laps.where(F.col("race_id").isin(race_ids))
+    return lapops.current_laps(laps)
+
+
+def _race_laps(t: Tables) -> DataFrame:
+    """Current laps of race sessions, de-duplicated once and written to the
+    run folder, for jobs that read them in several branches (clean air, wet
+    index, history statistics). A lap_id names its session, so filtering the
+    session first is exact -- and that filter reaches the Parquet scan."""
+    out = run_dir(t.spark, "race_laps")
+    lapops.current_laps(t.laps.where(F.col("session") == "R")).write.parquet(out)
+    return t.spark.read.parquet(out)
+
+
 def _inputs(t: Tables) -> DataFrame:
     """race_inputs, materialised once in the checkpoint folder: every preset
     and report of a run reads it, and it is roster-sized."""
-    cur = _current(t)
-    return feat.race_inputs(cur, t.races, t.qualifying, t.entries, t.team_points, t.results,
+    return feat.race_inputs(_race_laps(t), t.races, t.qualifying, t.entries, t.team_points, t.results,
                             t.forecasts).checkpoint(eager=True)
 
 
@@ -126,28 +145,28 @@ def approx_distinct_drivers(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- clean air
 
 def modal_compound(spark: SparkSession, base: str) -> DataFrame:
-    return clean_air.modal_compound(_current(_tables(spark, base)))
+    return clean_air.modal_compound(_race_current(_tables(spark, base)))
 
 
 def clean_air_laps(spark: SparkSession, base: str) -> DataFrame:
-    cur = _current(_tables(spark, base))
+    cur = _race_laps(_tables(spark, base))
     return clean_air.clean_air_laps(cur).select(
         "race_id", "lap_id", "driver", "lap_number", "position", "lap_start_ms", "lap_ms", "compound")
 
 
 def clean_air_pace(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return clean_air.clean_air_pace(_current(t), t.races)
+    return clean_air.clean_air_pace(_race_laps(t), t.races)
 
 
 def clean_air_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return clean_air.clean_air_summary(_current(t), t.races)
+    return clean_air.clean_air_summary(_race_laps(t), t.races)
 
 
 def pace_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return clean_air.pace_leaderboard(clean_air.clean_air_pace(_current(t), t.races))
+    return clean_air.pace_leaderboard(clean_air.clean_air_pace(_race_laps(t), t.races))
 
 
 def pace_podium(spark: SparkSession, base: str) -> DataFrame:
@@ -156,14 +175,14 @@ def pace_podium(spark: SparkSession, base: str) -> DataFrame:
 
 def season_pace_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return clean_air.season_pace_summary(clean_air.clean_air_pace(_current(t), t.races), t.races)
+    return clean_air.season_pace_summary(clean_air.clean_air_pace(_race_laps(t), t.races), t.races)
 
 
 # ------------------------------------------------------------- wet weather
 
 def wet_index(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return wet.wet_index(_current(t), t.races)
+    return wet.wet_index(_race_current(t), t.races)
 
 
 def wet_index_pair(spark: SparkSession, base: str) -> DataFrame:
@@ -173,12 +192,12 @@ def wet_index_pair(spark: SparkSession, base: str) -> DataFrame:
     if pair is None:
         ids = [r.race_id for r in t.races.orderBy("race_id").limit(2).collect()]
         pair = (ids[0], ids[-1])
-    return wet.wet_index_pair(_current(t), pair[0], pair[1])
+    return wet.wet_index_pair(_race_current(t, [pair[0], pair[1]]), pair[0], pair[1])
 
 
 def driver_wet_factor(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return wet.driver_wet_factor(wet.wet_index(_current(t), t.races), t.races)
+    return wet.driver_wet_factor(wet.wet_index(_race_laps(t), t.races), t.races)
 
 
 # ------------------------------------------------- calendar, roster, teams
@@ -238,7 +257,7 @@ def forecast_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def rain_adjusted_qualifying(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    wf = wet.driver_wet_factor(wet.wet_index(_current(t), t.races), t.races)
+    wf = wet.driver_wet_factor(wet.wet_index(_race_laps(t), t.races), t.races)
     return feat.rain_adjusted_qualifying(roster.roster_clean(t.qualifying),
                                          weather.race_weather_from_forecasts(t.forecasts, t.races), wf)
 
@@ -255,7 +274,7 @@ def roster_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def drivers_with_history(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return feat.drivers_with_history(_current(t), t.races, t.qualifying)
+    return feat.drivers_with_history(_race_current(t), t.races, t.qualifying)
 
 
 def _features(preset: str):
@@ -291,35 +310,43 @@ def training_table(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET)
     return spark.read.parquet(out).select("race_id", "driver", "features", "label", "is_test")
 
 
-def publish_predictions(spark: SparkSession, scored: DataFrame, out: str) -> DataFrame:
+def publish_predictions(spark: SparkSession, scored: DataFrame, out: str, side_by_race: bool = False) -> DataFrame:
     """Write scored rows partitioned by preset and race (replacing only the
-    races present), plus hold-out MAE, importances and podium tables; return
-    the scored rows."""
+    races present) with hold-out MAE, importance and podium reports beside
+    them; return the scored rows.
+
+    Reports are a few rows per race, so they are written as single small
+    tables unless ``side_by_race`` asks for per-race partitions (needed when
+    a later run must replace some races' reports and keep the others)."""
     # Training runs once: the scored rows are materialised in the checkpoint
     # folder and every published table is derived from that copy.
     scored = scored.checkpoint(eager=True)
     (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("preset", "race_id").parquet(f"{out}/predictions"))
-    written = scored
-    for name, table in (("holdout_mae", pred.holdout_mae(written)),
-                        ("feature_importance", pred.feature_importance(written)),
-                        ("predicted_podium", pred.predicted_podium(written))):
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("preset", "race_id").parquet(f"{out}/{name}"))
-    return written
+    for name, table in (("holdout_mae", pred.holdout_mae(scored)),
+                        ("feature_importance", pred.feature_importance(scored)),
+                        ("predicted_podium", pred.predicted_podium(scored))):
+        if side_by_race:
+            (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("preset", "race_id").parquet(f"{out}/{name}"))
+        else:
+            table.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+    return scored
 
 
 def all_predictions(spark: SparkSession, base: str, presets=None) -> DataFrame:
-    """Predictions of several presets, trained in one stage and published."""
+    """Predictions of several presets, trained in one Python stage and kept
+    in the checkpoint folder for the reports built from them."""
     t = _tables(spark, base)
     presets = list(presets or PRESETS)
-    scored = pred.predict_races(_inputs(t), presets)
-    return publish_predictions(spark, scored, run_dir(spark, "predictions"))
+    return pred.predict_races(_inputs(t), presets).checkpoint(eager=True)
 
 
 def _predict(preset: str):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        return all_predictions(spark, base, [preset]).select(*pred.PREDICTION_COLUMNS)
+        scored = pred.predict_races(_inputs(_tables(spark, base)), [preset])
+        out = run_dir(spark, f"predict_race_{preset}")
+        return publish_predictions(spark, scored, out).select(*pred.PREDICTION_COLUMNS)
     job.__name__ = f"predict_race_{preset}"
     job.__doc__ = f"Per-race models of the {preset} preset: scored and ranked roster."
     return job
@@ -359,8 +386,7 @@ def feature_effect(spark: SparkSession, base: str) -> DataFrame:
 
 def prediction_backtest(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
     t = _tables(spark, base)
-    scored = all_predictions(spark, base, [preset])
-    return pred.prediction_backtest(scored, t.results, t.races)
+    return pred.prediction_backtest(all_predictions(spark, base, [preset]), t.results, t.races)
 
 
 def preset_comparison(spark: SparkSession, base: str) -> DataFrame:
@@ -395,11 +421,11 @@ def race_prediction_run(spark: SparkSession, base: str, season: int | None = Non
     for ref in unmatched:
         log.warning("event reference %r matches no race in season %s", ref, season)
     ids = chosen.select("race_id")
-    inputs = feat.race_inputs(_current(t), t.races, t.qualifying.join(ids, "race_id", "left_semi"),
+    inputs = feat.race_inputs(_race_laps(t), t.races, t.qualifying.join(ids, "race_id", "left_semi"),
                               t.entries, t.team_points, t.results, t.forecasts).checkpoint(eager=True)
     scored = pred.predict_races(inputs, [preset])
     out = out or run_dir(spark, "race_prediction_run")
-    return publish_predictions(spark, scored, out).select(*pred.PREDICTION_COLUMNS)
+    return publish_predictions(spark, scored, out, side_by_race=True).select(*pred.PREDICTION_COLUMNS)
 
 
 def race_pace_report(spark: SparkSession, base: str, season: int | None = None, ref: str = "1",
@@ -437,7 +463,7 @@ def wet_score_report(spark: SparkSession, base: str, wet_season: int | None = No
         wet_season, wet_ref, dry_season, dry_ref = _default_wet_pair(t)
     wet_id = _one_race(t.races, wet_season, wet_ref)
     dry_id = _one_race(t.races, dry_season, dry_ref)
-    return wet.wet_index_pair(_current(t), wet_id, dry_id)
+    return wet.wet_index_pair(_race_current(t, [wet_id, dry_id]), wet_id, dry_id)
 
 
 def _default_wet_pair(t: Tables):

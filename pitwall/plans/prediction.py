@@ -72,7 +72,12 @@ def score_races(rows: DataFrame, max_rows: int = MAX_ROWS_PER_TASK) -> DataFrame
     small = rows
     for preset, race in large:
         small = small.where(~((F.col("preset") == preset) & (F.col("race_id") == race)))
-    scored = small.groupBy("preset", "race_id").applyInPandas(fit_race_group(settings), PREDICTION_SCHEMA)
+    # Model inputs are a few KB, so adaptive execution would merge them into
+    # one task; an explicit hash repartition on the group keys keeps one
+    # model per group spread over every core (and needs no further shuffle).
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism * 2
+    scored = (small.repartition(parallelism, "preset", "race_id")
+              .groupBy("preset", "race_id").applyInPandas(fit_race_group(settings), PREDICTION_SCHEMA))
     for preset, race in large:
         part = rows.where((F.col("preset") == preset) & (F.col("race_id") == race))
         scored = scored.unionByName(_fit_large_race(part, PRESETS[preset]))
