@@ -42,6 +42,18 @@ def ms_to_s(c) -> Column:
     return col_(c) / F.lit(1000.0)
 
 
+def interval_seconds(c) -> Column:
+    """A day-time interval (e.g. a lap time from a timing client) -> exact
+    fractional seconds. Intervals cannot be cast to double directly, and a
+    cast to long would drop the milliseconds; the decimal cast keeps them."""
+    return col_(c).cast("decimal(18,6)").cast("double")
+
+
+def interval_to_ms(c) -> Column:
+    """A day-time interval -> whole milliseconds, the unit the tables use."""
+    return F.round(interval_seconds(c) * 1000).cast("bigint")
+
+
 def safe_div(num, den) -> Column:
     """num / den, null when den is null or 0 (ANSI division would raise)."""
     den = col_(den)

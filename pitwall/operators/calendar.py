@@ -6,6 +6,8 @@ the lap feed; Spark broadcasts them on its own size estimate.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def resolve_event(races: DataFrame, season: int, ref: str) -> DataFrame:
     spaces). A race matching several ways reports the first of these."""
     ref_text = ref.strip()
     by_round = F.lit(False)
-    if ref_text.isdigit():
+    if re.fullmatch(r"[0-9]+", ref_text):
         by_round = F.col("round") == int(ref_text)
     norm_ref = " ".join(ref.lower().split())
     by_name = norm_text("event_name") == F.lit(norm_ref)

@@ -53,12 +53,15 @@ def clean_air_laps(current: DataFrame, modes: DataFrame | None = None) -> DataFr
     time with. An equi anti-join on (race, start time, position - 1): linear
     in the laps, where a per-lap scan of the field would be quadratic."""
     cand = candidate_laps(current, modes)
-    ahead = (cand.where(F.col("lap_start_ms").isNotNull())
-             .select("race_id", "lap_start_ms", F.col("position").alias("ahead_pos")))
-    cond = [cand["race_id"] == ahead["race_id"],
-            cand["lap_start_ms"] == ahead["lap_start_ms"],
-            (cand["position"] - 1) == ahead["ahead_pos"]]
-    return cand.join(ahead, cond, "left_anti")
+    # A null start time never matches, so those laps are clean without a
+    # join -- and never pile up on the one shuffle partition of null keys.
+    timed = cand.where(F.col("lap_start_ms").isNotNull())
+    untimed = cand.where(F.col("lap_start_ms").isNull())
+    ahead = timed.select("race_id", "lap_start_ms", F.col("position").alias("ahead_pos"))
+    cond = [timed["race_id"] == ahead["race_id"],
+            timed["lap_start_ms"] == ahead["lap_start_ms"],
+            (timed["position"] - 1) == ahead["ahead_pos"]]
+    return timed.join(ahead, cond, "left_anti").unionByName(untimed)
 
 
 def clean_air_pace(current: DataFrame, races: DataFrame) -> DataFrame:
@@ -66,10 +69,10 @@ def clean_air_pace(current: DataFrame, races: DataFrame) -> DataFrame:
     modes = modal_compound(current)
     clean = clean_air_laps(current, modes)
     pace = clean.groupBy("race_id", "driver").agg(
-        F.first("compound").alias("compound"),
         F.count(F.lit(1)).alias("clean_laps"),
         ms_to_s(F.avg("lap_ms")).alias("pace_s"))
-    return (pace.join(races.select("race_id", "track_km"), "race_id", "left")
+    return (pace.join(modes.select("race_id", "compound"), "race_id")
+            .join(races.select("race_id", "track_km"), "race_id", "left")
             .select("race_id", "driver", "compound", "clean_laps", "pace_s",
                     safe_div("pace_s", "track_km").alias("pace_s_per_km")))
 

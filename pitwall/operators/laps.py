@@ -141,10 +141,11 @@ def approx_distinct_drivers(current: DataFrame, races: DataFrame, rsd: float = 0
 def lap_quality_report(laps: DataFrame) -> DataFrame:
     """Per race and session: messages the jobs drop, merge or distrust.
 
-    One pass groups identical messages, a second groups them per lap_id and
-    a third per session; every step is a partial + final hash aggregation.
+    Messages are shuffled once, by lap_id: grouping identical messages and
+    then grouping per lap both run inside those partitions (their keys
+    contain lap_id), and only one row per lap moves to the per-session count.
     """
-    msgs = laps.select(*LAP_COLUMNS).withColumn("reason", bad_reason())
+    msgs = laps.select(*LAP_COLUMNS).withColumn("reason", bad_reason()).repartition("lap_id")
     distinct_msgs = msgs.groupBy(*LAP_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("copies"))
     good = F.col("reason").isNull()
     cur_cols = ["lap_ms", "is_accurate", "compound", "position"] + SECTORS

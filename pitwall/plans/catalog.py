@@ -307,7 +307,8 @@ def training_table(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET)
     inputs = _inputs(_tables(spark, base))
     out = run_dir(spark, f"training_table_{preset}")
     (feat.training_rows(inputs, preset).write.mode("overwrite").partitionBy("race_id").parquet(out))
-    return spark.read.parquet(out).select("race_id", "driver", "features", "label", "is_test")
+    return spark.read.parquet(out).select(F.col("race_id").cast("bigint").alias("race_id"), "driver",
+                                          "features", "label", "is_test")
 
 
 def publish_predictions(spark: SparkSession, scored: DataFrame, out: str, side_by_race: bool = False) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pitwall.config import apply_defaults, run_dir, shared_dir
 from pitwall.sources import lap_store
 from pitwall.sources.tables import Tables
-from pitwall.streaming.live import ForecastFeedJob, LapFeedJob, feed_path, lap_views, read_view
+from pitwall.streaming.live import (ForecastFeedJob, LapFeedJob, LivePredictionJob, feed_path, lap_views,
+                                   read_view)
 
 MEAN_LAP_COLUMNS = ["race_id", "session", "driver", "laps", "mean_lap_s", "complete_laps", "mean_complete_lap_s"]
 PACE_COLUMNS = ["race_id", "driver", "compound", "clean_laps", "pace_s", "pace_s_per_km"]
@@ -69,3 +70,17 @@ def live_race_weather(spark: SparkSession, base: str) -> DataFrame:
     job = ForecastFeedJob(spark, feed_path(base, "forecasts"), t.races, run_dir(spark, "live_weather"))
     job.run()
     return job.result()
+
+
+def live_race_prediction(spark: SparkSession, base: str, preset: str = "clean_air") -> DataFrame:
+    """Predicted order of every race, kept current as rosters, entries,
+    standings and forecasts stream in; returns the final predictions."""
+    from pitwall.operators.laps import current_laps
+
+    t = _setup(spark, base)
+    out = run_dir(spark, "live_prediction")
+    current_laps(t.laps.where(F.col("session") == "R")).write.parquet(f"{out}/race_laps")
+    job = LivePredictionJob(spark, base, spark.read.parquet(f"{out}/race_laps"), t.races, t.results,
+                            preset, out)
+    job.run()
+    return job.result()

@@ -196,3 +196,74 @@ class ForecastFeedJob:
                         F.when(F.col("is_fallback").isNull(), F.col("default_temp_c"))
                         .otherwise(F.col("temp_c")).alias("temp_c"),
                         F.coalesce("is_fallback", F.lit(True)).alias("is_fallback")))
+
+
+class LivePredictionJob:
+    """Keep each race's predicted order current as hand-entered tables and
+    forecasts arrive.
+
+    qualifying, entries, team_points and forecasts are read as file streams;
+    every micro-batch lands its rows (idempotently, by batch id) and then
+    re-scores only the races it touched, from everything landed so far plus
+    the static history: race laps and results of past races. A race's
+    prediction depends only on its own roster, lookups and weather and on
+    history tables, so re-scoring touched races keeps every race exact.
+    """
+
+    STREAMED = ("qualifying", "entries", "team_points", "forecasts")
+
+    def __init__(self, spark: SparkSession, base: str, race_laps: DataFrame, races: DataFrame,
+                 results: DataFrame, preset: str, out: str, files_per_batch: int | None = None):
+        from pitwall.plans.presets import get_preset
+
+        self.spark = spark
+        self.base = base
+        self.race_laps = race_laps
+        self.races = races
+        self.results = results
+        self.preset = get_preset(preset).name
+        self.out = out.rstrip("/")
+        self.files_per_batch = files_per_batch
+
+    def landed(self, name: str) -> DataFrame:
+        path = f"{self.out}/landing/{name}"
+        if not lap_store.store_exists(self.spark, path):
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.parquet(path).select(*SCHEMAS[name].fieldNames())
+
+    def _refresh(self, touched: list[int]) -> None:
+        from pitwall.plans.features import race_inputs
+        from pitwall.plans.prediction import predict_races
+
+        spark = self.spark
+        ids = spark.createDataFrame([(t,) for t in touched], "race_id bigint")
+        roster = self.landed("qualifying").join(F.broadcast(ids), "race_id", "left_semi")
+        inputs = race_inputs(self.race_laps, self.races, roster, self.landed("entries"),
+                             self.landed("team_points"), self.results, self.landed("forecasts"))
+        scored = predict_races(inputs, [self.preset]).drop("preset", "importances")
+        _replace_races(spark, scored, f"{self.out}/predictions", touched)
+
+    def _sink(self, name: str):
+        def process(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+             .parquet(f"{self.out}/landing/{name}"))
+            touched = [r.race_id for r in batch.select("race_id").distinct().collect()]
+            if touched:
+                self._refresh(touched)
+            batch.unpersist()
+        return process
+
+    def run(self) -> None:
+        for name in self.STREAMED:
+            stream = read_feed(self.spark, feed_path(self.base, name), name, self.files_per_batch)
+            q = (stream.writeStream.foreachBatch(self._sink(name))
+                 .option("checkpointLocation", f"{self.out}/checkpoint/{name}")
+                 .trigger(availableNow=True).start())
+            q.awaitTermination()
+
+    def result(self) -> DataFrame:
+        cols = ["race_id", "driver", "label", "is_test", "prediction", "predicted_rank"]
+        return read_view(self.spark, f"{self.out}/predictions", cols).withColumn(
+            "predicted_rank", F.col("predicted_rank").cast("int"))

@@ -262,3 +262,23 @@ def test_place_labels(spark):
 
 def test_lap_columns_match_schema():
     assert LAP_COLUMNS == SCHEMAS["laps"].fieldNames()
+
+
+def test_interval_seconds_keep_milliseconds(spark):
+    from pitwall.functions.columns import interval_seconds, interval_to_ms
+
+    df = spark.sql("SELECT INTERVAL '0 00:01:30.423' DAY TO SECOND AS t")
+    got = df.select(interval_seconds("t").alias("s"), interval_to_ms("t").alias("ms")).first()
+    assert got.s == 90.423 and got.ms == 90423
+
+
+def test_result_sink_round_trip(spark, scratch):
+    from pitwall.sources.sinks import write_result
+
+    df = spark.createDataFrame([(1, "AAA", 90.5), (2, "BBB", None)], "race_id long, driver string, pace_s double")
+    write_result(df, f"{scratch}/p", partition_by=["race_id"])
+    write_result(df.where("race_id = 2").withColumn("pace_s", F.lit(1.0)), f"{scratch}/p", partition_by=["race_id"])
+    back = {r.driver: r.pace_s for r in spark.read.parquet(f"{scratch}/p").collect()}
+    assert back == {"AAA": 90.5, "BBB": 1.0}
+    write_result(df, f"{scratch}/c", fmt="csv")
+    assert spark.read.option("header", "true").csv(f"{scratch}/c").count() == 2

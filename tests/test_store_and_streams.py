@@ -119,3 +119,13 @@ def test_forecast_stream_matches_batch(spark, scratch):
     job = ForecastFeedJob(spark, f"{scratch}/feed", races, f"{scratch}/out", files_per_batch=1)
     job.run()
     assert_same(job.result(), race_weather_from_forecasts(fc, races).toPandas())
+
+
+def test_live_prediction_ends_equal_to_batch(spark):
+    from pitwall.plans import catalog
+    from pitwall.streaming import jobs
+
+    base = data_dir("odd")
+    live = jobs.live_race_prediction(spark, base, "clean_air")
+    batch = catalog.predict_race_clean_air(spark, base)
+    assert_same(live, batch.toPandas())
