@@ -10,7 +10,7 @@ from pitwall.plans.reference_sql import ORACLES
 from pitwall.streaming import jobs as live
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql(spark, name, folder):
     base = data_dir(folder)
