@@ -118,3 +118,25 @@ def season_pace_summary(pace: DataFrame, races: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("races"),
                 F.count("pace_s_per_km").alias("paced_races"),
                 F.avg("pace_s_per_km").alias("mean_pace_s_per_km")))
+
+
+def teammate_pace_gap(pace: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per race and driver with a clean-air pace: the gap to the fastest
+    teammate of the same race, in seconds and percent. Team-mates share a
+    car, so the gap isolates the driver from the car.
+
+    ``teams`` has one (race_id, driver, team) row per driver; drivers
+    without a team or without a paced teammate are absent."""
+    paced = (pace.where(F.col("pace_s").isNotNull())
+             .join(teams.where(F.col("team").isNotNull()).select("race_id", "driver", "team"),
+                   ["race_id", "driver"]))
+    w = Window.partitionBy("race_id", "team")
+    best = F.min("pace_s").over(w)
+    n = F.count(F.lit(1)).over(w)
+    return (paced.withColumn("team_best_s", best).withColumn("team_drivers", n)
+            .where(F.col("team_drivers") > 1)
+            .select("race_id", "team", "driver", "pace_s", "team_best_s",
+                    (F.col("pace_s") - F.col("team_best_s")).alias("gap_s"),
+                    safe_div(F.col("pace_s") - F.col("team_best_s"), "team_best_s").alias("_r"),
+                    F.col("team_drivers").cast("bigint").alias("team_drivers"))
+            .withColumn("gap_pct", F.col("_r") * 100).drop("_r"))

@@ -173,6 +173,13 @@ def pace_podium(spark: SparkSession, base: str) -> DataFrame:
     return clean_air.pace_podium(pace_leaderboard(spark, base))
 
 
+def teammate_pace_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Clean-air pace gap of every driver to the fastest teammate of the race."""
+    t = _tables(spark, base)
+    return clean_air.teammate_pace_gap(clean_air.clean_air_pace(_race_laps(t), t.races),
+                                       roster.driver_teams(t.entries))
+
+
 def season_pace_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return clean_air.season_pace_summary(clean_air.clean_air_pace(_race_laps(t), t.races), t.races)
