@@ -74,5 +74,6 @@ def resolve_events(races: DataFrame, season: int, refs: list[str]) -> tuple[Data
         found = hit if found is None else found.unionByName(hit)
     if found is None:
         found = resolve_event(races, season, "").where(F.lit(False))
-    w = found.groupBy("race_id").agg(F.min_by(F.struct(*found.columns), F.col("matched_by")).alias("r"))
+    precedence = F.when(F.col("matched_by") == "round", 0).when(F.col("matched_by") == "name", 1).otherwise(2)
+    w = found.groupBy("race_id").agg(F.min_by(F.struct(*found.columns), precedence).alias("r"))
     return w.select("r.*"), unmatched

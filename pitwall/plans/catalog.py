@@ -302,11 +302,7 @@ race_features_clean_air_sampled = _features("clean_air_sampled")
 
 def holdout_split(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
     inputs = _inputs(_tables(spark, base))
-    return feat.holdout_split(feature_table_of(inputs, preset), preset).select("race_id", "driver", "is_test")
-
-
-def feature_table_of(inputs: DataFrame, preset: str) -> DataFrame:
-    return feat.feature_table(inputs, preset)
+    return feat.holdout_split(feat.feature_table(inputs, preset), preset).select("race_id", "driver", "is_test")
 
 
 def training_table(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:

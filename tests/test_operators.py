@@ -282,3 +282,10 @@ def test_result_sink_round_trip(spark, scratch):
     assert back == {"AAA": 90.5, "BBB": 1.0}
     write_result(df, f"{scratch}/c", fmt="csv")
     assert spark.read.option("header", "true").csv(f"{scratch}/c").count() == 2
+
+
+def test_resolve_events_reports_unmatched_refs(spark):
+    races = races_df(spark, [race(1, rnd=1, name="Alpha GP"), race(2, rnd=2, name="Beta GP", aliases=("B",))])
+    found, unmatched = calendar.resolve_events(races, 2024, ["1", "beta gp", "Gamma"])
+    assert {r.race_id: r.matched_by for r in found.collect()} == {1: "round", 2: "name"}
+    assert unmatched == ["Gamma"]
