@@ -34,38 +34,47 @@ class _Data:
 
     def __init__(self, x_train: np.ndarray):
         self.n, self.p = x_train.shape
-        self.order = np.argsort(x_train, axis=0, kind="stable")
-        self.sorted_x = np.take_along_axis(x_train, self.order, axis=0)
-
-
-def _best_split(d: _Data, node: np.ndarray, resid: np.ndarray, allowed: np.ndarray):
-    """Best (gain, feature, threshold) for the in-bag rows ``node`` (a mask),
-    evaluated for all features at once. Gain is the reduction of the squared
-    error; ties go to the first feature, then the lowest threshold."""
-    m = int(node.sum())
-    inside = node[d.order].T                          # p x n, True where the row is in the node
-    idx = d.order.T[inside].reshape(d.p, m)           # node rows, sorted per feature
-    xs = d.sorted_x.T[inside].reshape(d.p, m)
-    rs = resid[idx]
-    total = rs[0].sum()
-    cs = np.cumsum(rs, axis=1)[:, :-1]
-    nl = np.arange(1, m, dtype=float)
-    gain = cs * cs / nl + (total - cs) ** 2 / (m - nl) - total * total / m
+        self.order_t = np.ascontiguousarray(np.argsort(x_train, axis=0, kind="stable").T)
+        self.sorted_t = np.ascontiguousarray(np.take_along_axis(x_train, self.order_t.T, axis=0).T)
+        self.left_counts = {}
+
+    def counts(self, m: int) -> np.ndarray:
+        c = self.left_counts.get(m)
+        if c is None:
+            c = self.left_counts[m] = np.arange(1, m, dtype=float)
+        return c
+
+
+def _best_split(d: _Data, node: np.ndarray, m: int, resid: np.ndarray, allowed: np.ndarray):
+    """Best (gain, feature, threshold) for the ``m`` in-bag rows ``node`` (a
+    mask), evaluated for all features at once. Gain is the reduction of the
+    squared error; ties go to the first feature, then the lowest threshold."""
+    inside = node[d.order_t]                          # p x n, True where the row is in the node
+    idx = d.order_t[inside].reshape(d.p, m)           # node rows, sorted per feature
+    xs = d.sorted_t[inside].reshape(d.p, m)
     valid = (xs[:, :-1] < xs[:, 1:]) & allowed[:, None]
     if not valid.any():
         return None
-    gain = np.where(valid, gain, -np.inf)
-    k = int(np.argmax(gain))
+    rs = resid[idx]
+    cs = np.cumsum(rs, axis=1)
+    total = cs[0, -1]
+    cs = cs[:, :-1]
+    nl = d.counts(m)
+    gain = cs * cs / nl + (total - cs) ** 2 / (m - nl) - total * total / m
+    gain[~valid] = -np.inf
+    k = int(gain.argmax())
     f, i = divmod(k, m - 1)
-    if not gain[f, i] > 1e-12:
+    g = gain[f, i]
+    if not g > 1e-12:
         return None
-    return float(gain[f, i]), f, float((xs[f, i] + xs[f, i + 1]) / 2.0)
+    return float(g), f, float((xs[f, i] + xs[f, i + 1]) / 2.0)
 
 
 def _grow(d: _Data, x_both: np.ndarray, resid, node_fit, node_both, allowed, depth, out, importance):
     """Grow one tree; write its leaf values into ``out`` for rows of ``node_both``."""
-    if depth > 0 and node_fit.sum() >= 2:
-        best = _best_split(d, node_fit, resid, allowed)
+    m = int(np.count_nonzero(node_fit))
+    if depth > 0 and m >= 2:
+        best = _best_split(d, node_fit, m, resid, allowed)
         if best is not None:
             gain, f, thr = best
             importance[f] += gain
@@ -75,7 +84,7 @@ def _grow(d: _Data, x_both: np.ndarray, resid, node_fit, node_both, allowed, dep
             _grow(d, x_both, resid, node_fit & ~left_fit, node_both & ~go_left, allowed, depth - 1,
                   out, importance)
             return
-    out[node_both] = resid[node_fit].mean()
+    out[node_both] = resid[node_fit].sum() / m
 
 
 def boost(x_train: np.ndarray, y_train: np.ndarray, x_all: np.ndarray, trees: int, learning_rate: float,
