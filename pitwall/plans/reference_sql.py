@@ -34,4 +34,4 @@ def names() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.endswith("_cte.sql"))
 
 
-ORACLES: dict[str, str] = {n: load(n) for n in names()}
+SQL_BY_JOB: dict[str, str] = {n: load(n) for n in names()}
