@@ -51,11 +51,14 @@ def ingest(laps: DataFrame, store: str, quarantine_path: str) -> None:
     _write_partitions(latest_per_lap(good), store)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, store: str, quarantine_path: str | None = None) -> None:
+def upsert(spark: SparkSession, batch: DataFrame, store: str, quarantine_path: str | None = None) -> DataFrame:
     """Merge a batch of messages into the store: per lap the good message with
     the latest received_at wins, whether stored or new. Only partitions the
     batch touches are read and rewritten; merging the same batch twice
-    changes nothing."""
+    changes nothing.
+
+    Returns the new contents of the touched partitions (kept in the
+    checkpoint folder), so callers can refresh views without re-reading."""
     good, bad = split_messages(batch.select(*LAP_COLUMNS))
     if quarantine_path:
         quarantine(bad, quarantine_path)
@@ -64,12 +67,13 @@ def upsert(spark: SparkSession, batch: DataFrame, store: str, quarantine_path: s
         touched = incoming.select(*PARTITIONS).distinct()
         stored = read_store(spark, store).join(touched, PARTITIONS, "left_semi")
         merged = latest_per_lap(stored.unionByName(incoming))
-        # The merge reads partitions it is about to replace: materialise it in
-        # the checkpoint folder first so the write no longer depends on them.
-        merged = merged.checkpoint(eager=True)
     else:
         merged = incoming
+    # The merge reads partitions it is about to replace: materialise it in
+    # the checkpoint folder first so the write no longer depends on them.
+    merged = merged.checkpoint(eager=True)
     _write_partitions(merged, store)
+    return merged
 
 
 def backfill(laps: DataFrame, store: str, quarantine_path: str, first_season: int, last_season: int) -> None:

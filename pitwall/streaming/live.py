@@ -19,6 +19,7 @@ store, so there is no watermark to expire state.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,12 @@ from pitwall.sources import lap_store
 from pitwall.sources.forecasts import forecast_slots
 from pitwall.sources.tables import LAP_COLUMNS, SCHEMAS
 
-View = Callable[[DataFrame, DataFrame], DataFrame]  # (current laps, raw messages) -> view rows
+@dataclass(frozen=True)
+class View:
+    """A live view: rows keyed by race_id computed from the current laps of
+    some races, or -- with ``from_messages`` -- from all their raw messages."""
+    compute: Callable[[DataFrame], DataFrame]
+    from_messages: bool = False
 
 
 def feed_path(base: str, name: str) -> str:
@@ -78,8 +84,9 @@ def read_view(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 class LapFeedJob:
     """Streaming lap ingestion with live views refreshed per touched race.
 
-    ``views`` maps a view name to a function of (current laps of the touched
-    races, raw messages of those races) returning rows keyed by race_id."""
+    ``views`` maps a view name to a :class:`View`. After each batch a view
+    is recomputed for the races whose current laps changed (or, for views
+    of raw messages, for every race the batch mentions)."""
 
     def __init__(self, spark: SparkSession, source: str, out: str, views: dict[str, View] | None = None,
                  files_per_batch: int | None = None, keep_raw: bool = False):
@@ -88,7 +95,7 @@ class LapFeedJob:
         self.out = out.rstrip("/")
         self.views = views or {}
         self.files_per_batch = files_per_batch
-        self.keep_raw = keep_raw or "lap_quality" in self.views
+        self.keep_raw = keep_raw or any(v.from_messages for v in self.views.values())
 
     @property
     def store(self) -> str:
@@ -108,18 +115,23 @@ class LapFeedJob:
             (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("race_id", "batch_id")
              .parquet(f"{self.out}/raw"))
-        lap_store.upsert(spark, good, self.store)
+        # The merged partitions are the current laps of every race with a new
+        # good message; other races' laps did not change.
+        current = lap_store.upsert(spark, good, self.store)
         if self.views:
-            touched = [r.race_id for r in batch.select("race_id").distinct().collect()]
-            ids = spark.createDataFrame([(t,) for t in touched], "race_id bigint")
-            current = lap_store.read_store(spark, self.store).join(F.broadcast(ids), "race_id", "left_semi")
+            changed = [r.race_id for r in current.select("race_id").distinct().collect()]
+            mentioned = [r.race_id for r in batch.select("race_id").distinct().collect()]
             raw = None
             if self.keep_raw:
+                ids = spark.createDataFrame([(t,) for t in mentioned], "race_id bigint")
                 raw = (spark.read.parquet(f"{self.out}/raw")
                        .withColumn("race_id", F.col("race_id").cast("bigint"))
                        .join(F.broadcast(ids), "race_id", "left_semi").select(*LAP_COLUMNS))
             for name, view in self.views.items():
-                _replace_races(spark, view(current, raw), self.view_path(name), touched)
+                if view.from_messages:
+                    _replace_races(spark, view.compute(raw), self.view_path(name), mentioned)
+                elif changed:
+                    _replace_races(spark, view.compute(current), self.view_path(name), changed)
         batch.unpersist()
 
     def run(self, until_done: bool = True):
@@ -137,10 +149,10 @@ class LapFeedJob:
 def lap_views(races: DataFrame) -> dict[str, View]:
     """The live views the lap feed keeps current."""
     return {
-        "mean_lap_time": lambda cur, raw: lapops.mean_lap_time(cur),
-        "clean_air_pace": lambda cur, raw: clean_air.clean_air_pace(cur, races),
-        "running_order": lambda cur, raw: running_order(cur),
-        "lap_quality": lambda cur, raw: lapops.lap_quality_report(raw),
+        "mean_lap_time": View(lapops.mean_lap_time),
+        "clean_air_pace": View(lambda cur: clean_air.clean_air_pace(cur, races)),
+        "running_order": View(running_order),
+        "lap_quality": View(lapops.lap_quality_report, from_messages=True),
     }
 
 
