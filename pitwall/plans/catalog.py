@@ -309,7 +309,8 @@ def training_table(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET)
     """Write the training table of a preset partitioned by race; read it back."""
     inputs = _inputs(_tables(spark, base))
     out = run_dir(spark, f"training_table_{preset}")
-    (feat.training_rows(inputs, preset).write.mode("overwrite").partitionBy("race_id").parquet(out))
+    (feat.training_rows(inputs, preset).hint("rebalance", "race_id").write.mode("overwrite")
+     .partitionBy("race_id").parquet(out))
     return spark.read.parquet(out).select(F.col("race_id").cast("bigint").alias("race_id"), "driver",
                                           "features", "label", "is_test")
 
@@ -402,7 +403,7 @@ def pooled_race_model(spark: SparkSession, base: str, preset: str = DEFAULT_PRES
     t = _tables(spark, base)
     out = run_dir(spark, f"pooled_{preset}")
     scored = pred.pooled_model(_inputs(t), preset, model_path=f"{out}/model")
-    scored.write.mode("overwrite").partitionBy("race_id").parquet(f"{out}/predictions")
+    scored.hint("rebalance", "race_id").write.mode("overwrite").partitionBy("race_id").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions").select(
         F.col("race_id").cast("bigint").alias("race_id"), "driver", "label", "is_test", "prediction",
         "predicted_rank")

@@ -66,7 +66,7 @@ def _replace_races(spark: SparkSession, rows: DataFrame, path: str, touched: lis
     """Replace the ``race_id`` partitions of ``touched`` races in a view table.
     A touched race without rows any more gets an empty partition."""
     rows = rows.persist()
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "race_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("race_id").parquet(path))
     present = {r.race_id for r in rows.select("race_id").distinct().collect()}
     for race in touched:
@@ -112,8 +112,8 @@ class LapFeedJob:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.out}/quarantine"))
         if self.keep_raw:
-            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("race_id", "batch_id")
+            (batch.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "race_id").write
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("race_id", "batch_id")
              .parquet(f"{self.out}/raw"))
         # The merged partitions are the current laps of every race with a new
         # good message; other races' laps did not change.
@@ -174,8 +174,8 @@ class ForecastFeedJob:
         (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.out}/quarantine"))
-        (slots.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("race_id", "batch_id")
+        (slots.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "race_id").write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("race_id", "batch_id")
          .parquet(f"{self.out}/slots"))
         touched = [r.race_id for r in batch.select("race_id").distinct().collect()]
         ids = spark.createDataFrame([(t,) for t in touched], "race_id bigint")
