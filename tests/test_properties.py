@@ -94,3 +94,24 @@ def test_booster_matches_naive_boosting(seed, n, p, depth):
         tree = naive_tree(x, y - f, list(range(n)), depth)
         f = f + 0.3 * np.array([predict(tree, x[i]) for i in range(n)])
     assert np.allclose(got, f, atol=1e-9)
+
+
+def test_a_race_features_do_not_depend_on_other_races(spark):
+    from pyspark.sql import functions as F
+
+    from compare import assert_same
+    from conftest import data_dir
+    from pitwall.operators.laps import current_laps
+    from pitwall.plans import features as feat
+    from pitwall.sources.tables import Tables
+
+    t = Tables(spark, data_dir("odd"))
+    cur = current_laps(t.laps).cache()
+    args = (t.races, t.qualifying, t.entries, t.team_points, t.results, t.forecasts)
+    every = feat.race_inputs(cur, *args).cache()
+    race = every.select("race_id").orderBy("race_id").first().race_id
+    alone = feat.race_inputs(cur.repartition(3), t.races, t.qualifying.where(F.col("race_id") == race),
+                             *args[2:])
+    for preset in ("sectors", "team_pace", "clean_air"):
+        assert_same(feat.feature_table(alone, preset),
+                    feat.feature_table(every, preset).where(F.col("race_id") == race).toPandas())
