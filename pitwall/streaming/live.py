@@ -214,8 +214,12 @@ class LivePredictionJob:
     """Keep each race's predicted order current as hand-entered tables and
     forecasts arrive.
 
-    qualifying, entries, team_points and forecasts are read as file streams;
-    every micro-batch lands its rows (idempotently, by batch id) and then
+    qualifying, entries, team_points and forecasts are read as file streams
+    and unioned into one streaming query: each source's rows travel in their
+    own struct column (typed as the table, null for the other sources), so
+    one checkpoint tracks all four feeds and a micro-batch that brings
+    rosters, standings and forecasts of a race re-scores that race once.
+    Every micro-batch lands its rows (idempotently, by batch id) and then
     re-scores only the races it touched, from everything landed so far plus
     the static history: race laps and results of past races. A race's
     prediction depends only on its own roster, lookups and weather and on
@@ -255,25 +259,43 @@ class LivePredictionJob:
         scored = predict_races(inputs, [self.preset]).drop("preset", "importances")
         _replace_races(spark, scored, f"{self.out}/predictions", touched)
 
-    def _sink(self, name: str):
-        def process(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    def _feeds(self) -> DataFrame:
+        """The four feeds as one stream of (source, race_id, one struct per
+        source)."""
+        merged = None
+        for name in self.STREAMED:
+            stream = read_feed(self.spark, feed_path(self.base, name), name, self.files_per_batch)
+            cols = [F.lit(name).alias("source"), F.col("race_id").cast("bigint").alias("race_id")]
+            for other in self.STREAMED:
+                if other == name:
+                    cols.append(F.struct(*SCHEMAS[name].fieldNames()).alias(other))
+                else:
+                    cols.append(F.lit(None).cast(SCHEMAS[other]).alias(other))
+            stream = stream.select(*cols)
+            merged = stream if merged is None else merged.unionByName(stream)
+        return merged
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for name in self.STREAMED:
+            (batch.where(F.col("source") == name).select(f"{name}.*")
+             .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(f"{self.out}/landing/{name}"))
-            touched = [r.race_id for r in batch.select("race_id").distinct().collect()]
-            if touched:
-                self._refresh(touched)
-            batch.unpersist()
-        return process
+        touched = [r.race_id for r in batch.select("race_id").distinct().collect()]
+        if touched:
+            self._refresh(touched)
+        batch.unpersist()
 
-    def run(self) -> None:
-        for name in self.STREAMED:
-            stream = read_feed(self.spark, feed_path(self.base, name), name, self.files_per_batch)
-            q = (stream.writeStream.foreachBatch(self._sink(name))
-                 .option("checkpointLocation", f"{self.out}/checkpoint/{name}")
-                 .trigger(availableNow=True).start())
+    def run(self, until_done: bool = True):
+        """Process what the feeds hold (availableNow) from the saved progress,
+        then stop; or, with ``until_done=False``, keep running."""
+        writer = (self._feeds().writeStream.foreachBatch(self._process)
+                  .option("checkpointLocation", f"{self.out}/checkpoint"))
+        q = writer.trigger(availableNow=True).start() if until_done else writer.start()
+        if until_done:
             q.awaitTermination()
+        return q
 
     def result(self) -> DataFrame:
         cols = ["race_id", "driver", "label", "is_test", "prediction", "predicted_rank"]
