@@ -129,3 +129,34 @@ def test_live_prediction_ends_equal_to_batch(spark):
     live = jobs.live_race_prediction(spark, base, "clean_air")
     batch = catalog.predict_race_clean_air(spark, base)
     assert_same(live, batch.toPandas())
+
+
+def test_live_prediction_resumes_after_stop(spark, scratch):
+    from pitwall.plans import catalog
+    from pitwall.streaming.live import LivePredictionJob
+
+    base = data_dir("odd")
+    order = {"qualifying": "race_id", "entries": "race_id", "team_points": "race_id",
+             "forecasts": "fetched_at"}
+    parts = {name: write_feed(read_table(spark, base, name), f"{scratch}/all/{name}", 2, col)
+             for name, col in order.items()}
+    feeds = f"{scratch}/feeds"
+    for name in order:
+        os.makedirs(f"{feeds}/{name}.parquet")
+
+    def deliver(files):
+        for f in files:
+            name = os.path.basename(os.path.dirname(f))
+            os.link(f, f"{feeds}/{name}.parquet/{os.path.basename(f)}")
+
+    race_laps = lapops.current_laps(read_table(spark, base, "laps").where(F.col("session") == "R")).cache()
+    races, results = read_table(spark, base, "races"), read_table(spark, base, "results")
+
+    def job():
+        return LivePredictionJob(spark, feeds, race_laps, races, results, "clean_air", f"{scratch}/out")
+
+    deliver([fs[0] for fs in parts.values()])
+    job().run()
+    deliver([f for fs in parts.values() for f in fs[1:]])
+    job().run()   # restart from the saved progress
+    assert_same(job().result(), catalog.predict_race_clean_air(spark, base).toPandas())
