@@ -51,22 +51,27 @@ def candidate_laps(current: DataFrame, modes: DataFrame | None = None) -> DataFr
 def clean_air_laps(current: DataFrame, modes: DataFrame | None = None) -> DataFrame:
     """Candidate laps that no other candidate one place ahead shares a start
     time with. An equi anti-join on (race, start time, position - 1): linear
-    in the laps, where a per-lap scan of the field would be quadratic."""
+    in the laps, where a per-lap scan of the field would be quadratic.
+
+    A null start time never equals anything, so those laps stay. They are
+    not a hot key: the join hashes race and position as well, and AQE can
+    split a skewed left side of an anti-join."""
     cand = candidate_laps(current, modes)
-    # A null start time never matches, so those laps are clean without a
-    # join -- and never pile up on the one shuffle partition of null keys.
-    timed = cand.where(F.col("lap_start_ms").isNotNull())
-    untimed = cand.where(F.col("lap_start_ms").isNull())
-    ahead = timed.select("race_id", "lap_start_ms", F.col("position").alias("ahead_pos"))
-    cond = [timed["race_id"] == ahead["race_id"],
-            timed["lap_start_ms"] == ahead["lap_start_ms"],
-            (timed["position"] - 1) == ahead["ahead_pos"]]
-    return timed.join(ahead, cond, "left_anti").unionByName(untimed)
-
-
-def clean_air_pace(current: DataFrame, races: DataFrame) -> DataFrame:
-    """Per race and driver: clean laps, mean pace in s and in s/km."""
-    modes = modal_compound(current)
+    ahead = (cand.where(F.col("lap_start_ms").isNotNull())
+             .select("race_id", "lap_start_ms", F.col("position").alias("ahead_pos")))
+    cond = [cand["race_id"] == ahead["race_id"],
+            cand["lap_start_ms"] == ahead["lap_start_ms"],
+            (cand["position"] - 1) == ahead["ahead_pos"]]
+    return cand.join(ahead, cond, "left_anti")
+
+
+def clean_air_pace(current: DataFrame, races: DataFrame, modes: DataFrame | None = None) -> DataFrame:
+    """Per race and driver: clean laps, mean pace in s and in s/km.
+
+    ``modes`` (``modal_compound`` of the same laps) may be passed in when the
+    caller has it materialised; otherwise it is derived here."""
+    if modes is None:
+        modes = modal_compound(current)
     clean = clean_air_laps(current, modes)
     pace = clean.groupBy("race_id", "driver").agg(
         F.count(F.lit(1)).alias("clean_laps"),
@@ -77,10 +82,11 @@ def clean_air_pace(current: DataFrame, races: DataFrame) -> DataFrame:
                     safe_div("pace_s", "track_km").alias("pace_s_per_km")))
 
 
-def clean_air_summary(current: DataFrame, races: DataFrame) -> DataFrame:
+def clean_air_summary(current: DataFrame, races: DataFrame, modes: DataFrame | None = None) -> DataFrame:
     """Per race with a candidate lap: compound, clean and candidate counts,
     drivers with a clean lap and the stored track length."""
-    modes = modal_compound(current)
+    if modes is None:
+        modes = modal_compound(current)
     cand = candidate_laps(current, modes)
     clean = clean_air_laps(current, modes)
     c_counts = cand.groupBy("race_id").agg(F.count(F.lit(1)).alias("candidate_laps"))

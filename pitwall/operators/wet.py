@@ -35,13 +35,17 @@ def wet_index_pair(current: DataFrame, wet_race_id: int, dry_race_id: int) -> Da
                                           pct.alias("wet_change_pct"))
 
 
-def wet_index(current: DataFrame, races: DataFrame) -> DataFrame:
+def wet_index(current: DataFrame | None, races: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """For every wet race with a dry reference, each driver's change against
-    that dry race. Only laps of races that take part are aggregated."""
+    that dry race. Only laps of races that take part are aggregated.
+
+    ``means`` -- (race_id, driver, mean_s) rows as ``race_means`` gives --
+    replaces the lap aggregation when a caller already has them."""
     pairs = dry_reference(races)
-    involved = (pairs.select(F.col("wet_race_id").alias("race_id"))
-                .union(pairs.select(F.col("dry_race_id").alias("race_id"))).distinct())
-    means = race_means(current, involved)
+    if means is None:
+        involved = (pairs.select(F.col("wet_race_id").alias("race_id"))
+                    .union(pairs.select(F.col("dry_race_id").alias("race_id"))).distinct())
+        means = race_means(current, involved)
     wet = means.select(F.col("race_id").alias("wet_race_id"), "driver", F.col("mean_s").alias("wet_mean_s"))
     dry = means.select(F.col("race_id").alias("dry_race_id"), "driver", F.col("mean_s").alias("dry_mean_s"))
     delta, pct = _change("wet_mean_s", "dry_mean_s")

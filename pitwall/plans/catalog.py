@@ -148,25 +148,36 @@ def modal_compound(spark: SparkSession, base: str) -> DataFrame:
     return clean_air.modal_compound(_race_current(_tables(spark, base)))
 
 
+def _modes(current: DataFrame) -> DataFrame:
+    """The modal compound per race, checkpointed: the clean-air jobs read it
+    in several branches, and it is one row per race."""
+    return clean_air.modal_compound(current).checkpoint(eager=True)
+
+
 def clean_air_laps(spark: SparkSession, base: str) -> DataFrame:
     cur = _race_laps(_tables(spark, base))
-    return clean_air.clean_air_laps(cur).select(
+    return clean_air.clean_air_laps(cur, _modes(cur)).select(
         "race_id", "lap_id", "driver", "lap_number", "position", "lap_start_ms", "lap_ms", "compound")
 
 
+def _pace(t: Tables) -> DataFrame:
+    cur = _race_laps(t)
+    return clean_air.clean_air_pace(cur, t.races, _modes(cur))
+
+
 def clean_air_pace(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
-    return clean_air.clean_air_pace(_race_laps(t), t.races)
+    return _pace(_tables(spark, base))
 
 
 def clean_air_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return clean_air.clean_air_summary(_race_laps(t), t.races)
+    cur = _race_laps(t)
+    return clean_air.clean_air_summary(cur, t.races, _modes(cur))
 
 
 def pace_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return clean_air.pace_leaderboard(clean_air.clean_air_pace(_race_laps(t), t.races))
+    return clean_air.pace_leaderboard(_pace(t))
 
 
 def pace_podium(spark: SparkSession, base: str) -> DataFrame:
@@ -176,13 +187,12 @@ def pace_podium(spark: SparkSession, base: str) -> DataFrame:
 def teammate_pace_gap(spark: SparkSession, base: str) -> DataFrame:
     """Clean-air pace gap of every driver to the fastest teammate of the race."""
     t = _tables(spark, base)
-    return clean_air.teammate_pace_gap(clean_air.clean_air_pace(_race_laps(t), t.races),
-                                       roster.driver_teams(t.entries))
+    return clean_air.teammate_pace_gap(_pace(t), roster.driver_teams(t.entries))
 
 
 def season_pace_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return clean_air.season_pace_summary(clean_air.clean_air_pace(_race_laps(t), t.races), t.races)
+    return clean_air.season_pace_summary(_pace(t), t.races)
 
 
 # ------------------------------------------------------------- wet weather
@@ -204,7 +214,8 @@ def wet_index_pair(spark: SparkSession, base: str) -> DataFrame:
 
 def driver_wet_factor(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return wet.driver_wet_factor(wet.wet_index(_race_laps(t), t.races), t.races)
+    # The wet index (wet races x drivers) is read twice by the as-of merge.
+    return wet.driver_wet_factor(wet.wet_index(_race_laps(t), t.races).checkpoint(eager=True), t.races)
 
 
 # ------------------------------------------------- calendar, roster, teams
@@ -264,7 +275,7 @@ def forecast_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def rain_adjusted_qualifying(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    wf = wet.driver_wet_factor(wet.wet_index(_race_laps(t), t.races), t.races)
+    wf = wet.driver_wet_factor(wet.wet_index(_race_laps(t), t.races).checkpoint(eager=True), t.races)
     return feat.rain_adjusted_qualifying(roster.roster_clean(t.qualifying),
                                          weather.race_weather_from_forecasts(t.forecasts, t.races), wf)
 

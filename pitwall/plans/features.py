@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.config import shared_dir
 from pitwall.operators.calendar import history_race_map
-from pitwall.operators.clean_air import clean_air_pace
+from pitwall.operators.clean_air import clean_air_pace, modal_compound
 from pitwall.operators.laps import driver_lap_stats
 from pitwall.operators.roster import driver_team_score, position_change, roster_clean
 from pitwall.operators.weather import WET_RAIN_PROB, race_weather_from_forecasts
@@ -33,15 +34,24 @@ def race_inputs(current: DataFrame, races: DataFrame, qualifying: DataFrame, ent
     """One row per cleaned roster row of every race that has a history race."""
     hmap = history_race_map(races).select("race_id", "history_race_id")
     roster = roster_clean(qualifying)
-    stats = driver_lap_stats(current.where(F.col("session") == "R"))
+    # The lap statistics (one row per race and driver) and the modal compound
+    # (one row per race) are computed once and checkpointed: several branches
+    # read them, and Catalyst would otherwise rebuild each from the laps in
+    # every branch. The statistics also give the wet index its means.
+    shared_dir(current.sparkSession)
+    race_laps = current.where(F.col("session") == "R")
+    stats = driver_lap_stats(race_laps).checkpoint(eager=True)
+    modes = modal_compound(race_laps).checkpoint(eager=True)
+    means = stats.where(F.col("mean_lap_s").isNotNull()).select("race_id", "driver",
+                                                                F.col("mean_lap_s").alias("mean_s"))
     hist = stats.select(F.col("race_id").alias("history_race_id"), "driver", "s1_s", "s2_s", "s3_s",
                         "total_sector_s", F.col("mean_complete_lap_s").alias("label_complete_s"),
                         F.col("mean_lap_s").alias("label_lap_s"),
                         (F.col("complete_laps") > 0).alias("_complete"))
-    pace = clean_air_pace(current, races).select(
+    pace = clean_air_pace(current, races, modes).select(
         F.col("race_id").alias("history_race_id"), "driver", "pace_s", "pace_s_per_km")
     teams = driver_team_score(roster, entries, team_points)
-    wet = driver_wet_factor(wet_index(current, races), races).select("race_id", "driver", "wet_change_pct")
+    wet = driver_wet_factor(wet_index(None, races, means), races).select("race_id", "driver", "wet_change_pct")
     pos = position_change(results, races).select("race_id", "driver", "position_change")
     weather = race_weather_from_forecasts(forecasts, races).select("race_id", "rain_prob", "temp_c", "is_fallback")
     out = (roster.join(hmap, "race_id")
