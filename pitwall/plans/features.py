@@ -10,6 +10,8 @@ downstream join; the rest works on roster-sized data.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +31,28 @@ INPUT_COLUMNS = [
 ]
 
 
-def race_inputs(current: DataFrame, races: DataFrame, qualifying: DataFrame, entries: DataFrame,
-                team_points: DataFrame, results: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One row per cleaned roster row of every race that has a history race."""
-    hmap = history_race_map(races).select("race_id", "history_race_id")
-    roster = roster_clean(qualifying)
-    # The lap statistics (one row per race and driver) and the modal compound
-    # (one row per race) are computed once and checkpointed: several branches
-    # read them, and Catalyst would otherwise rebuild each from the laps in
-    # every branch. The statistics also give the wet index its means.
+@dataclass(frozen=True)
+class LapInputs:
+    """What the race inputs take from the laps: per (history race, driver)
+    lap statistics and clean-air pace, and per (race, driver) wet factor.
+    All three are bounded by races x drivers, not by laps."""
+    history: DataFrame
+    pace: DataFrame
+    wet: DataFrame
+
+    def checkpoint(self) -> "LapInputs":
+        """Materialise the three tables, for a job that reuses them while
+        the laps stay the same (a stream re-scoring races batch by batch)."""
+        return LapInputs(*(df.checkpoint(eager=True) for df in (self.history, self.pace, self.wet)))
+
+
+def lap_inputs(current: DataFrame, races: DataFrame) -> LapInputs:
+    """The lap-derived race inputs from current laps (race sessions are used).
+
+    The lap statistics (one row per race and driver) and the modal compound
+    (one row per race) are computed once and checkpointed: several branches
+    read them, and Catalyst would otherwise rebuild each from the laps in
+    every branch. The statistics also give the wet index its means."""
     shared_dir(current.sparkSession)
     race_laps = current.where(F.col("session") == "R")
     stats = driver_lap_stats(race_laps).checkpoint(eager=True)
@@ -48,10 +63,25 @@ def race_inputs(current: DataFrame, races: DataFrame, qualifying: DataFrame, ent
                         "total_sector_s", F.col("mean_complete_lap_s").alias("label_complete_s"),
                         F.col("mean_lap_s").alias("label_lap_s"),
                         (F.col("complete_laps") > 0).alias("_complete"))
-    pace = clean_air_pace(current, races, modes).select(
+    pace = clean_air_pace(race_laps, races, modes).select(
         F.col("race_id").alias("history_race_id"), "driver", "pace_s", "pace_s_per_km")
-    teams = driver_team_score(roster, entries, team_points)
     wet = driver_wet_factor(wet_index(None, races, means), races).select("race_id", "driver", "wet_change_pct")
+    return LapInputs(hist, pace, wet)
+
+
+def race_inputs(current: DataFrame | None, races: DataFrame, qualifying: DataFrame, entries: DataFrame,
+                team_points: DataFrame, results: DataFrame, forecasts: DataFrame,
+                laps: LapInputs | None = None) -> DataFrame:
+    """One row per cleaned roster row of every race that has a history race.
+
+    ``laps`` (``lap_inputs`` of the current laps) replaces ``current`` when
+    the caller already has it."""
+    hmap = history_race_map(races).select("race_id", "history_race_id")
+    roster = roster_clean(qualifying)
+    if laps is None:
+        laps = lap_inputs(current, races)
+    hist, pace, wet = laps.history, laps.pace, laps.wet
+    teams = driver_team_score(roster, entries, team_points)
     pos = position_change(results, races).select("race_id", "driver", "position_change")
     weather = race_weather_from_forecasts(forecasts, races).select("race_id", "rain_prob", "temp_c", "is_fallback")
     out = (roster.join(hmap, "race_id")

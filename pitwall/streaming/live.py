@@ -240,6 +240,7 @@ class LivePredictionJob:
         self.preset = get_preset(preset).name
         self.out = out.rstrip("/")
         self.files_per_batch = files_per_batch
+        self._laps = None
 
     def landed(self, name: str) -> DataFrame:
         path = f"{self.out}/landing/{name}"
@@ -247,6 +248,16 @@ class LivePredictionJob:
             return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.parquet(path).select(*SCHEMAS[name].fieldNames())
 
+    def _lap_inputs(self):
+        """History statistics, clean-air pace and wet factors: the laps are
+        fixed while the job runs, so these are derived once and every batch
+        joins them -- a batch never re-aggregates the lap history."""
+        if self._laps is None:
+            from pitwall.plans.features import lap_inputs
+
+            self._laps = lap_inputs(self.race_laps, self.races).checkpoint()
+        return self._laps
+
     def _refresh(self, touched: list[int]) -> None:
         from pitwall.plans.features import race_inputs
         from pitwall.plans.prediction import predict_races
@@ -254,8 +265,8 @@ class LivePredictionJob:
         spark = self.spark
         ids = spark.createDataFrame([(t,) for t in touched], "race_id bigint")
         roster = self.landed("qualifying").join(F.broadcast(ids), "race_id", "left_semi")
-        inputs = race_inputs(self.race_laps, self.races, roster, self.landed("entries"),
-                             self.landed("team_points"), self.results, self.landed("forecasts"))
+        inputs = race_inputs(None, self.races, roster, self.landed("entries"), self.landed("team_points"),
+                             self.results, self.landed("forecasts"), laps=self._lap_inputs())
         scored = predict_races(inputs, [self.preset]).drop("preset", "importances")
         _replace_races(spark, scored, f"{self.out}/predictions", touched)
 
