@@ -50,13 +50,14 @@ def _race_current(t: Tables, race_ids: list[int] | None = None) -> DataFrame:
     return lapops.current_laps(laps)
 
 
-def _race_laps(t: Tables) -> DataFrame:
-    """Current laps of race sessions, de-duplicated once and written to the
-    run folder, for jobs that read them in several branches (clean air, wet
-    index, history statistics). A lap_id names its session, so filtering the
-    session first is exact -- and that filter reaches the Parquet scan."""
+def _race_laps(t: Tables, race_ids: list[int] | None = None) -> DataFrame:
+    """Current laps of race sessions (optionally of some races), de-duplicated
+    once and written to the run folder, for jobs that read them in several
+    branches (clean air, wet index, history statistics). A lap_id names its
+    race and session, so filtering both first is exact -- and the filters
+    reach the Parquet scan."""
     out = run_dir(t.spark, "race_laps")
-    lapops.current_laps(t.laps.where(F.col("session") == "R")).write.parquet(out)
+    _race_current(t, race_ids).write.parquet(out)
     return t.spark.read.parquet(out)
 
 
@@ -437,7 +438,10 @@ def race_prediction_run(spark: SparkSession, base: str, season: int | None = Non
     for ref in unmatched:
         log.warning("event reference %r matches no race in season %s", ref, season)
     ids = chosen.select("race_id")
-    inputs = feat.race_inputs(_race_laps(t), t.races, t.qualifying.join(ids, "race_id", "left_semi"),
+    # Only the laps of the races these inputs depend on are read: a list
+    # bounded by the calendar, pushed into the scan as an IN filter.
+    needed = [r.race_id for r in feat.races_needed(t.races, ids).collect()]
+    inputs = feat.race_inputs(_race_laps(t, needed), t.races, t.qualifying.join(ids, "race_id", "left_semi"),
                               t.entries, t.team_points, t.results, t.forecasts).checkpoint(eager=True)
     scored = pred.predict_races(inputs, [preset])
     out = out or run_dir(spark, "race_prediction_run")

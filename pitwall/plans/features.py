@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.config import shared_dir
-from pitwall.operators.calendar import history_race_map
+from pitwall.operators.calendar import dry_reference, history_race_map
 from pitwall.operators.clean_air import clean_air_pace, modal_compound
 from pitwall.operators.laps import driver_lap_stats
 from pitwall.operators.roster import driver_team_score, position_change, roster_clean
@@ -69,6 +69,23 @@ def lap_inputs(current: DataFrame, races: DataFrame) -> LapInputs:
     return LapInputs(hist, pace, wet)
 
 
+def races_needed(races: DataFrame, race_ids: DataFrame) -> DataFrame:
+    """The races whose laps the inputs of ``race_ids`` depend on: their
+    history races, the wet races of their series up to their date, and those
+    wet races' dry references. One race_id per row, bounded by the calendar;
+    lap inputs built from only these races' laps are exact for ``race_ids``."""
+    chosen = races.join(race_ids, "race_id", "left_semi").select(
+        F.col("series").alias("t_series"), F.col("race_date").alias("t_date"))
+    history = (history_race_map(races).join(race_ids, "race_id", "left_semi")
+               .select(F.col("history_race_id").alias("race_id")))
+    pairs = dry_reference(races).join(
+        races.select(F.col("race_id").alias("wet_race_id"), "series", "race_date"), "wet_race_id")
+    wet = pairs.join(chosen, (F.col("series") == F.col("t_series")) & (F.col("race_date") <= F.col("t_date")),
+                     "left_semi")
+    return (history.union(wet.select(F.col("wet_race_id").alias("race_id")))
+            .union(wet.select(F.col("dry_race_id").alias("race_id"))).distinct())
+
+
 def race_inputs(current: DataFrame | None, races: DataFrame, qualifying: DataFrame, entries: DataFrame,
                 team_points: DataFrame, results: DataFrame, forecasts: DataFrame,
                 laps: LapInputs | None = None) -> DataFrame:

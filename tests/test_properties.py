@@ -1,6 +1,8 @@
-"""Property tests against brute-force versions. All data is generated."""
+"""Property tests: generated data against brute-force versions, and
+invariances of the feature build on the given tables."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from pitwall.operators import clean_air, laps as lapops
@@ -115,3 +117,26 @@ def test_a_race_features_do_not_depend_on_other_races(spark):
     for preset in ("sectors", "team_pace", "clean_air"):
         assert_same(feat.feature_table(alone, preset),
                     feat.feature_table(every, preset).where(F.col("race_id") == race).toPandas())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_inputs_from_the_needed_races_laps_equal_the_full_inputs(spark, folder):
+    from pyspark.sql import functions as F
+
+    from compare import assert_same
+    from conftest import data_dir
+    from pitwall.operators.laps import current_laps
+    from pitwall.plans import features as feat
+    from pitwall.sources.tables import Tables
+
+    t = Tables(spark, data_dir(folder))
+    cur = current_laps(t.laps.where(F.col("session") == "R")).cache()
+    args = (t.entries, t.team_points, t.results, t.forecasts)
+    every = feat.race_inputs(cur, t.races, t.qualifying, *args).cache()
+    # the latest season's races, where history and wet factors reach furthest back
+    last = t.races.agg(F.max("season")).first()[0]
+    ids = t.races.where(F.col("season") == last).select("race_id").orderBy("race_id").limit(3)
+    needed = feat.races_needed(t.races, ids)
+    some = feat.race_inputs(cur.join(needed, "race_id", "left_semi"), t.races,
+                            t.qualifying.join(ids, "race_id", "left_semi"), *args)
+    assert_same(some, every.join(ids, "race_id", "left_semi").toPandas())
