@@ -40,14 +40,19 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+# Session key remembering the private folder of a local session that has no
+# spark.checkpoint.dir (a core setting, which cannot be changed at runtime).
+LOCAL_DIR_KEY = "pitwall.localSharedDir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a fresh private folder, so that tests and laptops work.
-    """
+    Taken from ``spark.checkpoint.dir``, else from the checkpoint folder the
+    application already set. Only a local-mode session without either gets a
+    fresh private folder, so that tests and laptops work."""
     sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_DIR_KEY, None)
     if not base:
         current = sc.getCheckpointDir()
         if current:
@@ -56,7 +61,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="pitwall-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.conf.set(LOCAL_DIR_KEY, base)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base.rstrip("/") + "/rdd-checkpoints")
     return base.rstrip("/")
