@@ -16,7 +16,7 @@ def data_dir(name: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    from pitwall.config import SESSION_DEFAULTS
+    from pitwall.config import SESSION_DEFAULTS, shared_dir
 
     builder = (SparkSession.builder.master("local[8]").appName("pitwall-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -26,8 +26,8 @@ def spark():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitwall-test-"))
+    # The configured shared folder, or a private one for this local session.
+    shared_dir(session)
     yield session
 
 
