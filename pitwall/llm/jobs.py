@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
-from pitwall.llm import bpe, packing, secrets, token_files
+from pitwall.llm import bpe, packing, quality, secrets, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter(F.col("spans.kind"), F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(secrets.span_digest(kinds=tuple(kinds)), 256).alias("base_sha256"),
                         secrets.span_digest().alias("spans"))
+
+
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that people have labelled as good."""
+    return _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in every document, its likeness to trusted documents, and whether it is kept."""
+    return quality.quality_report(_table(spark, folder, "documents"), trusted_ids(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness")

@@ -74,7 +74,7 @@ class TextEncoder:
 
     def _letters(self, words: list[str]) -> list[bytes]:
         """Words of letters only go to the library in one long text, which is cut where words end."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype=ID_TYPE)
+        ids = np.frombuffer(TextEncoder._whole(self, [" ".join(words)])[0], ID_TYPE)
         cuts = np.flatnonzero(self.ends_word[ids]) + 1
         if len(cuts) != len(words):
             return self._whole(words)
