@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from pitwall.llm.text_rows import bound_batches, text_rows, texts_of
 from pitwall.llm.token_ids import ID_TYPE, TextEncoder, default_tokenizer, shared_file
 
-PAIRS_KEPT = 2_000_000
+PAIRS_KEPT = 300_000
 
 
 class PieceAutomaton:
@@ -94,7 +95,7 @@ class PrefixEncoder(TextEncoder):
         if len(self.made) < len(merges):
             raise ValueError("a piece comes from more than one merge")
         self.edges: tuple[dict, dict] = ({}, {})
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         reached = {i for i in vocab.values() if i not in self.made}
         for piece, (rank, a, b) in self.made.items():  # in rank order, so the parts come first
             if a in reached and b in reached and self._first_merge(a, b) == rank:
@@ -122,11 +123,12 @@ class PrefixEncoder(TextEncoder):
                     if (rank := self.rank.get((x, y))) is not None and rank < x_until and rank <= y_until), default=math.inf)
 
     def _may_follow(self, a: int, b: int) -> bool:
-        known = self.fits.get((a, b))
+        pair = a << 32 | b
+        known = self.fits.get(pair)
         if known is None:
             if len(self.fits) >= PAIRS_KEPT:
                 self.fits.clear()
-            known = self.fits[a, b] = self._first_merge(a, b) == math.inf
+            known = self.fits[pair] = self._first_merge(a, b) == math.inf
         return known
 
     def encode_piece(self, word: str) -> list[int]:
@@ -201,9 +203,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
         pieces = None
         for batch in batches:
             if pieces is None:
-                encoder = prefix_encoder(model.value)
-                names = {i: piece for piece, i in encoder.tokenizer.get_vocab().items()}
-                pieces, decoder = pa.array([names.get(i, "") for i in range(max(names) + 1)]), encoder.tokenizer.decoder
+                spec = Tokenizer.from_str(model.value)
+                names = {i: piece for piece, i in spec.get_vocab().items()}
+                pieces, decoder = pa.array([names.get(i, "") for i in range(max(names) + 1)]), spec.decoder
             ids = pc.fill_null(batch.column("ids"), pa.scalar([], batch.column("ids").type))
             spelled = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces.take(ids.flatten()))
             text = pa.array(map(decoder.decode, spelled.to_pylist()), pa.string()) if decoder else pc.binary_join(spelled, " ")

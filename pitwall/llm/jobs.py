@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
-from pitwall.llm import bpe, packing, quality, secrets, token_files
+from pitwall.llm import bpe, embeddings, language_model, packing, quality, secrets, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules count in every document, its likeness to trusted documents, and whether it is kept."""
     return quality.quality_report(_table(spark, folder, "documents"), trusted_ids(spark, folder)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicate links and component; one vector of each component is kept."""
+    links = embeddings.linked_vectors(_table(spark, folder, "embeddings"))
+    return links.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the language model."""
+    return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity of toxic language, by a model fitted on labelled documents."""
+    docs = _table(spark, folder, "documents")
+    return toxicity.score_severity(docs, toxicity.train_severity(docs, _table(spark, folder, "labels")))

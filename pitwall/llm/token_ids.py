@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-WORDS_KEPT = 700_000
+WORDS_KEPT = 400_000
 
 
 def default_tokenizer() -> str:
