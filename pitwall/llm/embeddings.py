@@ -34,14 +34,14 @@ def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarr
     return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :count]
 
 
-def block_pairs(rows: DataFrame, keys: list[str], spread: Column, block: int) -> DataFrame:
+def block_pairs(rows: DataFrame, sizes: DataFrame, keys: list[str], spread: Column, block: int) -> DataFrame:
     """Send each row of a group to the tasks that compare it with the rest of the group, in blocks.
 
+    sizes has the columns `keys` and rows, the size of each group.
     A group of up to `block` rows is one task (first = second = 0). A larger one is cut into blocks by hash, and every
     pair of blocks is a task of its own, so no task holds more than about two blocks and no pair is left out.
     Adds the columns own (the row's block), first and second."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block).alias("blocks"))
-    placed = rows.join(sizes, keys).withColumn("own", F.pmod(spread, F.col("blocks")))
+    placed = rows.join(sizes.select(*keys, F.ceil(F.col("rows") / block).alias("blocks")), keys).withColumn("own", F.pmod(spread, F.col("blocks")))
     others = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return others.select("*", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")).drop("other", "blocks")
 
@@ -100,7 +100,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, pivots: int = 25
     fields = distinct.select("vec_id", "copies", "label", "width", "embedding")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields.schema) + ", near array<int>"
     lists = fields.mapInArrow(describe, schema).withColumn("pivot", F.explode("near"))
-    tasks = block_pairs(lists, ["label", "width", "pivot"], F.xxhash64("vec_id"), BLOCK)
+    keys = ["label", "width", "pivot"]
+    tasks = block_pairs(lists, lists.groupBy(*keys).agg(F.count("*").alias("rows")), keys, F.xxhash64("vec_id"), BLOCK)
 
     def verify(key: tuple, group: pa.Table) -> pa.Table:
         pivot, first, second = (k.as_py() for k in key[2:])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
-from pitwall.llm import bpe, embeddings, language_model, packing, quality, secrets, token_files, toxicity
+from pitwall.llm import bpe, embeddings, language_model, near_duplicates, packing, quality, secrets, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,9 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected severity of toxic language, by a model fitted on labelled documents."""
     docs = _table(spark, folder, "documents")
     return toxicity.score_severity(docs, toxicity.train_severity(docs, _table(spark, folder, "labels")))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's near-duplicate class and links; one document of each class is kept."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+    return classes.select("*", (F.col("doc_id") == F.col("class_id")).alias("kept"))

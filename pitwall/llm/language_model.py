@@ -18,8 +18,8 @@ from pitwall.config import run_dir
 from pitwall.llm.text_rows import text_rows, texts_of
 
 END = "\n"
-CLASSES = 32
-PER_CLASS = 32
+CLASSES = 16
+PER_CLASS = 16
 LISTED = CLASSES * PER_CLASS - 1
 ROWS = 1 << 14
 KNOWN_WORDS = 1 << 18
@@ -27,7 +27,7 @@ WORDS_HELD = 400_000
 STEP = 4096
 BLOCK_ROWS = 256
 RATE = 0.25
-FEATURES = 5
+FEATURES = 4
 
 
 def words_of(text: str) -> list[str]:
@@ -92,7 +92,7 @@ class Vocabulary:
 class MaxentModel:
     """P(word) = P(class) * P(word in class), each a softmax over summed weights of hashed context features.
 
-    Features: the last word, the one before it, the one before that, the last two together, and a constant. Weights
+    Features: the last word, the one before it, the one before that, and the last two together. Weights
     are rows of a table by feature for the classes, and by feature and class for the words of a class."""
 
     def __init__(self, start: tuple[np.ndarray, np.ndarray], weights: np.ndarray | None = None):
@@ -106,7 +106,7 @@ class MaxentModel:
         position = np.arange(len(outcomes))
         begin = np.maximum.accumulate(np.where(starts, position, 0))
         back = [np.where(position - k >= begin, np.roll(outcomes, k), CLASSES * PER_CLASS).astype(np.uint64) for k in (1, 2, 3)]
-        keys = np.stack([back[0] + 1, back[1] + 10_007, back[2] + 20_011, back[0] * 2_003 + back[1] + 50_021, np.zeros_like(back[0])], axis=1)
+        keys = np.stack([back[0] + 1, back[1] + 10_007, back[2] + 20_011, back[0] * 2_003 + back[1] + 50_021], axis=1)
         return _slot(keys)
 
     def _forward(self, features: np.ndarray, outcomes: np.ndarray) -> tuple:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Rows and bytes of a batch handed to a Python task, so that a run of very long texts stays small in memory.
 BATCH_SETTINGS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }
 

@@ -67,7 +67,7 @@ class TextEncoder:
         """A full stop or comma after letters is a token of its own, so such a word is known by its letters."""
         stops = {w for w in new if w[-1] in ".," and w[:-1].isalpha()}
         letters = list({w for w in new if w.isalpha()} | {w[:-1] for w in stops if w[:-1] not in self.known})
-        rest = list(new - stops - set(letters) | {".", ","} - self.known.keys())
+        rest = list(new - stops - set(letters) | {".", ","}.difference(self.known))
         self.known.update(zip(letters, self._letters(letters), strict=True))
         self.known.update(zip(rest, self._whole(rest), strict=True))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in stops)

@@ -146,7 +146,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
                 words = set(LETTERS.findall(text.lower()))
                 if len(known) > WORDS_KEPT:
                     known.clear()
-                known.update((w, model.weights.get(bucket_of(w), 0.0)) for w in words - known.keys())
+                known.update((w, model.weights.get(bucket_of(w), 0.0)) for w in words.difference(known))
                 sums.append(sum(sorted(known[w] for w in words if known[w])))
             above = model.above(np.array(sums))
             grade = (above >= 0.5).sum(axis=1)
