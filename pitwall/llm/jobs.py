@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
-from pitwall.llm import bpe, embeddings, language_model, near_duplicates, packing, quality, secrets, token_files, toxicity
+from pitwall.llm import bpe, embeddings, language_model, near_duplicates, packing, quality, repeated_passages, secrets, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate class and links; one document of each class is kept."""
     classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
     return classes.select("*", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document's bytes lies in 200-byte strings found elsewhere, and a digest of the rest."""
+    left = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    n_bytes, kept = F.octet_length("text").cast("long"), F.col("kept").cast("binary")
+    return left.select(F.col("id").alias("doc_id"), n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2(kept, 256).alias("kept_sha256"))

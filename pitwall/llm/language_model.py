@@ -241,27 +241,27 @@ def score_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
             other = outcomes == CLASSES * PER_CLASS - 1
             full = model.log10(model.features(outcomes, starts), outcomes) + np.where(other, base - known.log_rest, 0)
             cuts = np.flatnonzero(starts)
-            unlisted = [Counter(w for w in x if w not in known.place) for x in words]
-            tail = [[{"word": w, "n": n} for w, n in x.items()] for x in unlisted]
+            laid = list(itertools.chain.from_iterable(words))
+            tail = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.add.reduceat(absent.astype(np.int32), cuts))), pa.int32()),
+                                            pa.array([laid[i] for i in np.flatnonzero(absent).tolist()], pa.string()))
             yield pa.record_batch([
                 pa.array(np.arange(row, row + len(words))), doc_ids, pa.array([held_out(d) for d in doc_ids.to_pylist()]),
                 pa.array(np.diff(cuts, append=len(place))), pa.array(np.add.reduceat((~absent).astype(np.int64), cuts)),
                 pa.array(np.add.reduceat(base, cuts)), pa.array(np.add.reduceat(full, cuts)),
-                pa.array(tail, pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())])))], names=names)
+                tail], names=names)
             row += len(words)
 
     names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "tail"]
     text_rows(docs).mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
-                               "base_score double, score double, tail array<struct<word: string, n: long>>"
+                               "base_score double, score double, tail array<string>"
                                ).write.parquet(f"{out}/scored")
     scored = spark.read.parquet(f"{out}/scored")
     # Words too rare for the shared list get their counts by a join.
-    rare = scored.select("row", F.explode("tail").alias("t")).select("row", "t.word", F.col("t.n").alias("times"))
+    rare = scored.select("row", F.explode("tail").alias("word"))
     c = F.coalesce("n", F.lit(0))
     rest = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(c > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((c + 0.5) / F.lit(vocabulary.scale))).alias("more_base"),
-        F.sum("times").alias("more"))
+        F.count_if(c > 0).alias("more_known"), F.sum(F.log10((c + 0.5) / F.lit(vocabulary.scale))).alias("more_base"),
+        F.count("*").alias("more"))
     none = F.lit(0)
     return scored.drop("tail").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"),

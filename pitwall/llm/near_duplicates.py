@@ -204,4 +204,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows with a null doc_id stay."""
     dropped = near_duplicate_classes(docs).where("doc_id != class_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
