@@ -13,6 +13,7 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 TRUSTED_ROWS = 50_000
 BUCKETS = 1 << 14
+PRIOR = 20.0
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -60,7 +61,10 @@ def _hashes(words: Column) -> Column:
 
 def likeness_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS,
                      trusted_rows: int = TRUSTED_ROWS) -> np.ndarray:
-    """log(p_trusted / p_raw) of each bucket of hashed words and word pairs, add-one smoothed.
+    """log(p_trusted / p_raw) of each bucket of hashed words and word pairs.
+
+    Both counts get PRIOR more, the trusted count being compared with the one that the raw share lets expect. So a
+    bucket seen too seldom to tell stays near 0, and few trusted documents don't count against texts unlike them.
 
     The raw counts cover every document. The trusted ones cover at most `trusted_rows` of the ids given (column
     doc_id), those with the smallest hashes, so their list has a fixed bound and can be broadcast."""
@@ -70,14 +74,14 @@ def likeness_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUC
     marked = rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
     found = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
                           F.explode(_with(_hashes(_words(F.col("text"))), lambda h: _buckets(h, buckets))).alias("bucket"))
-    counts = np.ones((2, buckets))
+    trusted, raw = np.zeros(buckets), np.zeros(buckets)
     for row in found.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted")).collect():
-        counts[:, row.bucket] += row.trusted, row.raw
-    share = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(share[0] / share[1])
+        trusted[row.bucket], raw[row.bucket] = row.trusted, row.raw
+    expected = raw * (trusted.sum() / max(raw.sum(), 1))
+    return np.log((trusted + PRIOR) / (expected + PRIOR))
 
 
-def quality_measures(text: Column, weights: np.ndarray, least_likeness: float = -0.05) -> Column:
+def quality_measures(text: Column, weights: np.ndarray, least_likeness: float = -0.06) -> Column:
     """A struct with what the rules count in a text, its likeness and the verdict.
 
     Words are runs of characters other than the blank and the controls 9 to 13. n_dup_lines counts lines with a word
