@@ -28,6 +28,7 @@ STEP = 4096
 BLOCK_ROWS = 256
 RATE = 0.25
 FEATURES = 4
+ONES = np.ones(PER_CLASS, np.float32)
 
 
 def words_of(text: str) -> list[str]:
@@ -112,11 +113,14 @@ class MaxentModel:
     def _forward(self, features: np.ndarray, outcomes: np.ndarray) -> tuple:
         group, member = outcomes % CLASSES, outcomes // CLASSES
         inner = _slot(features.astype(np.uint64) * np.uint64(CLASSES) + group[:, None].astype(np.uint64))
-        logits = (self.start[0] + self.weights[0][features].sum(axis=1), self.start[1][group] + self.weights[1][inner].sum(axis=1))
         shares = []
-        for x in logits:
-            e = np.exp(x - x.max(axis=1, keepdims=True))
-            shares.append(e / e.sum(axis=1, keepdims=True))
+        for table, (x, slots) in enumerate(((self.start[0], features), (self.start[1].take(group, axis=0), inner))):
+            for k in range(FEATURES):
+                x = x + self.weights[table].take(slots[:, k], axis=0)
+            # Sums of a few bounded weights are far from the limits of exp.
+            e = np.exp(np.minimum(x, 60, out=x), out=x)
+            e /= (e @ ONES)[:, None]
+            shares.append(e)
         return (features, inner), (group, member), shares
 
     def log10(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
@@ -126,7 +130,7 @@ class MaxentModel:
             part = slice(at, at + STEP)
             _, targets, shares = self._forward(features[part], outcomes[part])
             rows = np.arange(len(targets[0]))
-            found[part] = sum(np.log10(np.maximum(s[rows, t], 1e-30)) for s, t in zip(shares, targets, strict=True))
+            found[part] = np.log10(np.maximum(shares[0][rows, targets[0]] * shares[1][rows, targets[1]], 1e-30))
         return found
 
     def learn(self, features: np.ndarray, outcomes: np.ndarray) -> None:
