@@ -67,7 +67,11 @@ def _best_split(d: _Data, node: np.ndarray, m: int, resid: np.ndarray, allowed:
     g = gain[f, i]
     if not g > 1e-12:
         return None
-    return float(g), f, float((xs[f, i] + xs[f, i + 1]) / 2.0)
+    below, above = float(xs[f, i]), float(xs[f, i + 1])
+    middle = below + (above - below) / 2.0
+    # Between neighbouring doubles the middle can round up to the larger one,
+    # which would then go left as well and leave the right side empty.
+    return float(g), f, middle if middle < above else below
 
 
 def _grow(d: _Data, x_both: np.ndarray, resid, node_fit, node_both, allowed, depth, out, importance):

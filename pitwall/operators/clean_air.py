@@ -101,6 +101,33 @@ def clean_air_summary(current: DataFrame, races: DataFrame, modes: DataFrame | N
                     "candidate_laps", "track_km"))
 
 
+def sector_consistency(current: DataFrame, modes: DataFrame | None = None) -> DataFrame:
+    """Per race and driver, how much each sector time varies over clean-air
+    laps: sample standard deviation and interquartile range in seconds. A
+    sector's null times are left out of that sector only."""
+    spreads = [F.count(F.lit(1)).alias("clean_laps")]
+    for n in (1, 2, 3):
+        ms = f"sector{n}_ms"
+        spreads += [F.count(ms).alias(f"s{n}_laps"), ms_to_s(F.stddev_samp(ms)).alias(f"s{n}_sd_s"),
+                    ms_to_s(F.percentile(ms, F.lit(0.75)) - F.percentile(ms, F.lit(0.25))).alias(f"s{n}_iqr_s")]
+    return clean_air_laps(current, modes).groupBy("race_id", "driver").agg(*spreads)
+
+
+def stint_pace(current: DataFrame, pit_stops: DataFrame, modes: DataFrame | None = None) -> DataFrame:
+    """Clean-air pace and mean tyre age of each stint, the laps between two
+    pit stops. A driver's stops in one race are a short list, joined to the
+    driver's laps. Repeated stops count once."""
+    stops = pit_stops.groupBy("race_id", "driver").agg(F.collect_set("in_lap").alias("stops"))
+    clean = clean_air_laps(current, modes).select("race_id", "driver", "lap_number", "lap_ms")
+    before = F.filter(F.coalesce("stops", F.array().cast("array<int>")), lambda lap: lap < F.col("lap_number"))
+    laps = clean.join(stops, ["race_id", "driver"], "left").withColumn("before", before)
+    age = F.col("lap_number") - F.coalesce(F.array_max("before"), F.lit(0))
+    return (laps.groupBy("race_id", "driver", (F.size("before") + 1).alias("stint_no"))
+            .agg(F.min("lap_number").alias("first_lap"), F.max("lap_number").alias("last_lap"),
+                 F.count(F.lit(1)).alias("clean_laps"), ms_to_s(F.avg("lap_ms")).alias("pace_s"),
+                 F.avg(F.when(F.col("lap_ms").isNotNull(), age)).alias("mean_tyre_age")))
+
+
 def pace_leaderboard(pace: DataFrame) -> DataFrame:
     """Number each race's drivers by pace per km, then pace, then driver."""
     w = Window.partitionBy("race_id").orderBy(F.asc_nulls_last("pace_s_per_km"),

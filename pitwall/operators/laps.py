@@ -128,13 +128,14 @@ def approx_lap_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame
                     ms_to_s(F.col("_q")[2]).alias("p90_s")))
 
 
-def approx_distinct_drivers(current: DataFrame, races: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per series and season: estimated distinct drivers (HyperLogLog++) and
-    the exact number of races. Laps of races not in the calendar are ignored."""
+def approx_distinct_drivers(current: DataFrame, races: DataFrame, precision: int = 14) -> DataFrame:
+    """Per series and season: estimated distinct drivers (a HyperLogLog sketch
+    of 2**precision registers, near exact for fields of normal size) and the
+    exact number of races. Laps of races not in the calendar are ignored."""
     cal = races.select("race_id", "series")
     return (current.select("race_id", "season", "driver").join(cal, "race_id")
             .groupBy("series", "season")
-            .agg(F.approx_count_distinct("driver", rsd).cast("bigint").alias("drivers_est"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("driver", F.lit(precision))).cast("bigint").alias("drivers_est"),
                  F.countDistinct("race_id").alias("races")))
 
 

@@ -55,3 +55,15 @@ def forecast_coverage(forecasts: DataFrame, races: DataFrame) -> DataFrame:
         F.coalesce(F.sum("unusable"), F.lit(0)).cast("bigint").alias("unusable_fetches"),
         F.count(F.when(~F.col("is_fallback") & (F.col("rain_prob") >= WET_RAIN_PROB), 1))
         .alias("wet_forecasts"))
+
+
+def forecast_error(weather: DataFrame, races: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per race with a forecast: forecast rain and temperature against what
+    the race report says. Positive errors were too rainy or too warm."""
+    rained = F.when(F.col("conditions").isin("wet", "mixed"), True).when(F.col("conditions") == "dry", False)
+    return (weather.where(~F.col("is_fallback")).join(races.select("race_id", "conditions"), "race_id")
+            .join(reports.select("race_id", "air_temp_c"), "race_id", "left")
+            .select("race_id", "rain_prob", "temp_c", "conditions", rained.alias("rained"),
+                    (F.col("rain_prob") >= WET_RAIN_PROB).alias("called_wet"),
+                    (F.col("rain_prob") - rained.cast("double")).alias("rain_error"), "air_temp_c",
+                    (F.col("temp_c") - F.col("air_temp_c")).alias("temp_error_c")))

@@ -96,25 +96,33 @@ def lap_upsert(spark: SparkSession, base: str) -> DataFrame:
     return lap_store.read_store(spark, f"{out}/store")
 
 
-def lap_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """Build a store, then rebuild its two latest seasons from the raw feed;
-    returns the rebuilt seasons' laps."""
+def lap_backfill(spark: SparkSession, base: str, first: int | None = None, last: int | None = None,
+                 store: str | None = None) -> DataFrame:
+    """Rebuild a range of seasons (default: the two latest) of a lap store
+    from the raw feed and return their laps. Only those seasons are read;
+    without a store, a new one holds them alone."""
     t = _tables(spark, base)
-    last = t.laps.agg(F.max("season")).first()[0]
-    first = last - 1
+    last = _latest_season(t) if last is None else last
+    first = last - 1 if first is None else first
     out = run_dir(spark, "lap_backfill")
-    lap_store.ingest(t.laps, f"{out}/store", f"{out}/quarantine")
-    lap_store.backfill(t.laps, f"{out}/store", f"{out}/quarantine_backfill", first, last)
-    return lap_store.read_store(spark, f"{out}/store").where(F.col("season").between(first, last))
+    store = store or f"{out}/store"
+    lap_store.backfill(t.laps, store, f"{out}/quarantine", first, last)
+    return lap_store.read_store(spark, store).where(F.col("season").between(first, last))
 
 
-def session_laps(spark: SparkSession, base: str) -> DataFrame:
-    """The race session of the first race in the calendar, read from a store."""
+def session_laps(spark: SparkSession, base: str, race_id: int | None = None, session: str = "R",
+                 store: str | None = None) -> DataFrame:
+    """Current laps of one session (default: the race of the first event in
+    the calendar), from a lap store if there is one, else from the feed. A
+    lap_id names its race and session, so the feed is filtered first."""
     t = _tables(spark, base)
-    first = t.races.orderBy("race_date", "race_id").select("race_id", "season").first()
-    out = run_dir(spark, "session_laps")
-    lap_store.ingest(t.laps, f"{out}/store", f"{out}/quarantine")
-    return lap_store.read_session(spark, f"{out}/store", first.season, first.race_id, "R")
+    races = t.races if race_id is None else t.races.where(F.col("race_id") == race_id)
+    race = races.orderBy("race_date", "race_id").select("race_id", "season").first()
+    if race is None:
+        raise ValueError(f"no race {race_id} in the calendar" if race_id is not None else "the calendar is empty")
+    if store:
+        return lap_store.read_session(spark, store, race.season, race.race_id, session)
+    return lapops.current_laps(lapops.session_filter(t.laps, race.season, race.race_id, session))
 
 
 def lap_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -198,25 +206,38 @@ def season_pace_summary(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- wet weather
 
+def _wet_races(t: Tables) -> list[int]:
+    """Wet races and their dry references: all that a wet index reads."""
+    pairs = calendar.dry_reference(t.races).select("wet_race_id", "dry_race_id").collect()
+    return sorted({race for pair in pairs for race in pair})
+
+
 def wet_index(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return wet.wet_index(_race_current(t), t.races)
+    return wet.wet_index(_race_current(t, _wet_races(t)), t.races)
 
 
-def wet_index_pair(spark: SparkSession, base: str) -> DataFrame:
-    """The first wet race with a dry reference, against that reference."""
+def wet_index_pair(spark: SparkSession, base: str, wet_race_id: int | None = None,
+                   dry_race_id: int | None = None) -> DataFrame:
+    """A wet race against a dry one; by default the first wet race with a dry
+    reference, against that reference."""
     t = _tables(spark, base)
-    pair = calendar.dry_reference(t.races).orderBy("wet_race_id").first()
-    if pair is None:
-        ids = [r.race_id for r in t.races.orderBy("race_id").limit(2).collect()]
-        pair = (ids[0], ids[-1])
-    return wet.wet_index_pair(_race_current(t, [pair[0], pair[1]]), pair[0], pair[1])
+    if wet_race_id is None or dry_race_id is None:
+        pair = calendar.dry_reference(t.races).orderBy("wet_race_id").first()
+        if pair is None:
+            raise ValueError("no wet race with a dry reference")
+        wet_race_id, dry_race_id = pair[0], pair[1]
+    return wet.wet_index_pair(_race_current(t, [wet_race_id, dry_race_id]), wet_race_id, dry_race_id)
 
 
-def driver_wet_factor(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
+def _wet_factor(t: Tables) -> DataFrame:
     # The wet index (wet races x drivers) is read twice by the as-of merge.
-    return wet.driver_wet_factor(wet.wet_index(_race_laps(t), t.races).checkpoint(eager=True), t.races)
+    index = wet.wet_index(_race_current(t, _wet_races(t)), t.races).checkpoint(eager=True)
+    return wet.driver_wet_factor(index, t.races)
+
+
+def driver_wet_factor(spark: SparkSession, base: str) -> DataFrame:
+    return _wet_factor(_tables(spark, base))
 
 
 # ------------------------------------------------- calendar, roster, teams
@@ -269,6 +290,23 @@ def race_weather(spark: SparkSession, base: str) -> DataFrame:
     return weather.race_weather_from_forecasts(t.forecasts, t.races)
 
 
+def forecast_error(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast rain and temperature against the race reports."""
+    t = _tables(spark, base)
+    return weather.forecast_error(weather.race_weather_from_forecasts(t.forecasts, t.races), t.races, t.race_reports)
+
+
+def sector_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """How much each driver's sector times vary over clean-air laps."""
+    return clean_air.sector_consistency(_race_laps(_tables(spark, base)))
+
+
+def stint_pace(spark: SparkSession, base: str) -> DataFrame:
+    """Clean-air pace and tyre age per driver and stint."""
+    t = _tables(spark, base)
+    return clean_air.stint_pace(_race_laps(t), t.pit_stops)
+
+
 def forecast_coverage(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return weather.forecast_coverage(t.forecasts, t.races)
@@ -276,9 +314,8 @@ def forecast_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def rain_adjusted_qualifying(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    wf = wet.driver_wet_factor(wet.wet_index(_race_laps(t), t.races).checkpoint(eager=True), t.races)
     return feat.rain_adjusted_qualifying(roster.roster_clean(t.qualifying),
-                                         weather.race_weather_from_forecasts(t.forecasts, t.races), wf)
+                                         weather.race_weather_from_forecasts(t.forecasts, t.races), _wet_factor(t))
 
 
 # ------------------------------------------------------- features and model
@@ -332,8 +369,7 @@ def publish_predictions(spark: SparkSession, scored: DataFrame, out: str, side_b
     races present) with hold-out MAE, importance and podium reports beside
     them; return the scored rows.
 
-    Reports are a few rows per race, so they are written as single small
-    tables unless ``side_by_race`` asks for per-race partitions (needed when
+    Reports are a few rows per race, written as plain tables unless ``side_by_race`` asks for per-race partitions (needed when
     a later run must replace some races' reports and keep the others)."""
     # Training runs once: the scored rows are materialised in the checkpoint
     # folder and every published table is derived from that copy.
@@ -347,7 +383,7 @@ def publish_predictions(spark: SparkSession, scored: DataFrame, out: str, side_b
             (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("preset", "race_id").parquet(f"{out}/{name}"))
         else:
-            table.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+            table.write.mode("overwrite").parquet(f"{out}/{name}")
     return scored
 
 
@@ -454,11 +490,11 @@ def race_pace_report(spark: SparkSession, base: str, season: int | None = None,
     summary is written beside it."""
     t = _tables(spark, base)
     season = season if season is not None else _latest_season(t)
-    chosen = calendar.resolve_event(t.races, season, ref).select("race_id")
-    if chosen.limit(1).count() == 0:
+    chosen = [r.race_id for r in calendar.resolve_event(t.races, season, ref).collect()]
+    if not chosen:
         log.error("event reference %r matches no race in season %s", ref, season)
-    cur = lapops.current_laps(t.laps).join(chosen, "race_id", "left_semi")
-    races = t.races.join(chosen, "race_id", "left_semi")
+    cur = _race_laps(t, chosen)
+    races = t.races.where(F.col("race_id").isin(chosen))
     out = out or run_dir(spark, "race_pace_report")
     clean_air.clean_air_summary(cur, races).write.mode("overwrite").parquet(f"{out}/summary")
     return clean_air.pace_leaderboard(clean_air.clean_air_pace(cur, races))

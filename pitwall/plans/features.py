@@ -167,8 +167,7 @@ def feature_table(inputs: DataFrame, preset: str | Preset) -> DataFrame:
     if p.name == "team_pace":
         df = inputs.withColumn("quali_adj_s", rules["add"]).withColumn("label", F.col("label_lap_s"))
         w = Window.partitionBy("race_id")
-        filled = [c if c not in ("quali_adj_s", "team_score", "pace_s_per_km") else _mean_fill(c) for c in feats]
-        return df.select("race_id", "driver", *filled,
+        return df.select("race_id", "driver", *[_mean_fill(c) for c in feats],
                          F.coalesce(F.col("label"), F.avg("label").over(w)).alias("label"),
                          (F.col("label").isNull() & F.avg("label").over(w).isNotNull()).alias("label_imputed"))
     if p.name in ("clean_air", "clean_air_sampled"):

@@ -1,9 +1,7 @@
 """Train, score and evaluate lap-time models for every race of a preset.
 
 ``predict_race`` trains one model per race (see operators.boosting) on that
-race's training rows and scores every roster row. A race whose roster is too
-large for one task falls back to Spark ML's distributed trees, so no single
-task ever holds an unbounded group. Downstream reports (hold-out error,
+race's training rows and scores every roster row. Downstream reports (hold-out error,
 importances, podiums, effects, backtests) are plain DataFrame operations on
 the scored table.
 """
@@ -18,9 +16,6 @@ from pitwall.operators.boosting import PREDICTION_SCHEMA, fit_race_group
 from pitwall.plans.features import feature_table, holdout_split
 from pitwall.plans.presets import PRESETS, Preset, get_preset
 
-# Largest roster trained inside one task; bigger races use Spark ML instead.
-MAX_ROWS_PER_TASK = 200_000
-
 PREDICTION_COLUMNS = ["race_id", "driver", "label", "is_test", "prediction", "predicted_rank"]
 
 
@@ -36,52 +31,19 @@ def split_rows(inputs: DataFrame, p: Preset) -> DataFrame:
                         F.array(*[F.col(c).cast("double") for c in p.features]).alias("x"))
 
 
-def _fit_large_race(rows: DataFrame, p: Preset) -> DataFrame:
-    """Spark ML gradient-boosted trees for one race too large for a task.
-
-    Spark's booster gives its first tree full weight and fits later trees to
-    twice the residual, so the label is centred on the training mean and the
-    step size halved to follow the same update rule as the per-task booster.
-    """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor
-
-    train = rows.where(F.col("label").isNotNull() & ~F.col("is_test"))
-    mean = train.agg(F.avg("label")).first()[0]
-    with_v = rows.withColumn("fv", array_to_vector("x"))
-    model = GBTRegressor(featuresCol="fv", labelCol="y", maxIter=p.trees, maxDepth=p.depth,
-                         stepSize=p.learning_rate / 2, subsamplingRate=p.subsample,
-                         featureSubsetStrategy="all" if p.colsample >= 1 else str(p.colsample),
-                         seed=p.seed).fit(
-        with_v.where(F.col("label").isNotNull() & ~F.col("is_test"))
-        .withColumn("y", F.col("label") - F.lit(mean)))
-    imp = [float(v) for v in model.featureImportances.toArray()]
-    return model.transform(with_v).select(
-        "preset", "race_id", "driver", "label", "is_test",
-        (F.col("prediction") + F.lit(mean)).alias("prediction"),
-        F.array(*[F.lit(v) for v in imp]).alias("importances"))
-
-
-def score_races(rows: DataFrame, max_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def score_races(rows: DataFrame) -> DataFrame:
     """Train and score every (preset, race) group of ``split_rows`` output in
     one Python stage. Returns preset, race_id, driver, label, is_test,
-    prediction, importances; races without training rows are absent."""
+    prediction, importances; races without training rows are absent.
+
+    A group is one race's roster, which the race's grid bounds."""
     settings = {name: _settings(p) for name, p in PRESETS.items()}
-    sizes = rows.groupBy("preset", "race_id").agg(F.count(F.lit(1)).alias("_n"))
-    large = [(r.preset, r.race_id) for r in sizes.where(F.col("_n") > max_rows).collect()]
-    small = rows
-    for preset, race in large:
-        small = small.where(~((F.col("preset") == preset) & (F.col("race_id") == race)))
     # Model inputs are a few KB, so adaptive execution would merge them into
     # one task; an explicit hash repartition on the group keys keeps one
     # model per group spread over every core (and needs no further shuffle).
     parallelism = rows.sparkSession.sparkContext.defaultParallelism * 2
-    scored = (small.repartition(parallelism, "preset", "race_id")
-              .groupBy("preset", "race_id").applyInPandas(fit_race_group(settings), PREDICTION_SCHEMA))
-    for preset, race in large:
-        part = rows.where((F.col("preset") == preset) & (F.col("race_id") == race))
-        scored = scored.unionByName(_fit_large_race(part, PRESETS[preset]))
-    return scored
+    return (rows.repartition(parallelism, "preset", "race_id")
+            .groupBy("preset", "race_id").applyInPandas(fit_race_group(settings), PREDICTION_SCHEMA))
 
 
 def rank_predictions(scored: DataFrame) -> DataFrame:

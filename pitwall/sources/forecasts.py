@@ -1,35 +1,31 @@
 """Weather-service payloads -> one row per three-hourly forecast slot.
 
-Payloads are parsed with ``from_json`` against a fixed schema; a corrupt-record
-column catches invalid or truncated JSON (and a ``list`` that is not an
-array), so parsing never fails the job and never leaves the JVM.
+Whether a payload is usable depends only on its being valid JSON with a top
+level array ``list``. A field that is absent or does not read as a number is
+null and costs neither its slot nor its payload. All of it stays in the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-SLOT = T.StructType([
-    T.StructField("dt_txt", T.StringType()),
-    T.StructField("pop", T.DoubleType()),
-    T.StructField("main", T.StructType([T.StructField("temp", T.DoubleType())])),
-])
-PAYLOAD = T.StructType([
-    T.StructField("list", T.ArrayType(SLOT)),
-    T.StructField("_corrupt", T.StringType()),
-])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def parse_payloads(forecasts: DataFrame) -> DataFrame:
-    """Add the parsed payload ``p`` and an ``unusable`` reason (null if usable)."""
-    parsed = forecasts.withColumn("p", F.from_json("payload", PAYLOAD, _OPTIONS))
+    """Add the payload's slots and an ``unusable`` reason (null if usable)."""
+    parsed = F.try_parse_json(F.col("payload"))
+    # The parser stops at the end of the first value; nothing may follow it.
+    closed = F.rtrim("payload").endswith("}") | ~F.ltrim("payload").startswith("{")
+    slots = F.try_variant_get(parsed, "$.list", "array<variant>")
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
-              .when(F.col("p").isNull() | F.col("p._corrupt").isNotNull(), F.lit("invalid_json"))
-              .when(F.col("p.list").isNull(), F.lit("no_list")))
-    return parsed.withColumn("unusable", reason)
+              .when(parsed.isNull() | ~closed, F.lit("invalid_json"))
+              .when(slots.isNull(), F.lit("no_list")))
+    return forecasts.select("*", slots.alias("slots"), reason.alias("unusable"))
+
+
+def _number(slot: str, path: str) -> F.Column:
+    value = F.try_variant_get(F.col(slot), path, "double")
+    return F.when(~F.isnan(value), value)
 
 
 def forecast_slots(forecasts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,10 +38,10 @@ def forecast_slots(forecasts: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_payloads(forecasts)
     usable = parsed.where(F.col("unusable").isNull())
     slots = (usable.select("fetch_id", "race_id", "fetched_at",
-                           F.posexplode("p.list").alias("slot_pos", "s"))
+                           F.posexplode("slots").alias("slot_pos", "s"))
              .select("fetch_id", "race_id", "fetched_at", F.col("slot_pos").cast("int").alias("slot_pos"),
-                     F.col("s.dt_txt").alias("slot_time"), F.col("s.pop").alias("pop"),
-                     F.col("s.main.temp").alias("temp_c")))
+                     F.try_variant_get(F.col("s"), "$.dt_txt", "string").alias("slot_time"),
+                     _number("s", "$.pop").alias("pop"), _number("s", "$.main.temp").alias("temp_c")))
     quarantine = (parsed.where(F.col("unusable").isNotNull())
                   .select("fetch_id", "race_id", "fetched_at", F.col("unusable").alias("reason")))
     return slots, quarantine

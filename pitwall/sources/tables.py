@@ -85,6 +85,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("payload", T.StringType()),
     ]),
+    "pit_stops": T.StructType([
+        T.StructField("race_id", T.LongType()),
+        T.StructField("driver", T.StringType()),
+        T.StructField("in_lap", T.IntegerType()),
+        T.StructField("pit_in_ms", T.LongType()),
+        T.StructField("pit_out_ms", T.LongType()),
+    ]),
+    "race_reports": T.StructType([
+        T.StructField("race_id", T.LongType()),
+        T.StructField("air_temp_c", T.DoubleType()),
+        T.StructField("track_temp_c", T.DoubleType()),
+    ]),
 }
 
 

@@ -8,7 +8,9 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["laps", "races", "circuits", "qualifying", "entries", "team_points", "results", "forecasts"]
+from pitwall.sources.tables import SCHEMAS
+
+TABLES = sorted(SCHEMAS)
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -89,13 +89,13 @@ def test_race_without_training_rows_is_absent(spark):
     assert pred.score_races(rows).count() == 0
 
 
-def test_oversized_race_uses_distributed_trees(spark):
-    rows = feature_rows(spark, races=1, n=30)
-    small = {r.driver: r.prediction for r in pred.score_races(rows).collect()}
-    big = pred.score_races(rows, max_rows=5).collect()
-    assert len(big) == len(small) and all(np.isfinite(r.prediction) for r in big)
-    imp = big[0].importances
-    assert sum(imp) == pytest.approx(1.0)
+def test_neighbouring_doubles_split_into_two_leaves():
+    from pitwall.operators.boosting import boost
+    low = 1.0 + np.finfo(float).eps
+    x = np.array([[low], [np.nextafter(low, 2.0)]] * 5)
+    y = np.array([80.0, 90.0] * 5)
+    found, _ = boost(x, y, x, trees=50, learning_rate=0.5, depth=2, seed=1)
+    assert np.allclose(found, y, atol=1e-6)
 
 
 def test_holdout_mae_and_podium(spark):

@@ -289,3 +289,30 @@ def test_resolve_events_reports_unmatched_refs(spark):
     found, unmatched = calendar.resolve_events(races, 2024, ["1", "beta gp", "Gamma"])
     assert {r.race_id: r.matched_by for r in found.collect()} == {1: "round", 2: "name"}
     assert unmatched == ["Gamma"]
+
+
+def test_distinct_driver_estimate_is_exact_for_normal_fields(spark):
+    from conftest import data_dir
+    from pitwall.plans import catalog
+    base = data_dir("sf0.1")
+    races = spark.read.parquet(f"{base}/races.parquet").select("race_id", "series")
+    exact = {(r.series, r.season): r.n for r in catalog.distinct_drivers(spark, base).join(races, "race_id")
+             .join(spark.read.parquet(f"{base}/races.parquet").select("race_id", "season"), "race_id")
+             .groupBy("series", "season").agg(F.countDistinct("driver").alias("n")).collect()}
+    found = catalog.approx_distinct_drivers(spark, base).collect()
+    assert found and all(abs(r.drivers_est - exact[r.series, r.season]) <= 0.05 * exact[r.series, r.season] for r in found)
+
+
+def test_forecast_payloads_are_judged_by_json_and_list_only(spark):
+    # Made-up payloads, some of them damaged on purpose.
+    from pitwall.sources.forecasts import forecast_slots
+    payloads = ['{"list":[{"dt_txt":"t","pop":"warm","main":{"temp":20}}, 5, null]}', '{"list":[]} junk', '{"list":[{"pop":NaN}]}',
+                '{"list":{}}', '{"cod":"404"}', None, '{"list":[{"pop":0.5}', '{"list":[{"pop":0.5}]}']
+    rows = spark.createDataFrame(list(enumerate(payloads)), "fetch_id long, payload string").selectExpr(
+        "fetch_id", "1L race_id", "timestamp'2024-01-01' fetched_at", "payload")
+    slots, bad = forecast_slots(rows)
+    assert sorted((r.fetch_id, r.slot_pos, r.pop, r.temp_c) for r in slots.collect() if r.fetch_id == 0) == [
+        (0, 0, None, 20.0), (0, 1, None, None), (0, 2, None, None)]
+    assert [r.pop for r in slots.collect() if r.fetch_id == 7] == [0.5]
+    assert {r.fetch_id: r.reason for r in bad.collect()} == {
+        1: "invalid_json", 2: "invalid_json", 3: "no_list", 4: "no_list", 5: "null_payload", 6: "invalid_json"}
