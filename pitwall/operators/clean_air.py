@@ -48,21 +48,22 @@ def candidate_laps(current: DataFrame, modes: DataFrame | None = None) -> DataFr
             .where(F.col("lap_end_ms").isNotNull() & F.col("position").isNotNull()))
 
 
+def flagged_laps(current: DataFrame, modes: DataFrame | None = None) -> DataFrame:
+    """Candidate laps with ``is_clean``: no other candidate one place ahead
+    started at the same time. One window over the laps that share a start
+    time, which the size of the field bounds.
+
+    A null start time never equals anything. Such laps are clean, and each is
+    a window of its own, so they never gather in one task."""
+    alone = F.when(F.col("lap_start_ms").isNull(), F.col("lap_id"))
+    one_ahead = (Window.partitionBy("race_id", "lap_start_ms", alone)
+                 .orderBy("position").rangeBetween(-1, -1))
+    return candidate_laps(current, modes).withColumn("is_clean", F.count(F.lit(1)).over(one_ahead) == 0)
+
+
 def clean_air_laps(current: DataFrame, modes: DataFrame | None = None) -> DataFrame:
-    """Candidate laps that no other candidate one place ahead shares a start
-    time with. An equi anti-join on (race, start time, position - 1): linear
-    in the laps, where a per-lap scan of the field would be quadratic.
-
-    A null start time never equals anything, so those laps stay. They are
-    not a hot key: the join hashes race and position as well, and AQE can
-    split a skewed left side of an anti-join."""
-    cand = candidate_laps(current, modes)
-    ahead = (cand.where(F.col("lap_start_ms").isNotNull())
-             .select("race_id", "lap_start_ms", F.col("position").alias("ahead_pos")))
-    cond = [cand["race_id"] == ahead["race_id"],
-            cand["lap_start_ms"] == ahead["lap_start_ms"],
-            (cand["position"] - 1) == ahead["ahead_pos"]]
-    return cand.join(ahead, cond, "left_anti")
+    """Candidate laps in clean air."""
+    return flagged_laps(current, modes).where("is_clean").drop("is_clean")
 
 
 def clean_air_pace(current: DataFrame, races: DataFrame, modes: DataFrame | None = None) -> DataFrame:
@@ -87,18 +88,14 @@ def clean_air_summary(current: DataFrame, races: DataFrame, modes: DataFrame | N
     drivers with a clean lap and the stored track length."""
     if modes is None:
         modes = modal_compound(current)
-    cand = candidate_laps(current, modes)
-    clean = clean_air_laps(current, modes)
-    c_counts = cand.groupBy("race_id").agg(F.count(F.lit(1)).alias("candidate_laps"))
-    k_counts = clean.groupBy("race_id").agg(F.count(F.lit(1)).alias("clean_laps"),
-                                            F.countDistinct("driver").alias("drivers"))
-    return (c_counts.join(modes.select("race_id", "compound"), "race_id")
-            .join(k_counts, "race_id", "left")
+    per_driver = flagged_laps(current, modes).groupBy("race_id", "driver").agg(
+        F.count_if("is_clean").alias("clean"), F.count(F.lit(1)).alias("candidates"))
+    counts = per_driver.groupBy("race_id").agg(
+        F.sum("clean").alias("clean_laps"), F.count_if(F.col("clean") > 0).alias("drivers"),
+        F.sum("candidates").alias("candidate_laps"))
+    return (counts.join(modes.select("race_id", "compound"), "race_id")
             .join(races.select("race_id", "track_km"), "race_id", "left")
-            .select("race_id", "compound",
-                    F.coalesce("clean_laps", F.lit(0)).cast("bigint").alias("clean_laps"),
-                    F.coalesce("drivers", F.lit(0)).cast("bigint").alias("drivers"),
-                    "candidate_laps", "track_km"))
+            .select("race_id", "compound", "clean_laps", "drivers", "candidate_laps", "track_km"))
 
 
 def sector_consistency(current: DataFrame, modes: DataFrame | None = None) -> DataFrame:

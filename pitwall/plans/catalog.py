@@ -23,6 +23,7 @@ from pitwall.plans import prediction as pred
 from pitwall.plans.presets import PRESETS
 from pitwall.sources import lap_store
 from pitwall.sources.forecasts import forecast_slots
+from pitwall.sources.sinks import path_exists, without_emptied, write_result
 from pitwall.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -40,14 +41,15 @@ def _current(t: Tables) -> DataFrame:
     return lapops.current_laps(t.laps)
 
 
-def _race_current(t: Tables, race_ids: list[int] | None = None) -> DataFrame:
-    """Current race-session laps (optionally of some races) for jobs that
-    read them once. A lap_id names its race and session, so both filters
-    apply before de-duplication and reach the Parquet scan."""
-    laps = t.laps.where(F.col("session") == "R")
+def _race_current(t: Tables, race_ids: list[int] | None = None, store: str | None = None) -> DataFrame:
+    """Current race-session laps (optionally of some races), from a lap store
+    if there is one. From the feed, a lap_id names its race and session, so
+    both filters apply before de-duplication and reach the Parquet scan."""
+    laps = lap_store.read_store(t.spark, store) if store else t.laps
+    laps = laps.where(F.col("session") == "R")
     if race_ids is not None:
         laps = laps.where(F.col("race_id").isin(race_ids))
-    return lapops.current_laps(laps)
+    return laps if store else lapops.current_laps(laps)
 
 
 def _race_laps(t: Tables, race_ids: list[int] | None = None) -> DataFrame:
@@ -163,30 +165,32 @@ def _modes(current: DataFrame) -> DataFrame:
     return clean_air.modal_compound(current).checkpoint(eager=True)
 
 
-def clean_air_laps(spark: SparkSession, base: str) -> DataFrame:
-    cur = _race_laps(_tables(spark, base))
+def clean_air_laps(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Laps in clean air, from a lap store if there is one, else from the feed."""
+    cur = _race_current(_tables(spark, base), store=store)
     return clean_air.clean_air_laps(cur, _modes(cur)).select(
         "race_id", "lap_id", "driver", "lap_number", "position", "lap_start_ms", "lap_ms", "compound")
 
 
-def _pace(t: Tables) -> DataFrame:
-    cur = _race_laps(t)
+def _pace(t: Tables, store: str | None = None) -> DataFrame:
+    cur = _race_current(t, store=store)
     return clean_air.clean_air_pace(cur, t.races, _modes(cur))
 
 
-def clean_air_pace(spark: SparkSession, base: str) -> DataFrame:
-    return _pace(_tables(spark, base))
+def clean_air_pace(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Clean-air pace per race and driver, from a lap store if there is one, else from the feed."""
+    return _pace(_tables(spark, base), store)
 
 
-def clean_air_summary(spark: SparkSession, base: str) -> DataFrame:
+def clean_air_summary(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Clean-air counts per race, from a lap store if there is one, else from the feed."""
     t = _tables(spark, base)
-    cur = _race_laps(t)
+    cur = _race_current(t, store=store)
     return clean_air.clean_air_summary(cur, t.races, _modes(cur))
 
 
-def pace_leaderboard(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
-    return clean_air.pace_leaderboard(_pace(t))
+def pace_leaderboard(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    return clean_air.pace_leaderboard(clean_air_pace(spark, base, store))
 
 
 def pace_podium(spark: SparkSession, base: str) -> DataFrame:
@@ -298,13 +302,15 @@ def forecast_error(spark: SparkSession, base: str) -> DataFrame:
 
 def sector_consistency(spark: SparkSession, base: str) -> DataFrame:
     """How much each driver's sector times vary over clean-air laps."""
-    return clean_air.sector_consistency(_race_laps(_tables(spark, base)))
+    cur = _race_current(_tables(spark, base))
+    return clean_air.sector_consistency(cur, _modes(cur))
 
 
 def stint_pace(spark: SparkSession, base: str) -> DataFrame:
     """Clean-air pace and tyre age per driver and stint."""
     t = _tables(spark, base)
-    return clean_air.stint_pace(_race_laps(t), t.pit_stops)
+    cur = _race_current(t)
+    return clean_air.stint_pace(cur, t.pit_stops, _modes(cur))
 
 
 def forecast_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -364,29 +370,34 @@ def training_table(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET)
                                           "features", "label", "is_test")
 
 
-def publish_predictions(spark: SparkSession, scored: DataFrame, out: str, side_by_race: bool = False) -> DataFrame:
-    """Write scored rows partitioned by preset and race (replacing only the
-    races present) with hold-out MAE, importance and podium reports beside
-    them; return the scored rows.
+def publish_predictions(spark: SparkSession, scored: DataFrame, out: str, covered: DataFrame | None = None) -> DataFrame:
+    """Write scored rows partitioned by preset and race, with hold-out MAE,
+    importance and podium reports beside them; return the scored rows.
 
-    Reports are a few rows per race, written as plain tables unless ``side_by_race`` asks for per-race partitions (needed when
-    a later run must replace some races' reports and keep the others)."""
+    Reports are a few rows per race. They are plain tables unless ``covered``
+    names the (preset, race_id) pairs of this run: then only these are
+    replaced, and one without rows any more loses its earlier ones."""
     # Training runs once: the scored rows are materialised in the checkpoint
     # folder and every published table is derived from that copy.
     scored = scored.checkpoint(eager=True)
-    (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("preset", "race_id").parquet(f"{out}/predictions"))
-    for name, table in (("holdout_mae", pred.holdout_mae(scored)),
+    keys = ["preset", "race_id"]
+    for name, table in (("predictions", scored), ("holdout_mae", pred.holdout_mae(scored)),
                         ("feature_importance", pred.feature_importance(scored)),
                         ("predicted_podium", pred.predicted_podium(scored))):
-        if side_by_race:
-            (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("preset", "race_id").parquet(f"{out}/{name}"))
-        else:
-            table.write.mode("overwrite").parquet(f"{out}/{name}")
+        path, emptied = f"{out}/{name}", None
+        if covered is not None and path_exists(spark, path):
+            emptied = (covered.join(spark.read.parquet(path).select(*keys).distinct(), keys, "left_semi")
+                       .join(table, keys, "left_anti"))
+        by_race = covered is not None or name == "predictions"
+        write_result(table, path, partition_by=keys if by_race else None, emptied=emptied)
     return scored
 
 
+def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A table that ``publish_predictions`` wrote: predictions, holdout_mae, feature_importance or predicted_podium."""
+    return without_emptied(spark.read.parquet(f"{out}/{name}"), ["preset", "race_id"])
+
+
 def all_predictions(spark: SparkSession, base: str, presets=None) -> DataFrame:
     """Predictions of several presets, trained in one Python stage and kept
     in the checkpoint folder for the reports built from them."""
@@ -464,7 +475,8 @@ def race_prediction_run(spark: SparkSession, base: str, season: int | None = Non
                         out: str | None = None) -> DataFrame:
     """Resolve event references, then train, predict and publish those races.
 
-    Re-running for the same races replaces their outputs only."""
+    Re-running for the same races replaces their outputs only. Read published
+    tables with ``read_published``."""
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; choose one of {sorted(PRESETS)}")
     t = _tables(spark, base)
@@ -481,7 +493,8 @@ def race_prediction_run(spark: SparkSession, base: str, season: int | None = Non
                               t.entries, t.team_points, t.results, t.forecasts).checkpoint(eager=True)
     scored = pred.predict_races(inputs, [preset])
     out = out or run_dir(spark, "race_prediction_run")
-    return publish_predictions(spark, scored, out, side_by_race=True).select(*pred.PREDICTION_COLUMNS)
+    covered = ids.select(F.lit(preset).alias("preset"), "race_id")
+    return publish_predictions(spark, scored, out, covered).select(*pred.PREDICTION_COLUMNS)
 
 
 def race_pace_report(spark: SparkSession, base: str, season: int | None = None, ref: str = "1",
@@ -496,8 +509,9 @@ def race_pace_report(spark: SparkSession, base: str, season: int | None = None,
     cur = _race_laps(t, chosen)
     races = t.races.where(F.col("race_id").isin(chosen))
     out = out or run_dir(spark, "race_pace_report")
-    clean_air.clean_air_summary(cur, races).write.mode("overwrite").parquet(f"{out}/summary")
-    return clean_air.pace_leaderboard(clean_air.clean_air_pace(cur, races))
+    modes = _modes(cur)
+    clean_air.clean_air_summary(cur, races, modes).write.mode("overwrite").parquet(f"{out}/summary")
+    return clean_air.pace_leaderboard(clean_air.clean_air_pace(cur, races, modes))
 
 
 def _one_race(races: DataFrame, season: int, ref: str) -> int:

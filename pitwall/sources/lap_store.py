@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.laps import latest_per_lap, session_filter, split_messages
+from pitwall.operators.laps import bad_reason, latest_per_lap, session_filter, split_messages
+from pitwall.sources.sinks import path_exists, write_result
 from pitwall.sources.tables import LAP_COLUMNS, SCHEMAS
 
 PARTITIONS = ["season", "race_id"]
@@ -20,35 +21,29 @@ QUARANTINE_COLUMNS = LAP_COLUMNS + ["reason"]
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Current laps from the store, columns in feed order."""
-    return spark.read.schema(SCHEMAS["laps"]).parquet(path).select(*LAP_COLUMNS)
-
-
-def store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace the (season, race_id) partitions present in ``df``.
-
-    The rebalance hint lets adaptive execution size the write tasks and split
-    a race that holds a large share of the rows over several files."""
-    (df.hint("rebalance", *PARTITIONS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
+    stored = spark.read.schema(SCHEMAS["laps"]).parquet(path).select(*LAP_COLUMNS)
+    # Every lap has a driver; a row without one marks an emptied race.
+    return stored.where(F.col("driver").isNotNull())
 
 
 def quarantine(bad: DataFrame, path: str) -> None:
-    bad.select(*QUARANTINE_COLUMNS).write.mode("append").parquet(path)
+    """Add bad messages to the quarantine folder. Those it already holds, copy
+    for copy, are left out, so a repeated run adds nothing."""
+    bad = bad.select(*QUARANTINE_COLUMNS)
+    if path_exists(bad.sparkSession, path):
+        bad = bad.exceptAll(bad.sparkSession.read.schema(bad.schema).parquet(path))
+    bad.write.mode("append").parquet(path)
 
 
 def ingest(laps: DataFrame, store: str, quarantine_path: str) -> None:
     """Validate raw messages, quarantine bad ones and write the latest good
-    message of every lap, replacing only the partitions present in the input."""
+    message of every lap, replacing only the partitions present in the input.
+    A race whose messages are all bad ends without laps."""
     good, bad = split_messages(laps.select(*LAP_COLUMNS))
     quarantine(bad, quarantine_path)
-    _write_partitions(latest_per_lap(good), store)
+    all_bad = (laps.groupBy(*PARTITIONS).agg(F.bool_and(bad_reason().isNotNull()).alias("all_bad"))
+               .where("all_bad").select(*PARTITIONS))
+    write_result(latest_per_lap(good), store, partition_by=PARTITIONS, emptied=all_bad)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, store: str, quarantine_path: str | None = None) -> DataFrame:
@@ -63,7 +58,7 @@ def upsert(spark: SparkSession, batch: DataFrame, store: str, quarantine_path: s
     if quarantine_path:
         quarantine(bad, quarantine_path)
     incoming = latest_per_lap(good)
-    if store_exists(spark, store):
+    if path_exists(spark, store):
         touched = incoming.select(*PARTITIONS).distinct()
         stored = read_store(spark, store).join(touched, PARTITIONS, "left_semi")
         merged = latest_per_lap(stored.unionByName(incoming))
@@ -72,7 +67,7 @@ def upsert(spark: SparkSession, batch: DataFrame, store: str, quarantine_path: s
     # The merge reads partitions it is about to replace: materialise it in
     # the checkpoint folder first so the write no longer depends on them.
     merged = merged.checkpoint(eager=True)
-    _write_partitions(merged, store)
+    write_result(merged, store, partition_by=PARTITIONS)
     return merged
 
 

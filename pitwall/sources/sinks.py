@@ -5,15 +5,24 @@ that reruns replace only the races they cover."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                 replace_partitions: bool = True) -> None:
+                 replace_partitions: bool = True, emptied: DataFrame | None = None) -> None:
     """Write ``df`` as parquet, csv (with a header) or json.
 
     With ``partition_by``, only the partitions present in ``df`` are replaced
-    (dynamic overwrite); without it the whole folder is replaced."""
+    (dynamic overwrite); without it the whole folder is replaced. ``emptied``
+    holds the keys of partitions that lose all their rows. One write cannot
+    leave a partition empty, so each gets a row of nulls, which
+    ``without_emptied`` drops again."""
+    if emptied is not None:
+        df = df.unionByName(emptied, allowMissingColumns=True)
+    if partition_by:
+        # Adaptive execution sizes the write tasks and splits a partition
+        # that holds a large share of the rows over several files.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -25,3 +34,15 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
         getattr(writer, fmt)(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
+
+
+def without_emptied(df: DataFrame, keys: list[str]) -> DataFrame:
+    """A table read back, without the rows that only mark a partition as empty."""
+    return df.dropna("all", subset=[c for c in df.columns if c not in keys])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath)

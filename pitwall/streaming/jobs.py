@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.config import apply_defaults, run_dir, shared_dir
 from pitwall.sources import lap_store
 from pitwall.sources.tables import Tables
-from pitwall.streaming.live import (ForecastFeedJob, LapFeedJob, LivePredictionJob, feed_path, lap_views,
-                                   read_view)
+from pitwall.streaming.live import (ForecastFeedJob, LapFeedJob, LivePredictionJob, feed_path, lap_views)
 
 MEAN_LAP_COLUMNS = ["race_id", "session", "driver", "laps", "mean_lap_s", "complete_laps", "mean_complete_lap_s"]
 PACE_COLUMNS = ["race_id", "driver", "compound", "clean_laps", "pace_s", "pace_s_per_km"]
@@ -45,7 +44,7 @@ def _live_view(spark: SparkSession, base: str, name: str, columns: list[str],
     job = LapFeedJob(spark, feed_path(base, "laps"), run_dir(spark, f"live_{name}"), views,
                      files_per_batch=files_per_batch)
     job.run()
-    return read_view(spark, job.view_path(name), columns)
+    return job.view(name, columns)
 
 
 def live_mean_lap_time(spark: SparkSession, base: str) -> DataFrame:

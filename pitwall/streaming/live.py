@@ -28,8 +28,13 @@ from pitwall.operators import clean_air, laps as lapops
 from pitwall.operators.weather import race_weather
 from pitwall.sources import lap_store
 from pitwall.sources.forecasts import forecast_slots
+from pitwall.sources.sinks import path_exists, without_emptied, write_result
 from pitwall.sources.tables import LAP_COLUMNS, SCHEMAS
 
+# Files of a feed that one micro-batch takes, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
 @dataclass(frozen=True)
 class View:
     """A live view: rows keyed by race_id computed from the current laps of
@@ -45,10 +50,8 @@ def feed_path(base: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
+            .parquet(source))
 
 
 def running_order(current: DataFrame) -> DataFrame:
@@ -62,22 +65,38 @@ def running_order(current: DataFrame) -> DataFrame:
     return per.withColumn("running_pos", F.row_number().over(w))
 
 
+def _race_ids(rows: DataFrame) -> list[int]:
+    """The races that some rows mention, bounded by the calendar."""
+    return [r.race_id for r in rows.select("race_id").distinct().collect()]
+
+
 def _replace_races(spark: SparkSession, rows: DataFrame, path: str, touched: list[int]) -> None:
     """Replace the ``race_id`` partitions of ``touched`` races in a view table.
-    A touched race without rows any more gets an empty partition."""
+    A touched race without rows any more ends empty."""
     rows = rows.persist()
-    (rows.hint("rebalance", "race_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("race_id").parquet(path))
-    present = {r.race_id for r in rows.select("race_id").distinct().collect()}
-    for race in touched:
-        if race not in present:
-            (rows.where(F.lit(False)).drop("race_id").write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").parquet(f"{path}/race_id={race}"))
+    emptied = (spark.createDataFrame([(race,) for race in touched], "race_id bigint")
+               .join(rows, "race_id", "left_anti"))
+    write_result(rows, path, partition_by=["race_id"], emptied=emptied)
     rows.unpersist()
 
 
+def _land(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, touched: list[int]) -> DataFrame:
+    """Add a batch's rows to the partitions of their races and return all rows
+    landed for the ``touched`` races. Each race's partition is written anew, so
+    folders and files do not grow with the number of batches. Rows that an
+    earlier, broken-off attempt at the same batch left are replaced."""
+    landed = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if path_exists(spark, path):
+        stored = spark.read.schema(landed.schema).parquet(path)
+        landed = landed.unionByName(stored.where(F.col("race_id").isin(touched) & (F.col("batch_id") != batch_id)))
+    # Read before the write replaces what was read.
+    landed = landed.checkpoint()
+    write_result(landed, path, partition_by=["race_id"])
+    return landed.drop("batch_id")
+
+
 def read_view(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = without_emptied(spark.read.parquet(path), ["race_id"])
     return df.withColumn("race_id", F.col("race_id").cast("bigint")).select(*columns)
 
 
@@ -111,29 +130,24 @@ class LapFeedJob:
         (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.out}/quarantine"))
-        if self.keep_raw:
-            (batch.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "race_id").write
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("race_id", "batch_id")
-             .parquet(f"{self.out}/raw"))
+        mentioned = _race_ids(batch)
+        raw = _land(spark, batch, f"{self.out}/raw", batch_id, mentioned) if self.keep_raw else None
         # The merged partitions are the current laps of every race with a new
         # good message; other races' laps did not change.
         current = lap_store.upsert(spark, good, self.store)
-        if self.views:
-            changed = [r.race_id for r in current.select("race_id").distinct().collect()]
-            mentioned = [r.race_id for r in batch.select("race_id").distinct().collect()]
-            raw = None
-            if self.keep_raw:
-                ids = spark.createDataFrame([(t,) for t in mentioned], "race_id bigint")
-                raw = (spark.read.parquet(f"{self.out}/raw")
-                       .withColumn("race_id", F.col("race_id").cast("bigint"))
-                       .join(F.broadcast(ids), "race_id", "left_semi").select(*LAP_COLUMNS))
-            for name, view in self.views.items():
-                if view.from_messages:
-                    _replace_races(spark, view.compute(raw), self.view_path(name), mentioned)
-                elif changed:
-                    _replace_races(spark, view.compute(current), self.view_path(name), changed)
+        changed = _race_ids(current) if self.views else []
+        for name, view in self.views.items():
+            rows, races = (raw, mentioned) if view.from_messages else (current, changed)
+            if races:
+                _replace_races(spark, view.compute(rows), self.view_path(name), races)
         batch.unpersist()
 
+    def view(self, name: str, columns: list[str]) -> DataFrame:
+        """A live view as it stands; without rows while no lap has arrived."""
+        if path_exists(self.spark, self.view_path(name)):
+            return read_view(self.spark, self.view_path(name), columns)
+        return self.views[name].compute(self.spark.createDataFrame([], SCHEMAS["laps"])).select(*columns)
+
     def run(self, until_done: bool = True):
         """Process what the source holds (availableNow) from the saved
         progress, then stop. Call again after a stop to resume."""
@@ -174,16 +188,11 @@ class ForecastFeedJob:
         (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.out}/quarantine"))
-        (slots.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "race_id").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("race_id", "batch_id")
-         .parquet(f"{self.out}/slots"))
-        touched = [r.race_id for r in batch.select("race_id").distinct().collect()]
-        ids = spark.createDataFrame([(t,) for t in touched], "race_id bigint")
-        all_slots = (spark.read.parquet(f"{self.out}/slots")
-                     .withColumn("race_id", F.col("race_id").cast("bigint"))
-                     .join(F.broadcast(ids), "race_id", "left_semi"))
-        races = self.races.join(F.broadcast(ids), "race_id", "left_semi")
-        _replace_races(spark, race_weather(all_slots, races), f"{self.out}/views/race_weather", touched)
+        touched = _race_ids(batch)
+        if touched:
+            landed = _land(spark, slots, f"{self.out}/slots", batch_id, touched)
+            races = self.races.where(F.col("race_id").isin(touched))
+            _replace_races(spark, race_weather(landed, races), f"{self.out}/views/race_weather", touched)
         batch.unpersist()
 
     def run(self):
@@ -198,7 +207,7 @@ class ForecastFeedJob:
         """Weather of every race: the live view, else the fallback."""
         path = f"{self.out}/views/race_weather"
         cols = ["race_id", "fetch_id", "rain_prob", "temp_c", "is_fallback"]
-        if lap_store.store_exists(self.spark, path):
+        if path_exists(self.spark, path):
             view = read_view(self.spark, path, cols)
         else:
             view = self.spark.createDataFrame([], "race_id bigint, fetch_id bigint, rain_prob double, "
@@ -219,9 +228,9 @@ class LivePredictionJob:
     own struct column (typed as the table, null for the other sources), so
     one checkpoint tracks all four feeds and a micro-batch that brings
     rosters, standings and forecasts of a race re-scores that race once.
-    Every micro-batch lands its rows (idempotently, by batch id) and then
-    re-scores only the races it touched, from everything landed so far plus
-    the static history: race laps and results of past races. A race's
+    Every micro-batch lands its rows with their races (a replay replaces them)
+    and then re-scores only the races it touched, from what has landed for
+    these plus the static history: race laps and results of past races. A race's
     prediction depends only on its own roster, lookups and weather and on
     history tables, so re-scoring touched races keeps every race exact.
     """
@@ -242,12 +251,6 @@ class LivePredictionJob:
         self.files_per_batch = files_per_batch
         self._laps = None
 
-    def landed(self, name: str) -> DataFrame:
-        path = f"{self.out}/landing/{name}"
-        if not lap_store.store_exists(self.spark, path):
-            return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.parquet(path).select(*SCHEMAS[name].fieldNames())
-
     def _lap_inputs(self):
         """History statistics, clean-air pace and wet factors: the laps are
         fixed while the job runs, so these are derived once and every batch
@@ -258,17 +261,14 @@ class LivePredictionJob:
             self._laps = lap_inputs(self.race_laps, self.races).checkpoint()
         return self._laps
 
-    def _refresh(self, touched: list[int]) -> None:
+    def _refresh(self, landed: dict[str, DataFrame], touched: list[int]) -> None:
         from pitwall.plans.features import race_inputs
         from pitwall.plans.prediction import predict_races
 
-        spark = self.spark
-        ids = spark.createDataFrame([(t,) for t in touched], "race_id bigint")
-        roster = self.landed("qualifying").join(F.broadcast(ids), "race_id", "left_semi")
-        inputs = race_inputs(None, self.races, roster, self.landed("entries"), self.landed("team_points"),
-                             self.results, self.landed("forecasts"), laps=self._lap_inputs())
+        inputs = race_inputs(None, self.races, landed["qualifying"], landed["entries"], landed["team_points"],
+                             self.results, landed["forecasts"], laps=self._lap_inputs())
         scored = predict_races(inputs, [self.preset]).drop("preset", "importances")
-        _replace_races(spark, scored, f"{self.out}/predictions", touched)
+        _replace_races(self.spark, scored, f"{self.out}/predictions", touched)
 
     def _feeds(self) -> DataFrame:
         """The four feeds as one stream of (source, race_id, one struct per
@@ -288,14 +288,12 @@ class LivePredictionJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for name in self.STREAMED:
-            (batch.where(F.col("source") == name).select(f"{name}.*")
-             .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{self.out}/landing/{name}"))
-        touched = [r.race_id for r in batch.select("race_id").distinct().collect()]
+        touched = _race_ids(batch)
         if touched:
-            self._refresh(touched)
+            landed = {name: _land(self.spark, batch.where(F.col("source") == name).select(f"{name}.*"),
+                                  f"{self.out}/landing/{name}", batch_id, touched)
+                      for name in self.STREAMED}
+            self._refresh(landed, touched)
         batch.unpersist()
 
     def run(self, until_done: bool = True):
