@@ -78,3 +78,16 @@ def test_training_table_holds_filled_features_in_order(spark, base):
             assert joined.where(F.col("features")[i] != F.col(name)).count() == 0
         assert table.where(F.size("features") != len(p.features)).count() == 0
         assert table.where(F.exists("features", lambda v: v.isNull())).count() == 0
+
+
+def test_rerun_drops_reports_of_races_without_rows(spark, scratch):
+    schema = ("preset string, race_id bigint, driver string, label double, is_test boolean, prediction double, "
+              "predicted_rank int, importances array<double>")
+    rows = [("sectors", race, "AAA", 90.0, True, 91.0, 1, [0.5, 0.5, 0.0, 0.0, 0.0, 0.0]) for race in (1, 2, 3)]
+    covered = spark.createDataFrame([("sectors", 1), ("sectors", 2)], "preset string, race_id bigint")
+    everything = covered.union(spark.createDataFrame([("sectors", 3)], covered.schema))
+    catalog.publish_predictions(spark, spark.createDataFrame(rows, schema), scratch, everything)
+    catalog.publish_predictions(spark, spark.createDataFrame(rows[:1], schema), scratch, covered)
+    for name in ("predictions", "holdout_mae", "feature_importance", "predicted_podium"):
+        left = catalog.read_published(spark, scratch, name)
+        assert {r.race_id for r in left.collect()} == {1, 3}, name

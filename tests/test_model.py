@@ -122,3 +122,34 @@ def test_presets_are_complete():
     with pytest.raises(ValueError):
         from pitwall.plans.presets import get_preset
         get_preset("monaco")
+
+
+def test_feature_effect_puts_value_beside_prediction(spark):
+    preds = spark.createDataFrame([(1, "AAA", 91.0), (1, "BBB", 92.5)], "race_id long, driver string, prediction double")
+    p = PRESETS["team_form"]
+    feats = spark.createDataFrame([(1, "AAA", 0.8, 88.0), (1, "CCC", 0.1, 99.0)],
+                                  f"race_id long, driver string, team_score double, {p.quali_feature} double")
+    got = {tuple(r) for r in pred.feature_effect(preds, feats, "team_form", "team_score").collect()}
+    assert got == {("team_form", 1, "AAA", "team_score", 0.8, 88.0, 91.0),
+                   ("team_form", 1, "BBB", "team_score", None, None, 92.5)}
+
+
+def test_backtest_counts_winners_and_podium_places(spark):
+    preds = spark.createDataFrame(
+        [(race, d, i + 1) for race, order in ((1, "ABCD"), (2, "ABCD"), (3, "ABCD")) for i, d in enumerate(order)],
+        "race_id long, driver string, predicted_rank int")
+    # Race 1: winner right, podium A, B, D. Race 2: winner wrong, podium B, A, C. Race 3 has no result.
+    results = spark.createDataFrame(
+        [(race, d, i + 1) for race, order in ((1, "ABDC"), (2, "BACD")) for i, d in enumerate(order)],
+        "race_id long, driver string, finish_pos int")
+    races = spark.createDataFrame([(r, "S", 2024) for r in (1, 2, 3)], "race_id long, series string, season int")
+    row = pred.prediction_backtest(preds, results, races).collect()
+    assert [tuple(r) for r in row] == [("S", 2024, 2, 1, 0.5, 2.5)]
+
+
+def test_preset_comparison_counts_ties_for_each(spark):
+    maes = spark.createDataFrame([("a", 1, 0.5), ("b", 1, 0.5), ("a", 2, 0.75), ("b", 2, 0.25)],
+                                 "preset string, race_id long, mae double")
+    races = spark.createDataFrame([(1, "S", 2024), (2, "S", 2024)], "race_id long, series string, season int")
+    got = {tuple(r) for r in pred.preset_comparison(maes, races).collect()}
+    assert got == {("S", 2024, "a", 2, 0.625, 1), ("S", 2024, "b", 2, 0.375, 2)}

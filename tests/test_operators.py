@@ -316,3 +316,14 @@ def test_forecast_payloads_are_judged_by_json_and_list_only(spark):
     assert [r.pop for r in slots.collect() if r.fetch_id == 7] == [0.5]
     assert {r.fetch_id: r.reason for r in bad.collect()} == {
         1: "invalid_json", 2: "invalid_json", 3: "no_list", 4: "no_list", 5: "null_payload", 6: "invalid_json"}
+
+
+def test_approximate_quantiles_stay_within_their_rank_error(spark):
+    from pitwall.operators.laps import approx_lap_quantiles
+
+    n, accuracy = 20_000, 100
+    laps = spark.range(n).select(F.lit(1).alias("race_id"), F.lit("R").alias("session"), F.lit("AAA").alias("driver"),
+                                 (F.col("id") * 7919 % n + 1).alias("lap_ms"))    # every value from 1 to n once
+    row = approx_lap_quantiles(laps, accuracy).first()
+    for share, value in ((0.1, row.p10_s), (0.5, row.p50_s), (0.9, row.p90_s)):
+        assert abs(value * 1000 - share * n) <= n / accuracy + 1

@@ -160,3 +160,48 @@ def test_live_prediction_resumes_after_stop(spark, scratch):
     deliver([f for fs in parts.values() for f in fs[1:]])
     job().run()   # restart from the saved progress
     assert_same(job().result(), catalog.predict_race_clean_air(spark, base).toPandas())
+
+
+def test_race_whose_messages_all_turned_bad_ends_empty(spark, odd_laps, scratch):
+    store, bad = f"{scratch}/store", f"{scratch}/q"
+    race = odd_laps.first().race_id
+    lap_store.ingest(odd_laps, store, bad)
+    before = lap_store.read_store(spark, store).toPandas()
+    spoiled = odd_laps.where(F.col("race_id") == race).withColumn("driver", F.lit(" "))   # made up for the test
+    lap_store.ingest(spoiled, store, bad)
+    assert_same(lap_store.read_store(spark, store), before[before.race_id != race])
+    lap_store.upsert(spark, odd_laps.where(F.col("race_id") == race), store)
+    assert_same(lap_store.read_store(spark, store), before)
+
+
+def test_repeated_runs_quarantine_once(spark, odd_laps, scratch):
+    expected = lapops.split_messages(odd_laps)[1].count()
+    for _ in range(2):
+        lap_store.ingest(odd_laps, f"{scratch}/store", f"{scratch}/q")
+    lap_store.upsert(spark, odd_laps, f"{scratch}/store", f"{scratch}/q")
+    assert spark.read.parquet(f"{scratch}/q").count() == expected > 0
+
+
+def test_landed_files_do_not_grow_with_batches(spark, scratch):
+    from pitwall.streaming.live import _land
+
+    def parquet_files():
+        return sum(f.endswith(".parquet") for _, _, files in os.walk(f"{scratch}/landed") for f in files)
+
+    counts = []
+    for batch_id in range(6):
+        rows = spark.createDataFrame([(7, f"D{batch_id}")], "race_id bigint, driver string")
+        got = _land(spark, rows, f"{scratch}/landed", batch_id, [7])
+        counts.append(parquet_files())
+        assert got.count() == batch_id + 1
+    assert _land(spark, rows, f"{scratch}/landed", 5, [7]).count() == 6    # the last batch again
+    assert counts[-1] == counts[0] == 1
+
+
+def test_live_view_of_an_empty_feed_has_no_rows(spark, scratch):
+    from pitwall.streaming.jobs import MEAN_LAP_COLUMNS
+
+    os.makedirs(f"{scratch}/feed")
+    job = LapFeedJob(spark, f"{scratch}/feed", f"{scratch}/out", {"mean_lap_time": lap_views(None)["mean_lap_time"]})
+    job.run()
+    assert job.view("mean_lap_time", MEAN_LAP_COLUMNS).count() == 0
