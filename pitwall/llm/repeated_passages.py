@@ -15,8 +15,11 @@ from pitwall.llm.text_rows import bound_batches, text_rows
 GRAM = 60
 CHUNK = 1 << 22
 SHARD_BYTES = 1 << 22
+SHARD_RUNS = 2048
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+# A window as shards exchange it: its hash, whose text it stands in and where, and whether its shard has it only once.
+WINDOW = np.dtype([("hash", np.uint64), ("content", np.int64), ("start", np.int64), ("alone", bool)])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -140,23 +143,51 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     return np.maximum(shared[head] - (position - head), 0)[order]
 
 
-def repeated_starts(texts: list[bytes], starts: np.ndarray, copies: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each text which of its first `starts` windows of `length` bytes occur more than once in all texts.
-
-    A text that stands for several copies counts as often."""
-    # 0xFF is in no UTF-8 text; with the text's number behind it no match runs over a border.
-    marks = [b"\xff" + i.to_bytes(7, "big") for i in range(len(texts))]
-    joined = np.frombuffer(b"".join(x for pair in zip(texts, marks, strict=True) for x in pair), np.uint8)
-    order = suffix_order(joined, length)
-    group = np.cumsum(common_prefixes(joined, order, length) < length)
-    begins = np.cumsum([0, *(len(t) + 8 for t in texts)])[:-1]
-    weight = np.zeros(len(joined), np.int64)
-    inside = np.repeat(begins - np.append(0, np.cumsum(starts)[:-1]), starts) + np.arange(starts.sum())
-    weight[inside] = np.repeat(copies, starts)
-    total = np.bincount(group, weight[order])
-    often = np.zeros(len(joined), bool)
-    often[order] = total[group] > 1
-    return np.split(often[inside], np.cumsum(starts)[:-1])
+class Shard:
+    """All windows of `length` bytes in some texts, told apart by a suffix array.
+
+    Only the first `starts` windows of each text count. A text that stands for several copies counts as often."""
+
+    def __init__(self, texts: list[bytes], starts: np.ndarray, copies: np.ndarray, length: int):
+        # 0xFF is in no UTF-8 text; with the text's number behind it no match runs over a border.
+        marks = [b"\xff" + i.to_bytes(7, "big") for i in range(len(texts))]
+        self.joined = np.frombuffer(b"".join(x for pair in zip(texts, marks, strict=True) for x in pair), np.uint8)
+        self.length, self.starts = length, starts
+        order = suffix_order(self.joined, length)
+        begins = np.cumsum([0, *(len(t) + 8 for t in texts)])[:-1]
+        self.text = np.repeat(np.arange(len(texts)), starts)
+        self.start = np.arange(starts.sum()) - np.repeat(np.cumsum(starts) - starts, starts)
+        self.at = begins[self.text] + self.start
+        kind = np.zeros(len(self.joined), np.int64)
+        kind[order] = np.cumsum(common_prefixes(self.joined, order, length) < length)
+        self.kind = kind[self.at]
+        self.often = np.bincount(self.kind, copies[self.text])[self.kind] > 1
+
+    def repeated(self) -> list[tuple[int, int, int]]:
+        """Text, first and last start of each stretch of windows that occur more than once."""
+        flags = np.split(self.often, np.cumsum(self.starts)[:-1])
+        return [(i, first, last) for i, own in enumerate(flags) for first, last in stretches(own)]
+
+    def windows(self, texts: np.ndarray, contents: np.ndarray) -> np.ndarray:
+        """One window of each kind in the chosen texts, for comparison with other shards."""
+        inside = np.flatnonzero(np.isin(self.text, texts))
+        first = inside[np.unique(self.kind[inside], return_index=True)[1]]
+        powers = np.cumprod(np.full(len(self.joined), BASE, np.uint64))
+        sums = np.append(np.uint64(0), np.cumsum((self.joined + np.uint64(1)) * powers))
+        at = self.at[first]
+        found = np.zeros(len(first), WINDOW)
+        found["hash"] = _mix((sums[at + self.length] - sums[at]) * np.cumprod(np.full(len(self.joined), INVERSE, np.uint64))[at])
+        found["content"], found["start"], found["alone"] = contents[self.text[first]], self.start[first], ~self.often[first]
+        return found
+
+
+def met_elsewhere(windows: np.ndarray) -> np.ndarray:
+    """Of the windows of several shards those that their own shard has once and another shard has too.
+
+    Each is looked up by binary search among the sorted hashes of all."""
+    hashes = np.sort(windows["hash"])
+    mine = windows[windows["alone"]]
+    return mine[np.searchsorted(hashes, mine["hash"], "right") - np.searchsorted(hashes, mine["hash"]) > 1]
 
 
 def stretches(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -165,7 +196,7 @@ def stretches(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist(), strict=True))
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, shard_runs: int = SHARD_RUNS) -> DataFrame:
     """(doc_id, tie, spans array<struct<start, end>>) of the documents in which bytes lie in a `length`-byte string that
     also starts anywhere else. Spans are byte positions of the UTF-8 text, end exclusive, ascending and apart.
 
@@ -174,7 +205,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     1. Each text is cut into runs of window starts with the same anchor hash. Equal windows have equal anchors, so
        anchors of one run are done with, unless its text is periodic.
     2. If all runs of an anchor are equal, all their windows repeat.
-    3. Else one text of each different run goes to its anchor's shard, where a suffix array finds the equal windows."""
+    3. Else one text of each different run goes to its anchor's shard, where a suffix array finds the equal windows.
+    4. An anchor with very many runs has several shards. Their windows are then merged, in parts by hash, so that no
+       task holds all texts around a passage however often it occurs."""
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "repeated_passages")
     rows = text_rows(docs).select("doc_id", F.crc32(F.col("text").cast("binary")).alias("tie"), F.col("text").cast("binary").alias("text"))
 
@@ -201,15 +234,16 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     often = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("periodic").alias("any")).where("n > 1 or any").select("anchor")
     runs.join(often, "anchor").write.parquet(f"{out}/runs")
     shared = spark.read.parquet(f"{out}/runs")
-    kinds = shared.groupBy("anchor").agg(((F.min("content") == F.max("content")) & (F.count("*") > 1)).alias("equal"))
+    kinds = shared.groupBy("anchor").agg(((F.min("content") == F.max("content")) & (F.count("*") > 1)).alias("equal"),
+                                         F.ceil(F.count("*") / shard_runs).alias("shards"))
     marked = shared.join(kinds, "anchor")
     whole = marked.where("equal").select("doc_id", "tie", F.col("start").alias("first"), (F.col("start") + F.col("starts") - 1).alias("last"))
 
-    chosen = marked.where("not equal").groupBy("anchor", "content").agg(
+    chosen = marked.where("not equal").groupBy("anchor", "content", "shards").agg(
         F.min(F.struct("doc_id", "tie", "start", "starts")).alias("at"), F.count("*").alias("copies"))
-    wanted = chosen.groupBy("at.doc_id", "at.tie").agg(F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.starts")).alias("runs"))
+    wanted = chosen.groupBy("at.doc_id", "at.tie").agg(F.collect_list(F.struct("anchor", "content", "shards", "copies", "at.start", "at.starts")).alias("runs"))
     cut = rows.join(wanted, ["doc_id", "tie"]).select("text", F.explode("runs").alias("r")).select(
-        "r.anchor", "r.content", "r.copies", "r.starts",
+        "r.anchor", F.pmod("r.content", "r.shards").alias("shard"), "r.content", "r.shards", "r.copies", "r.starts",
         F.substring("text", F.col("r.start").cast("int") + 1, (F.col("r.starts") + length - 1).cast("int")).alias("text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +251,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         size = 0
         for batch in batches:
             for row in batch.to_pylist():
-                if size >= SHARD_BYTES and row["anchor"] != waiting[-1]["anchor"]:
+                if size >= SHARD_BYTES and (row["anchor"], row["shard"]) != (waiting[-1]["anchor"], waiting[-1]["shard"]):
                     yield _compared(waiting, length)
                     waiting, size = [], 0
                 if not waiting or (row["anchor"], row["content"]) != (waiting[-1]["anchor"], waiting[-1]["content"]):
@@ -226,8 +260,17 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         if waiting:
             yield _compared(waiting, length)
 
-    found = cut.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
-        compare, "anchor long, content long, first long, last long")
+    def merge(key: tuple, group: pa.Table) -> pa.Table:
+        found = met_elsewhere(np.frombuffer(b"".join(group.column("windows").to_pylist()), WINDOW))
+        return pa.table({"anchor": pa.array([key[0].as_py()] * len(found), pa.int64()), "content": found["content"].copy(),
+                         "first": found["start"].copy(), "last": found["start"].copy()})
+
+    cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "content").mapInArrow(
+        compare, "anchor long, content long, first long, last long, part long, windows binary").write.parquet(f"{out}/found")
+    compared = spark.read.parquet(f"{out}/found")
+    merged = compared.where("windows is not null").select("anchor", "part", "windows").groupBy("anchor", "part").applyInArrow(
+        merge, "anchor long, content long, first long, last long")
+    found = compared.where("windows is null").select("anchor", "content", "first", "last").union(merged)
     parts = shared.join(found, ["anchor", "content"]).select(
         "doc_id", "tie", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
     return whole.union(parts).groupBy("doc_id", "tie").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("found")).select(
@@ -235,10 +278,18 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def _compared(rows: list[dict], length: int) -> pa.RecordBatch:
-    flags = repeated_starts([r["text"] for r in rows], np.array([r["starts"] for r in rows]), np.array([r["copies"] for r in rows]), length)
-    found = [(r["anchor"], r["content"], a, b) for r, f in zip(rows, flags, strict=True) for a, b in stretches(f)]
-    columns = list(zip(*found, strict=True)) or [()] * 4
-    return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["anchor", "content", "first", "last"])
+    """The stretches that repeat within these rows and, of anchors with more shards, the windows to compare with those."""
+    anchor, content, shards, starts, copies = (np.array([r[k] for r in rows], np.int64) for k in ("anchor", "content", "shards", "starts", "copies"))
+    shard = Shard([r["text"] for r in rows], starts, copies, length)
+    found = [(anchor[i], content[i], a, b, None, None) for i, a, b in shard.repeated()]
+    for one in np.unique(anchor[shards > 1]).tolist():
+        texts = np.flatnonzero(anchor == one)
+        windows = shard.windows(texts, content)
+        part = windows["hash"] % np.uint64(shards[texts[0]])
+        found += [(one, None, None, None, int(p), windows[part == p].tobytes()) for p in np.unique(part)]
+    columns = list(zip(*found, strict=True)) or [()] * 6
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 5 + [pa.binary()], strict=True)],
+                           names=["anchor", "content", "first", "last", "part", "windows"])
 
 
 def joined_spans(found: str, length: int):
@@ -255,7 +306,7 @@ def joined_spans(found: str, length: int):
     return F.aggregate(found, start, add)
 
 
-def without_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", shard_runs: int = SHARD_RUNS) -> DataFrame:
     """Every row of `docs`, its columns in a struct `row`, with the spans removed from its text and what is left, `kept`.
 
     kept has the remaining bytes one after the other, so a character can be cut at a border. A null text counts as empty;
@@ -264,7 +315,7 @@ def without_repeats(docs: DataFrame, length: int = 200, text_col: str = "text")
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].cast("long").alias("id"), F.crc32(text.cast("binary")).alias("crc"),
                        text.alias("text"))
-    spans = repeated_spans(docs, length)
+    spans = repeated_spans(docs, length, shard_runs)
     found = rows.join(spans, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("crc") == F.col("tie")), "left")
     none = F.array().cast("array<struct<start: bigint, end: bigint>>")
     found = found.select("row", "id", "text", F.coalesce("spans", none).alias("spans"))

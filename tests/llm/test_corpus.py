@@ -79,12 +79,21 @@ def _without_repeats(texts, length=200):
         yield bytes(b for b, g in zip(text, gone, strict=False) if not g), int((np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
-def test_repeated_passages_against_all_windows(docs, texts):
-    found = repeated_passages.without_repeats(docs).selectExpr("id", "cast(kept as binary) kept", "size(spans) n").collect()
+@pytest.mark.parametrize("shard_runs", [2048, 1, 3])
+def test_repeated_passages_against_all_windows(docs, texts, shard_runs):
+    found = repeated_passages.without_repeats(docs, shard_runs=shard_runs).selectExpr("id", "cast(kept as binary) kept", "size(spans) n").collect()
     assert {r.id: (bytes(r.kept), r.n) for r in found} == dict(enumerate(_without_repeats(texts)))
     assert repeated_passages.drop_repeats(docs).schema.names == docs.columns
 
 
+def test_passage_with_many_surroundings_is_found_across_shards(spark):
+    random = np.random.default_rng(3)
+    passage = _words(random, 50)
+    texts = [f"{_words(random, 8)} {passage} {_words(random, 8)}" for _ in range(40)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shard_runs=2)
+    assert {r.id: (r.kept.encode(), len(r.spans)) for r in found.collect()} == dict(enumerate(_without_repeats(texts)))
+
+
 def test_suffix_order_and_common_prefixes():
     text = np.frombuffer(b"mississippi river, mississippi delta, issi issi issi", np.uint8)
     raw = text.tobytes()
