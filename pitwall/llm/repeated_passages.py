@@ -231,16 +231,22 @@ def repeated_spans(docs: DataFrame, length: int = 200, shard_runs: int = SHARD_R
                                       names=["doc_id", "tie", "start", "starts", "anchor", "content", "periodic"])
 
     runs = rows.mapInArrow(find, "doc_id long, tie long, start long, starts long, anchor long, content long, periodic boolean")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        """Joins with a table, unlike those with an aggregate, can be split where one anchor has very many rows."""
+        table.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
     often = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("periodic").alias("any")).where("n > 1 or any").select("anchor")
-    runs.join(often, "anchor").write.parquet(f"{out}/runs")
-    shared = spark.read.parquet(f"{out}/runs")
-    kinds = shared.groupBy("anchor").agg(((F.min("content") == F.max("content")) & (F.count("*") > 1)).alias("equal"),
-                                         F.ceil(F.count("*") / shard_runs).alias("shards"))
-    marked = shared.join(kinds, "anchor")
-    whole = marked.where("equal").select("doc_id", "tie", F.col("start").alias("first"), (F.col("start") + F.col("starts") - 1).alias("last"))
-
-    chosen = marked.where("not equal").groupBy("anchor", "content", "shards").agg(
-        F.min(F.struct("doc_id", "tie", "start", "starts")).alias("at"), F.count("*").alias("copies"))
+    shared = written(runs.join(written(often, "anchors"), "anchor"), "runs")
+    distinct = written(shared.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "tie", "start", "starts")).alias("at"), F.count("*").alias("copies")), "distinct")
+    kinds = written(distinct.groupBy("anchor").agg(((F.count("*") == 1) & (F.sum("copies") > 1)).alias("equal"),
+                                                   F.ceil(F.count("*") / shard_runs).alias("shards")), "kinds")
+    whole = shared.join(kinds.where("equal"), "anchor").select(
+        "doc_id", "tie", F.col("start").alias("first"), (F.col("start") + F.col("starts") - 1).alias("last"))
+
+    chosen = distinct.join(kinds.where("not equal"), "anchor")
     wanted = chosen.groupBy("at.doc_id", "at.tie").agg(F.collect_list(F.struct("anchor", "content", "shards", "copies", "at.start", "at.starts")).alias("runs"))
     cut = rows.join(wanted, ["doc_id", "tie"]).select("text", F.explode("runs").alias("r")).select(
         "r.anchor", F.pmod("r.content", "r.shards").alias("shard"), "r.content", "r.shards", "r.copies", "r.starts",
@@ -265,9 +271,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, shard_runs: int = SHARD_R
         return pa.table({"anchor": pa.array([key[0].as_py()] * len(found), pa.int64()), "content": found["content"].copy(),
                          "first": found["start"].copy(), "last": found["start"].copy()})
 
-    cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "content").mapInArrow(
-        compare, "anchor long, content long, first long, last long, part long, windows binary").write.parquet(f"{out}/found")
-    compared = spark.read.parquet(f"{out}/found")
+    compared = written(cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "content").mapInArrow(
+        compare, "anchor long, content long, first long, last long, part long, windows binary"), "found")
     merged = compared.where("windows is not null").select("anchor", "part", "windows").groupBy("anchor", "part").applyInArrow(
         merge, "anchor long, content long, first long, last long")
     found = compared.where("windows is null").select("anchor", "content", "first", "last").union(merged)
