@@ -77,17 +77,24 @@ def position_change(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per race T and driver: mean places gained (grid - finish) at earlier
     races of T's series and circuit.
 
-    The join pairs each race with the earlier visits of its own series and
-    circuit only; a circuit is visited once or twice a season, so the pairs
-    grow with the seasons covered, not with the laps."""
+    Running totals per series, circuit and driver give one state per visit. A
+    state holds for the later races up to the driver's next visit, so each
+    output row comes from one state and no race is paired with all earlier ones."""
     cal = races.select("race_id", "series", "circuit_id", "race_date")
-    counted = (results.select("race_id", "driver", "grid_pos", "finish_pos", "status").distinct()
-               .where((F.col("grid_pos") >= 1) & F.col("finish_pos").isNotNull())
-               .join(cal, "race_id")
-               .select("series", "circuit_id", F.col("race_date").alias("past_date"), "driver",
-                       (F.col("grid_pos") - F.col("finish_pos")).alias("gain")))
-    return (cal.join(counted, ["series", "circuit_id"])
-            .where(F.col("past_date") < F.col("race_date"))
-            .groupBy("race_id", "driver")
-            .agg(F.count(F.lit(1)).alias("races_counted"),
-                 F.avg("gain").alias("position_change")))
+    place = ["series", "circuit_id"]
+    visits = cal.groupBy(*place).agg(F.collect_set(F.struct("race_id", "race_date")).alias("visits"))
+    by_day = (results.select("race_id", "driver", "grid_pos", "finish_pos", "status").distinct()
+              .where((F.col("grid_pos") >= 1) & F.col("finish_pos").isNotNull())
+              .join(cal, "race_id")
+              .groupBy(*place, "driver", "race_date")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("grid_pos") - F.col("finish_pos")).alias("gain")))
+    in_order = Window.partitionBy(*place, "driver").orderBy("race_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = by_day.select(*place, "driver", "race_date", F.lead("race_date").over(in_order).alias("next_date"),
+                           F.sum("n").over(so_far).alias("races_counted"), F.sum("gain").over(so_far).alias("gain"))
+    covered = F.filter("visits", lambda v: (v["race_date"] > F.col("race_date"))
+                       & (F.col("next_date").isNull() | (v["race_date"] <= F.col("next_date"))))
+    return (states.join(visits, place)
+            .select(F.explode(covered).alias("visit"),
+                    "driver", "races_counted", (F.col("gain") / F.col("races_counted")).alias("position_change"))
+            .select("visit.race_id", "driver", "races_counted", "position_change"))
