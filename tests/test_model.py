@@ -81,6 +81,26 @@ def test_per_race_scoring_laws(spark):
     assert all(alone[k] == v for k, v in again.items() if k[0] == 100)
 
 
+def test_pooled_model_learns_differences_from_each_race_mean(spark, monkeypatch):
+    """Two circuits of different length: a slower qualifier loses eight seconds a lap at both."""
+    preset = PRESETS["sectors"]
+
+    def row(race, driver, base, slow, label, test):
+        own = {c: base + 4.0 * slow if c in preset.seconds_features else 1.0 for c in preset.features}
+        return (race, driver, label, test, *[own[c] for c in preset.features])
+
+    rows = [row(race, f"D{i:02d}", base, i % 2, base + 10 + 8.0 * (i % 2), False)
+            for race, base in ((1, 80.0), (2, 60.0)) for i in range(20)]
+    rows += [row(1, "TST", 80.0, 1, 1e6, True), row(2, "NEW", 60.0, 0, None, None), row(3, "ONE", 70.0, 0, 80.0, True)]
+    types = "race_id long, driver string, label double, is_test boolean, " + ", ".join(f"{c} double" for c in preset.features)
+    monkeypatch.setattr(pred, "feature_table", lambda inputs, p: inputs)
+    monkeypatch.setattr(pred, "holdout_split", lambda table, p: table)
+    got = pred.pooled_model(spark.createDataFrame(rows, types), preset).collect()
+    expected = {(r[0], r[1]): r[2] for r in rows[:40]} | {(1, "TST"): 98.0, (2, "NEW"): 70.0}
+    assert {(r.race_id, r.driver): r.prediction for r in got} == pytest.approx(expected, abs=1e-6)
+    assert sorted(r.predicted_rank for r in got if r.race_id == 1) == list(range(1, 22))
+
+
 def test_race_without_training_rows_is_absent(spark):
     rows = spark.createDataFrame([("sectors", 1, "A", None, None, [1.0] * 6),
                                   ("sectors", 1, "B", 90.0, True, [2.0] * 6)],
