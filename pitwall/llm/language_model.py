@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import zlib
 from collections import Counter
@@ -18,17 +19,15 @@ from pitwall.config import run_dir
 from pitwall.llm.text_rows import text_rows, texts_of
 
 END = "\n"
-CLASSES = 16
-PER_CLASS = 16
-LISTED = CLASSES * PER_CLASS - 1
-ROWS = 1 << 14
+BRANCHES = 16
 KNOWN_WORDS = 1 << 18
 WORDS_HELD = 400_000
-STEP = 4096
-BLOCK_ROWS = 256
+STEP = 2048
+BLOCK_ROWS = 2048
+TASK_PARTS = 6
 RATE = 0.25
 FEATURES = 4
-ONES = np.ones(PER_CLASS, np.float32)
+ONES = np.ones(BRANCHES, np.float32)
 
 
 def words_of(text: str) -> list[str]:
@@ -65,159 +64,218 @@ def _counts(seen: Counter) -> pa.RecordBatch:
     return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
 
 
+class OutcomeTree:
+    """A Huffman tree with BRANCHES branches a node, so that frequent outcomes are few choices away from the root.
+
+    The choices on the way to outcome i are `node` and `branch` from first[i], size[i] of them."""
+
+    def __init__(self, weights: np.ndarray):
+        leaves = len(weights)
+        heap = [(w, i) for i, w in enumerate(weights.tolist())]
+        heapq.heapify(heap)
+        nodes = max(1, -(-(leaves - 1) // (BRANCHES - 1)))
+        parent, branch = np.zeros(leaves + nodes, np.int64), np.zeros(leaves + nodes, np.int8)
+        share = np.zeros((nodes, BRANCHES))
+        # The first node takes what is left over, so that all others are full.
+        taken = leaves - (nodes - 1) * (BRANCHES - 1)
+        for node in range(nodes):
+            below = [heapq.heappop(heap) for _ in range(taken)]
+            for k, (weight, i) in enumerate(below):
+                parent[i], branch[i], share[node, k] = node, k, weight
+            heapq.heappush(heap, (sum(w for w, _ in below), leaves + node))
+            taken = BRANCHES
+        self.start = np.log(np.maximum(share / share.sum(axis=1, keepdims=True), 1e-26)).astype(np.float32)
+        steps, at = [], np.arange(leaves)
+        owner = at
+        while len(owner):
+            steps.append((owner, parent[at], branch[at]))
+            going = parent[at] < nodes - 1
+            owner, at = owner[going], leaves + parent[at][going]
+        owner, node, branch = (np.concatenate(x) for x in zip(*steps, strict=True))
+        order = np.argsort(owner, kind="stable")
+        self.node, self.branch = node[order].astype(np.int32), branch[order]
+        self.size = np.bincount(owner, minlength=leaves)
+        self.first = np.cumsum(self.size) - self.size
+
+    def choices(self, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each choice on the way to each outcome: the outcome's position, the node and the branch taken."""
+        size = self.size[outcomes]
+        ends = np.cumsum(size)
+        at = np.arange(size.sum()) + np.repeat(self.first[outcomes] - ends + size, size)
+        return np.repeat(np.arange(len(outcomes)), size), self.node[at], self.branch[at]
+
+
 @dataclass
 class Vocabulary:
     """The most frequent words with their counts, most frequent first, and the totals over all words.
 
-    The first LISTED words are outcomes of the model; one more outcome stands for all other words together."""
+    Each of them is an outcome of the model. All other words are dealt to further outcomes by checksum; `rare` has the
+    summed counts of each, with half a count added for each word. An unseen word counts as half a word of its outcome."""
 
     words: list[str]
     counts: np.ndarray
+    rare: np.ndarray
     tokens: int
     distinct: int
 
     def __post_init__(self) -> None:
         self.place = {w: i for i, w in enumerate(self.words)}
         self.scale = self.tokens + 0.5 * (self.distinct + 1)
-        listed = self.counts[:LISTED] + 0.5
-        rest = max(self.scale - listed.sum(), 0.5)
         self.log_base = np.log10((np.append(self.counts, 0) + 0.5) / self.scale)
-        self.log_rest = float(np.log10(rest / self.scale))
-        share = np.full(CLASSES * PER_CLASS, 1e-3)
-        share[:len(listed)], share[-1] = listed, rest
-        # Words are dealt to the classes in turn, so that the classes weigh about the same.
-        share = share.reshape(PER_CLASS, CLASSES).T
-        self.start = np.log(share.sum(axis=1) / share.sum()), np.log(share / share.sum(axis=1, keepdims=True))
+        self.log_rare = np.log10((self.rare + 0.5) / self.scale)
+        self.tree = OutcomeTree(np.concatenate([self.counts, self.rare]) + 0.5)
+
+    def table_rows(self) -> int:
+        """Rows of the model's weight table: the power of two that has one for each outcome."""
+        return 1 << max(12, (len(self.words) + len(self.rare) - 1).bit_length())
 
 
 class MaxentModel:
-    """P(word) = P(class) * P(word in class), each a softmax over summed weights of hashed context features.
+    """P(word) is the product of the choices on the way to it in a tree, each a softmax over summed weights of hashed
+    context features.
 
-    Features: the last word, the one before it, the one before that, and the last two together. Weights
-    are rows of a table by feature for the classes, and by feature and class for the words of a class."""
+    Features: the last word, the one before it, the one before that, and the last two together. Weights are rows of
+    a table by feature and node of the tree."""
 
-    def __init__(self, start: tuple[np.ndarray, np.ndarray], weights: np.ndarray | None = None):
-        self.start = [s.astype(np.float32) for s in start]
-        self.weights = np.zeros((2, ROWS, PER_CLASS), np.float32) if weights is None else weights
-        self.seen = np.zeros((2, ROWS), np.float32)
+    def __init__(self, tree: OutcomeTree, weights: np.ndarray):
+        self.tree, self.weights = tree, weights
+        self.seen = np.zeros(len(weights), np.float32)
+        self.shift = np.uint32(33 - len(weights).bit_length())
 
     @staticmethod
-    def features(outcomes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Hashed features for each position of texts laid end to end; `starts` marks each text's first word."""
-        position = np.arange(len(outcomes))
+    def features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Hashed features (rows) for each position of texts laid end to end, from a number for each different word; `starts`
+        marks each text's first word."""
+        position = np.arange(len(words))
         begin = np.maximum.accumulate(np.where(starts, position, 0))
-        back = [np.where(position - k >= begin, np.roll(outcomes, k), CLASSES * PER_CLASS).astype(np.uint64) for k in (1, 2, 3)]
-        keys = np.stack([back[0] + 1, back[1] + 10_007, back[2] + 20_011, back[0] * 2_003 + back[1] + 50_021], axis=1)
-        return _slot(keys)
+        back = [np.where(position - k >= begin, np.roll(words, k) + 1, 0).astype(np.uint64) for k in (1, 2, 3)]
+        both = _mixed(back[0]) + back[1]
+        return np.stack([_mixed(x * np.uint64(FEATURES) + np.uint64(k)).astype(np.uint32) for k, x in enumerate([*back, both])])
 
     def _forward(self, features: np.ndarray, outcomes: np.ndarray) -> tuple:
-        group, member = outcomes % CLASSES, outcomes // CLASSES
-        inner = _slot(features.astype(np.uint64) * np.uint64(CLASSES) + group[:, None].astype(np.uint64))
-        shares = []
-        for table, (x, slots) in enumerate(((self.start[0], features), (self.start[1].take(group, axis=0), inner))):
-            for k in range(FEATURES):
-                x = x + self.weights[table].take(slots[:, k], axis=0)
-            # Sums of a few bounded weights are far from the limits of exp.
-            e = np.exp(np.minimum(x, 60, out=x), out=x)
-            e /= (e @ ONES)[:, None]
-            shares.append(e)
-        return (features, inner), (group, member), shares
+        position, node, branch = self.tree.choices(outcomes)
+        x, salt, slots = self.tree.start.take(node, axis=0), (node.astype(np.uint32) + np.uint32(1)) * np.uint32(0x85EBCA6B), []
+        for feature in features:
+            slots.append((feature.take(position) ^ salt) * np.uint32(0x9E3779B1) >> self.shift)
+            x += self.weights.take(slots[-1], axis=0)
+        # Sums of a few bounded weights are far from the limits of exp.
+        share = np.exp(np.minimum(x, 60, out=x), out=x)
+        share /= (share @ ONES)[:, None]
+        return position, slots, branch, share
 
     def log10(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The log10 probability of each outcome, in batches."""
         found = np.zeros(len(outcomes))
         for at in range(0, len(outcomes), STEP):
             part = slice(at, at + STEP)
-            _, targets, shares = self._forward(features[part], outcomes[part])
-            rows = np.arange(len(targets[0]))
-            found[part] = np.log10(np.maximum(shares[0][rows, targets[0]] * shares[1][rows, targets[1]], 1e-30))
+            position, _, branch, share = self._forward(features[:, part], outcomes[part])
+            chosen = np.log10(np.maximum(share[np.arange(len(branch)), branch], 1e-30))
+            found[part] = np.bincount(position, chosen)
         return found
 
     def learn(self, features: np.ndarray, outcomes: np.ndarray) -> None:
         """One gradient step for each batch of positions, smaller for features seen often."""
         for at in range(0, len(outcomes), STEP):
-            used, targets, shares = self._forward(features[at:at + STEP], outcomes[at:at + STEP])
-            rows = np.arange(len(targets[0]))
-            for table, (slots, target, share) in enumerate(zip(used, targets, shares, strict=True)):
-                share[rows, target] -= 1
-                flat = slots.ravel()
-                order = np.argsort(flat, kind="stable")
-                firsts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-                slot, count = flat[order[firsts]], np.diff(firsts, append=len(flat))
-                total = np.add.reduceat(share[order // FEATURES], firsts, axis=0)
-                self.seen[table][slot] += count
-                self.weights[table][slot] -= RATE * total / np.sqrt(count * self.seen[table][slot])[:, None]
-
-
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(50)).astype(np.int16)
-
-
-def _outcomes(vocabulary: Vocabulary, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of texts laid end to end: each word's place in the vocabulary (its length if absent), its outcome, text starts."""
-    absent = len(vocabulary.words)
-    place = np.fromiter(map(vocabulary.place.get, itertools.chain.from_iterable(words), itertools.repeat(absent)), np.int64)
-    starts = np.zeros(len(place), bool)
-    starts[np.cumsum([0, *map(len, words)])[:-1]] = True
-    return place, np.where(place < min(LISTED, absent), place, CLASSES * PER_CLASS - 1), starts
+            _, slots, branch, share = self._forward(features[:, at:at + STEP], outcomes[at:at + STEP])
+            places = np.arange(len(branch), dtype=np.uint32)
+            share[places, branch] -= 1
+            # Slot and place in one number sort faster than places by slot, and short numbers faster than long ones.
+            bits = len(branch).bit_length()
+            kind = np.uint32 if len(self.weights) << bits <= 1 << 32 else np.uint64
+            for own in slots:
+                order = np.sort(own.astype(kind) << kind(bits) | places)
+                flat = (order >> kind(bits)).astype(np.int64)
+                firsts = np.flatnonzero(np.diff(flat, prepend=-1))
+                slot, count = flat[firsts], np.diff(firsts, append=len(flat))
+                place = (order & kind((1 << bits) - 1)).astype(np.int64)
+                total, more = share.take(place[firsts], axis=0), np.flatnonzero(count > 1)
+                if len(more):  # most slots occur once and need no sum
+                    several = count[more]
+                    total[more] = np.add.reduceat(share.take(place[np.repeat(count > 1, count)], axis=0), np.cumsum(several) - several, axis=0)
+                self.seen[slot] += count
+                total *= (RATE / np.sqrt(count * self.seen[slot])).astype(np.float32)[:, None]
+                self.weights[slot] = self.weights.take(slot, axis=0) - total
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = keys * np.uint64(0x9E3779B97F4A7C15)
+    return keys ^ keys >> np.uint64(32)
+
+
+def _outcomes(vocabulary: Vocabulary, laid: list[str], sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of texts laid end to end: each word's outcome, a number for each different word, and text starts."""
+    listed = len(vocabulary.words)
+    words = np.fromiter(map(vocabulary.place.get, laid, itertools.repeat(listed)), np.int64, len(laid))
+    outcomes, absent = words.copy(), np.flatnonzero(words == listed)
+    sums = np.fromiter((zlib.crc32(laid[i].encode("utf-8", "surrogatepass")) for i in absent.tolist()), np.int64, len(absent))
+    words[absent] += sums
+    outcomes[absent] += sums % len(vocabulary.rare)
+    starts = np.zeros(len(words), bool)
+    starts[np.cumsum([0, *sizes])[:-1]] = True
+    return outcomes, words, starts
 
 
 def train_round(docs: DataFrame, vocabulary, start: np.ndarray, part: int, parts: int) -> np.ndarray:
     """Learn from one part of the training documents in parallel and average what the tasks found.
 
     Every task starts from the same weights. A row's new weights are the mean over tasks, weighted by how often each
-    task saw the row's feature, so rare features aren't thinned by tasks that never met them."""
+    task saw the row's feature, so rare features aren't thinned by tasks that never met them. Each task sends a whole
+    table, its changes in half precision, so it reads several
+    partitions and there are no more tasks than cores."""
     spark = docs.sparkSession
     weights = spark.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
-        model = MaxentModel(known.start, weights.value.copy())
+        model = MaxentModel(known.tree, weights.value.copy())
         for doc_ids, texts in texts_of(batches):
             mine = [words_of(t) for d, t in zip(doc_ids.to_pylist(), texts, strict=True)
                     if not held_out(d) and zlib.crc32(f"part {d}".encode()) % parts == part]
             if mine:
-                _, outcomes, starts = _outcomes(known, mine)
-                model.learn(model.features(outcomes, starts), outcomes)
-        if model.seen.any():
-            yield _blocks(model.seen[..., None] * model.weights, model.seen)
+                outcomes, words, starts = _outcomes(known, list(itertools.chain.from_iterable(mine)), list(map(len, mine)))
+                model.learn(model.features(words, starts), outcomes)
+        for block, seen in enumerate(model.seen.reshape(-1, BLOCK_ROWS)):
+            if seen.any():
+                rows = np.flatnonzero(seen) + block * BLOCK_ROWS
+                yield _block(block, model.weights[rows] - weights.value[rows], seen)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros_like(start), np.zeros(start.shape[:2], np.float32)
+        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                at = np.s_[row["block"] * BLOCK_ROWS:(row["block"] + 1) * BLOCK_ROWS]
-                total.reshape(-1, PER_CLASS)[at] += np.frombuffer(row["total"], np.float32).reshape(-1, PER_CLASS)
-                seen.reshape(-1)[at] += np.frombuffer(row["seen"], np.float32)
-        if seen.any():
-            yield _blocks(total, seen)
-
-    schema = "block int, total binary, seen binary"
-    found = text_rows(docs).mapInArrow(learn, schema).repartition("block").mapInArrow(add, schema)
-    merged = start.copy().reshape(-1, PER_CLASS)
-    for row in found.collect():  # a fixed number of blocks, whatever the corpus
-        seen = np.frombuffer(row.seen, np.float32)
-        total = np.frombuffer(row.total, np.float32).reshape(-1, PER_CLASS)
-        at = np.arange(len(seen)) + row.block * BLOCK_ROWS
-        merged[at[seen > 0]] = total[seen > 0] / seen[seen > 0, None]
-    return merged.reshape(start.shape)
-
-
-def _blocks(total: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-    """The rows of the weight tables in blocks, without those that saw nothing."""
-    total, seen = total.reshape(-1, BLOCK_ROWS, PER_CLASS), seen.reshape(-1, BLOCK_ROWS)
-    used = np.flatnonzero(seen.any(axis=1)).tolist()
-    return pa.record_batch([pa.array(used, pa.int32()), pa.array([total[b].tobytes() for b in used]),
-                            pa.array([seen[b].tobytes() for b in used])], names=["block", "total", "seen"])
-
-
-def score_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
+                total, seen = sums.setdefault(row["block"], (np.zeros((BLOCK_ROWS, BRANCHES), np.float32), np.zeros(BLOCK_ROWS, np.float32)))
+                more = np.frombuffer(row["seen"], np.float32)
+                total[more > 0] += np.frombuffer(row["change"], np.float16).reshape(-1, BRANCHES) * more[more > 0, None]
+                seen += more
+        for block, (total, seen) in sums.items():
+            yield _block(block, total[seen > 0] / seen[seen > 0, None], seen)
+
+    schema = "block int, change binary, seen binary"
+    rows = text_rows(docs)
+    tasks = min(spark.sparkContext.defaultParallelism, -(-rows.rdd.getNumPartitions() // TASK_PARTS))
+    found = rows.coalesce(max(1, tasks)).mapInArrow(learn, schema).repartition("block").mapInArrow(add, schema)
+    merged = start.copy()
+    for row in found.collect():  # no more than the table's blocks
+        at = np.flatnonzero(np.frombuffer(row.seen, np.float32)) + row.block * BLOCK_ROWS
+        merged[at] += np.frombuffer(row.change, np.float16).reshape(-1, BRANCHES)
+    weights.unpersist()
+    return merged
+
+
+def _block(block: int, change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+    """How the rows of a block of the weight table that saw anything changed, and how often each row did."""
+    return pa.record_batch([pa.array([block], pa.int32()), pa.array([change.astype(np.float16).tobytes()]), pa.array([seen.tobytes()])],
+                           names=["block", "change", "seen"])
+
+
+def score_documents(docs: DataFrame, rounds: int = 3, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Learn from the training documents and score every whole text.
 
     Returns doc_id, held_out (not learned from), n_tokens (words and the end), n_known (tokens seen in training),
     train_tokens, base_score (log10 probability by smoothed word counts) and score (log10 probability by the model).
-    Counts cover all training documents, and in `rounds` rounds the model learns from each of them once. A word
-    outside the model's own list has the probability of the outcome "other word", shared out by the words' counts.
+    Counts cover all training documents, and in `rounds` rounds the model learns from each of them once. It tells apart
+    the `known_words` most frequent words, which every task holds, and up to as many groups of rarer words. A rare word
+    has its group's probability, shared out by the words' counts. As context, every word counts as itself.
 
     A null or empty text has only the end. Repeated rows stay. Without training documents every word is unseen."""
     spark = docs.sparkSession
@@ -225,32 +283,39 @@ def score_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
     count_words(docs).write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    top = counts.orderBy(F.desc("n"), "word").limit(known_words).toArrow()
     found = sorted(zip(top.column("n").to_pylist(), top.column("word").to_pylist(), strict=True), key=lambda x: (-x[0], x[1]))
-    vocabulary = Vocabulary([w for _, w in found], np.array([n for n, _ in found], np.int64), totals.tokens, totals.distinct)
+    rare = np.zeros(max(1, min(known_words, totals.distinct - len(found))))
+    if totals.distinct > len(found):
+        n, word = found[-1]
+        group = F.pmod(F.crc32(F.col("word").cast("binary")), F.lit(len(rare)))
+        sums = counts.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > F.lit(word)))).groupBy(
+            group.alias("group")).agg(F.sum(F.col("n") + 0.5).alias("n")).toArrow()
+        rare[sums.column("group").to_numpy()] = sums.column("n").to_numpy()
+    vocabulary = Vocabulary([w for _, w in found], np.array([n for n, _ in found], np.int64), rare, totals.tokens, totals.distinct)
     shared = spark.sparkContext.broadcast(vocabulary)
-    weights = MaxentModel(vocabulary.start).weights
+    weights = np.zeros((vocabulary.table_rows(), BRANCHES), np.float32)
     for part in range(rounds):
         weights = train_round(docs, shared, weights, part, rounds)
     trained = spark.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = shared.value, TaskContext.get().partitionId() << 40
-        model = MaxentModel(known.start, trained.value)
+        model = MaxentModel(known.tree, trained.value)
         for doc_ids, texts in texts_of(batches):
             words = [words_of(t) for t in texts]
-            place, outcomes, starts = _outcomes(known, words)
-            absent = place == len(known.words)
-            base = np.where(absent, 0, known.log_base[place])
-            other = outcomes == CLASSES * PER_CLASS - 1
-            full = model.log10(model.features(outcomes, starts), outcomes) + np.where(other, base - known.log_rest, 0)
-            cuts = np.flatnonzero(starts)
             laid = list(itertools.chain.from_iterable(words))
+            outcomes, numbers, starts = _outcomes(known, laid, list(map(len, words)))
+            absent = outcomes >= len(known.words)
+            base = np.where(absent, 0, known.log_base[np.minimum(outcomes, len(known.words))])
+            full = model.log10(model.features(numbers, starts), outcomes)
+            full[absent] -= known.log_rare[outcomes[absent] - len(known.words)]
+            cuts = np.flatnonzero(starts)
             tail = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.add.reduceat(absent.astype(np.int32), cuts))), pa.int32()),
                                             pa.array([laid[i] for i in np.flatnonzero(absent).tolist()], pa.string()))
             yield pa.record_batch([
                 pa.array(np.arange(row, row + len(words))), doc_ids, pa.array([held_out(d) for d in doc_ids.to_pylist()]),
-                pa.array(np.diff(cuts, append=len(place))), pa.array(np.add.reduceat((~absent).astype(np.int64), cuts)),
+                pa.array(np.diff(cuts, append=len(laid))), pa.array(np.add.reduceat((~absent).astype(np.int64), cuts)),
                 pa.array(np.add.reduceat(base, cuts)), pa.array(np.add.reduceat(full, cuts)),
                 tail], names=names)
             row += len(words)
@@ -264,11 +329,10 @@ def score_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
     rare = scored.select("row", F.explode("tail").alias("word"))
     c = F.coalesce("n", F.lit(0))
     rest = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.count_if(c > 0).alias("more_known"), F.sum(F.log10((c + 0.5) / F.lit(vocabulary.scale))).alias("more_base"),
-        F.count("*").alias("more"))
+        F.count_if(c > 0).alias("more_known"), F.sum(F.log10((c + 0.5) / F.lit(vocabulary.scale))).alias("more_base"))
     none = F.lit(0)
     return scored.drop("tail").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_base", none)).alias("base_score"),
-        (F.col("score") + F.coalesce(F.col("more_base") - F.col("more") * F.lit(vocabulary.log_rest), none)).alias("score"))
+        (F.col("score") + F.coalesce("more_base", none)).alias("score"))

@@ -143,12 +143,24 @@ def test_language_model_scores(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_model_probabilities_add_up():
-    vocabulary = language_model.Vocabulary([f"w{i}" for i in range(300)], np.arange(300, 0, -1), 60_000, 900)
-    outcomes = np.arange(language_model.CLASSES * language_model.PER_CLASS)
-    model = language_model.MaxentModel(vocabulary.start)
-    model.weights += np.random.default_rng(1).normal(size=model.weights.shape).astype(np.float32)
-    features = np.tile(np.array([[3, 5, 7, 9]], np.int16), (len(outcomes), 1))
+@pytest.mark.parametrize("known_words", [language_model.KNOWN_WORDS, 300])
+def test_language_model_learns_from_all_words(spark, known_words):
+    # Made-up texts of 600 pairs of words, all about as frequent: the first of a pair tells the second.
+    random = np.random.default_rng(6)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in random.integers(0, 600, 100))) for i in range(1500)]
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), known_words=known_words)
+    held = found.where("held_out").selectExpr("sum(score) / sum(n_tokens) score", "sum(base_score) / sum(n_tokens) base").first()
+    # More than from knowing only whether the first or the second word of a pair comes next.
+    assert held.score > held.base + math.log10(2)
+
+
+@pytest.mark.parametrize("groups", [1, 40])
+def test_model_probabilities_add_up(groups):
+    vocabulary = language_model.Vocabulary([f"w{i}" for i in range(300)], np.arange(300, 0, -1), np.full(groups, 30.0), 60_000, 900)
+    outcomes = np.arange(300 + groups)
+    weights = np.random.default_rng(1).normal(size=(vocabulary.table_rows(), language_model.BRANCHES)).astype(np.float32)
+    model = language_model.MaxentModel(vocabulary.tree, weights)
+    features = np.tile(np.array([[3], [5], [7], [9]], np.uint32), len(outcomes))
     assert abs((10 ** model.log10(features, outcomes)).sum() - 1) < 1e-4
 
 
