@@ -247,8 +247,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, shard_runs: int = SHARD_R
         "doc_id", "tie", F.col("start").alias("first"), (F.col("start") + F.col("starts") - 1).alias("last"))
 
     chosen = distinct.join(kinds.where("not equal"), "anchor")
-    wanted = chosen.groupBy("at.doc_id", "at.tie").agg(F.collect_list(F.struct("anchor", "content", "shards", "copies", "at.start", "at.starts")).alias("runs"))
-    cut = rows.join(wanted, ["doc_id", "tie"]).select("text", F.explode("runs").alias("r")).select(
+    wanted = chosen.groupBy(F.col("at.doc_id").alias("id"), F.col("at.tie").alias("crc")).agg(F.collect_list(F.struct("anchor", "content", "shards", "copies", "at.start", "at.starts")).alias("runs"))
+    cut = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("crc"))).select("text", F.explode("runs").alias("r")).select(
         "r.anchor", F.pmod("r.content", "r.shards").alias("shard"), "r.content", "r.shards", "r.copies", "r.starts",
         F.substring("text", F.col("r.start").cast("int") + 1, (F.col("r.starts") + length - 1).cast("int")).alias("text"))
 

@@ -94,6 +94,15 @@ def test_passage_with_many_surroundings_is_found_across_shards(spark):
     assert {r.id: (r.kept.encode(), len(r.spans)) for r in found.collect()} == dict(enumerate(_without_repeats(texts)))
 
 
+def test_passage_shared_with_a_document_without_id(spark):
+    random = np.random.default_rng(11)
+    passage = _words(random, 80)
+    around = [(f"{_words(random, 40)} {k}", f"{k} {_words(random, 40)}") for k in "xy"]
+    rows = [(i, passage.join(a)) for i, a in zip((None, 1), around, strict=True)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.kept for r in found} == {i: "".join(a) for i, a in zip((None, 1), around, strict=True)}
+
+
 def test_suffix_order_and_common_prefixes():
     text = np.frombuffer(b"mississippi river, mississippi delta, issi issi issi", np.uint8)
     raw = text.tobytes()
