@@ -61,8 +61,7 @@ def telling_words(features: list[np.ndarray], toxic: np.ndarray, most: int, leas
     p = (seen[0] + seen[1]) / sum(sizes)
     z = (seen[0] / sizes[0] - seen[1] / sizes[1]) / np.sqrt(np.maximum(p * (1 - p), 1e-12) * (1 / sizes[0] + 1 / sizes[1]))
     best = np.argsort(-np.abs(z), kind="stable")[:most]
-    least = max(least_z, abs(z[best[0]]) / 2)
-    return {int(b): float(z[b]) for b in best if abs(z[b]) >= least}
+    return {int(b): float(z[b]) for b in best if abs(z[b]) >= least_z}
 
 
 def unlike_examples(features: list[np.ndarray]) -> np.ndarray:
