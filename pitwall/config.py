@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC wall clock, ANSI arithmetic,
 # adaptive execution (skew splits, partition coalescing) and Arrow batches.
+# JSON objects may repeat a key; the last value counts.
 # Checkpoint files go once nothing refers to them, so streams leave none behind.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +18,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 def parse_payloads(forecasts: DataFrame) -> DataFrame:
     """Add the payload's slots and an ``unusable`` reason (null if usable)."""
-    parsed = F.try_parse_json(F.col("payload"))
-    # The parser stops at the end of the first value; nothing may follow it.
-    closed = F.rtrim("payload").endswith("}") | ~F.ltrim("payload").startswith("{")
-    slots = F.try_variant_get(parsed, "$.list", "array<variant>")
+    # The parser stops after the first value and ignores what follows. Inside an array and inside an object, anything
+    # that follows breaks one of the two, unless it is a further element.
+    inside = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).try_cast("array<variant>")
+    valid = (F.size(inside) == 1) & F.try_parse_json(F.concat(F.lit('{"v":'), "payload", F.lit("}"))).isNotNull()
+    slots = F.try_variant_get(F.get(inside, F.lit(0)), F.lit("$.list"), "array<variant>")
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
-              .when(parsed.isNull() | ~closed, F.lit("invalid_json"))
+              .when(~F.coalesce(valid, F.lit(False)), F.lit("invalid_json"))
               .when(slots.isNull(), F.lit("no_list")))
     return forecasts.select("*", slots.alias("slots"), reason.alias("unusable"))
 

@@ -2,8 +2,8 @@
 
 Readers that filter on season and race_id prune whole directories, and
 batch or streaming writers replace only the partitions they touch. Bad
-messages never reach the store; they are written to a quarantine folder
-with the reason they were rejected.
+messages never reach the store; they are written to a quarantine folder of
+the same layout with the reason they were rejected.
 """
 
 from __future__ import annotations
@@ -27,23 +27,37 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine(bad: DataFrame, path: str) -> None:
-    """Add bad messages to the quarantine folder. Those it already holds, copy
-    for copy, are left out, so a repeated run adds nothing."""
+    """Add bad messages to the quarantine, which is laid out like the store.
+    Those it already holds, copy for copy, are left out, so a repeated run
+    adds nothing. Only the races with bad messages in this run are read and
+    written, however much the quarantine holds."""
     bad = bad.select(*QUARANTINE_COLUMNS)
     if path_exists(bad.sparkSession, path):
-        bad = bad.exceptAll(bad.sparkSession.read.schema(bad.schema).parquet(path))
-    bad.write.mode("append").parquet(path)
+        bad = bad.checkpoint()
+        # Only a filtered side makes Spark prune the other side's folders.
+        touched = bad.where(F.col("reason") != "").select(*PARTITIONS).distinct()
+        held = (bad.sparkSession.read.schema(bad.schema).parquet(path).select(*QUARANTINE_COLUMNS)
+                .join(touched, PARTITIONS, "left_semi").select(*QUARANTINE_COLUMNS))
+        # Materialised, as the write replaces the folders that were read.
+        bad = held.unionAll(bad.exceptAll(held)).checkpoint()
+    write_result(bad, path, partition_by=PARTITIONS)
 
 
 def ingest(laps: DataFrame, store: str, quarantine_path: str) -> None:
     """Validate raw messages, quarantine bad ones and write the latest good
     message of every lap, replacing only the partitions present in the input.
-    A race whose messages are all bad ends without laps."""
+    A race whose messages are all bad ends without laps.
+
+    The feed is read once for bad messages and once for good ones. A store that
+    has laps already is also searched for races that the feed leaves without."""
     good, bad = split_messages(laps.select(*LAP_COLUMNS))
     quarantine(bad, quarantine_path)
-    all_bad = (laps.groupBy(*PARTITIONS).agg(F.bool_and(bad_reason().isNotNull()).alias("all_bad"))
-               .where("all_bad").select(*PARTITIONS))
-    write_result(latest_per_lap(good), store, partition_by=PARTITIONS, emptied=all_bad)
+    emptied = None
+    if path_exists(laps.sparkSession, store):
+        held = laps.sparkSession.read.schema(SCHEMAS["laps"]).parquet(store).select(*PARTITIONS).distinct()
+        emptied = (laps.join(held, PARTITIONS, "left_semi").groupBy(*PARTITIONS)
+                   .agg(F.bool_and(bad_reason().isNotNull()).alias("all_bad")).where("all_bad").select(*PARTITIONS))
+    write_result(latest_per_lap(good), store, partition_by=PARTITIONS, emptied=emptied)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, store: str, quarantine_path: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Hand-worked cases for the operators. All rows are made up for the tests."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -327,3 +328,24 @@ def test_approximate_quantiles_stay_within_their_rank_error(spark):
     row = approx_lap_quantiles(laps, accuracy).first()
     for share, value in ((0.1, row.p10_s), (0.5, row.p50_s), (0.9, row.p90_s)):
         assert abs(value * 1000 - share * n) <= n / accuracy + 1
+
+
+def test_only_one_whole_json_value_is_a_payload(spark):
+    # Made-up payloads, some of them damaged on purpose; json.loads is the judge of what is one whole value.
+    good = '{"list":[{"dt_txt":"t"}]}'
+    payloads = [good, good + "\n", "\r\n " + good + " \t", good + good, good + " junk}", good + "\n" + good, good + "\n junk}",
+                good + "," + good, good + "]", "[" + good + "]", good + "] [", good + '}, {"v":1', good[:-1], "", " ", "[]", "{}",
+                '{"list":[], "list":[{"dt_txt":"t"}]}', '{"list":[]}}', '{"cod":1e400, "list":[{"dt_txt":"t"}]}']
+    expected = set()
+    for i, text in enumerate(payloads):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            continue
+        if isinstance(value, dict) and value.get("list"):
+            expected.add(i)
+    rows = spark.createDataFrame(list(enumerate(payloads)), "fetch_id long, payload string").selectExpr(
+        "fetch_id", "1L race_id", "timestamp'2024-01-01' fetched_at", "payload")
+    slots, bad = forecast_slots(rows)
+    assert {r.fetch_id for r in slots.collect()} == expected
+    assert {r.fetch_id for r in bad.collect()} == set(range(len(payloads))) - expected

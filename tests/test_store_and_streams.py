@@ -205,3 +205,34 @@ def test_live_view_of_an_empty_feed_has_no_rows(spark, scratch):
     job = LapFeedJob(spark, f"{scratch}/feed", f"{scratch}/out", {"mean_lap_time": lap_views(None)["mean_lap_time"]})
     job.run()
     assert job.view("mean_lap_time", MEAN_LAP_COLUMNS).count() == 0
+
+
+def test_first_ingest_reads_the_feed_twice(spark, scratch, monkeypatch):
+    """Once for bad and once for good messages, and a rerun looks for bad ones only in races that it covers."""
+    scans = []
+
+    def scanned(df, path, **options):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans.append(plan.count("laps.parquet"))
+        write(df, path, **options)
+
+    write = lap_store.write_result
+    monkeypatch.setattr(lap_store, "write_result", scanned)
+    lap_store.ingest(read_table(spark, data_dir("odd"), "laps"), f"{scratch}/store", f"{scratch}/q")
+    assert scans == [1, 1]
+
+
+def test_quarantine_reads_only_touched_races(spark, odd_laps, scratch):
+    lap_store.ingest(odd_laps, f"{scratch}/store", f"{scratch}/q")
+    before = spark.read.parquet(f"{scratch}/q").toPandas()
+    races = sorted(before.race_id.unique().tolist())
+    files = {f for f in _files(f"{scratch}/q") if f"race_id={races[0]}/" not in f}
+    again = odd_laps.where(F.col("race_id") == races[0])
+    more = again.limit(3).withColumn("driver", F.lit(" "))   # made up for the test
+    lap_store.upsert(spark, again.union(more), f"{scratch}/store", f"{scratch}/q")
+    assert files <= set(_files(f"{scratch}/q")) and len(races) > 1
+    assert spark.read.parquet(f"{scratch}/q").count() == len(before) + more.count()
+
+
+def _files(folder):
+    return [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
