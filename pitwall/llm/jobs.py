@@ -6,7 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
-from pitwall.llm import bpe, embeddings, language_model, near_duplicates, packing, quality, repeated_passages, secrets, token_files, toxicity
+from pitwall.llm import (
+    bpe,
+    embeddings,
+    filter_audit,
+    language_model,
+    near_duplicates,
+    packing,
+    quality,
+    quality_ranking,
+    repeated_passages,
+    secrets,
+    token_alignment,
+    token_files,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +98,19 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes, kept = F.octet_length("text").cast("long"), F.col("kept").cast("binary")
     return left.select(F.col("id").alias("doc_id"), n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every language, at every step of every order they can run in."""
+    return filter_audit.audit_filters(filter_audit.text_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common these correspondences are."""
+    return token_alignment.align_documents(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from comparisons of labelled documents."""
+    docs = _table(spark, folder, "documents")
+    return quality_ranking.score_quality(docs, quality_ranking.learn_quality(docs, _table(spark, folder, "labels")))
