@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from pitwall.llm.text_rows import bound_batches, text_rows, texts_of
+from pitwall.llm.text_rows import bound_batches, columns_of, text_rows
 from pitwall.llm.token_ids import ID_TYPE, TextEncoder, default_tokenizer, shared_file
 
 PAIRS_KEPT = 300_000
@@ -81,6 +81,8 @@ class PrefixEncoder(TextEncoder):
     only if it may follow the last token of what stands before it. So one pass stores the last token of every prefix,
     and the word's ids are read off backwards."""
 
+    words_kept = 400_000
+
     def __init__(self, model: str):
         super().__init__(model)
         spec = json.loads(model)["model"]
@@ -153,7 +155,7 @@ class PrefixEncoder(TextEncoder):
         return ids[::-1]
 
     def _letters(self, words: list[str]) -> list[bytes]:
-        return [np.array(self.encode_piece(w), ID_TYPE).tobytes() if w.isascii() else self._parts(w) for w in words]
+        return [np.array(self.encode_piece(w.lower()), ID_TYPE).tobytes() if w.isascii() else self._parts(w) for w in words]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [self._parts(text) for text in texts]
@@ -184,7 +186,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     model = shared_file(docs.sparkSession, tokenizer or default_tokenizer())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in texts_of(batches):
+        for doc_ids, texts in columns_of(batches):
             found = prefix_encoder(model.value).encode(texts)
             ends = np.cumsum([0, *map(len, found)]) // ID_TYPE.itemsize
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))

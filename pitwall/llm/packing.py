@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.text_rows import text_rows, texts_of
+from pitwall.llm.text_rows import columns_of, text_rows
 from pitwall.llm.token_ids import ID_TYPE, default_tokenizer, shared_file, text_encoder
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
@@ -61,7 +61,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sequence, waiting = text_encoder(model.value), TaskContext.get().partitionId() << 40, []
-        for doc_ids, texts in texts_of(batches):
+        for doc_ids, texts in columns_of(batches):
             whole = []
             for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode(texts), strict=True):
                 ids += end

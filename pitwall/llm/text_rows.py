@@ -30,8 +30,14 @@ def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
                        F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
 
 
-def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """The ids (as Arrow) and texts (as Python strings) of each batch that has rows."""
+def columns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The ids and texts of each batch that has rows."""
     for batch in batches:
         if batch.num_rows:
-            yield batch.column("doc_id"), batch.column("text").to_pylist()
+            yield batch.column("doc_id"), batch.column("text")
+
+
+def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """The ids (as Arrow) and texts (as Python strings) of each batch that has rows."""
+    for doc_ids, texts in columns_of(batches):
+        yield doc_ids, texts.to_pylist()

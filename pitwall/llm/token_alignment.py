@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 
 from pitwall.config import run_dir
 from pitwall.llm.text_rows import text_rows, texts_of
+from pitwall.llm.token_ids import byte_letters
 
 # The public split pattern of this family of byte-level tokenizers.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,14 +32,6 @@ ROWS_DDL = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links
 RESULT_DDL = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies: printable bytes for themselves, the others for
-    the letters from code point 256 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class ByteTokens:
     """Ids of a byte-level BPE file, special tokens' strings being plain text."""
 

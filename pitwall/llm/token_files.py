@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.text_rows import bound_batches, text_rows, texts_of
+from pitwall.llm.text_rows import bound_batches, columns_of, text_rows
 from pitwall.llm.token_ids import ID_TYPE, default_tokenizer, shared_file, text_encoder
 
 ROWS_PER_BATCH = 512
@@ -85,7 +85,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, end = None, np.array([end_id], ID_TYPE).tobytes()
-        for doc_ids, texts in texts_of(batches):
+        for doc_ids, texts in columns_of(batches):
             encoder = text_encoder(model.value)
             if writer is None:
                 files, root = FileSystem.from_uri(folder)

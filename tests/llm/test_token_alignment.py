@@ -8,7 +8,8 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from pitwall.llm.token_alignment import align_documents, byte_letters
+from pitwall.llm.token_alignment import align_documents
+from pitwall.llm.token_ids import byte_letters
 
 TEXTS = [
     None, "", "a", " two  blanks\n\n\tand tabs ", "The cat sat, didn't it? THE END", "x<|endoftext|>y </s> <0x41> <unk>", "über Straße é İx Σ \U0001f600 ▁ é",
