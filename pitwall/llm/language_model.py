@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
@@ -24,7 +24,8 @@ KNOWN_WORDS = 1 << 18
 WORDS_HELD = 400_000
 STEP = 2048
 BLOCK_ROWS = 2048
-TASK_PARTS = 6
+GROUP = 500
+SHARD_TOKENS = 6_000_000
 RATE = 0.25
 FEATURES = 4
 ONES = np.ones(BRANCHES, np.float32)
@@ -215,69 +216,83 @@ def _outcomes(vocabulary: Vocabulary, laid: list[str], sizes: list[int]) -> tupl
     return outcomes, words, starts
 
 
-def train_round(docs: DataFrame, vocabulary, start: np.ndarray, part: int, parts: int) -> np.ndarray:
-    """Learn from one part of the training documents in parallel and average what the tasks found.
+def _of_training(doc_id: Column) -> Column:
+    """The opposite of held_out, for a column of ids."""
+    return F.pmod(F.crc32(_id_text(doc_id).cast("binary")), F.lit(5)) != 1
 
-    Every task starts from the same weights. A row's new weights are the mean over tasks, weighted by how often each
-    task saw the row's feature, so rare features aren't thinned by tasks that never met them. Each task sends a whole
-    table, its changes in half precision, so it reads several
-    partitions and there are no more tasks than cores."""
-    spark = docs.sparkSession
-    weights = spark.sparkContext.broadcast(start)
+
+def _id_text(doc_id: Column) -> Column:
+    return F.coalesce(doc_id.cast("string"), F.lit("None"))
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list[str]]]]:
+    """The texts of each shard in lists of GROUP, however the rows were cut into batches."""
+    rows = ((shard, text) for batch in batches for shard, text in zip(batch.column("shard").to_pylist(), batch.column("text").to_pylist(), strict=True))
+    for shard, own in itertools.groupby(rows, lambda row: row[0]):
+        yield shard, iter(lambda own=own: [text for _, text in itertools.islice(own, GROUP)], [])
+
+
+def train_round(docs: DataFrame, vocabulary, start: np.ndarray, part: int, parts: int, shards: int) -> None:
+    """Learn from one part of the training documents in parallel and add what the shards found to `start`.
+
+    A document's shard and its place there come from a hash, so the result does not depend on cores or partitions.
+    Every shard starts from the same weights. A row's new weights are the mean over shards, weighted by how often each
+    of them saw the row's feature, so rare features aren't thinned by shards that never met them."""
+    weights = docs.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
-        model = MaxentModel(known.tree, weights.value.copy())
-        for doc_ids, texts in texts_of(batches):
-            mine = [words_of(t) for d, t in zip(doc_ids.to_pylist(), texts, strict=True)
-                    if not held_out(d) and zlib.crc32(f"part {d}".encode()) % parts == part]
-            if mine:
+        for shard, groups in _by_shard(batches):
+            model = MaxentModel(known.tree, weights.value.copy())
+            for texts in groups:
+                mine = list(map(words_of, texts))
                 outcomes, words, starts = _outcomes(known, list(itertools.chain.from_iterable(mine)), list(map(len, mine)))
                 model.learn(model.features(words, starts), outcomes)
-        for block, seen in enumerate(model.seen.reshape(-1, BLOCK_ROWS)):
-            if seen.any():
-                rows = np.flatnonzero(seen) + block * BLOCK_ROWS
-                yield _block(block, model.weights[rows] - weights.value[rows], seen)
+            for block, seen in enumerate(model.seen.reshape(-1, BLOCK_ROWS)):
+                if seen.any():
+                    rows = np.flatnonzero(seen) + block * BLOCK_ROWS
+                    yield _block(block, shard, model.weights[rows] - weights.value[rows], seen)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                total, seen = sums.setdefault(row["block"], (np.zeros((BLOCK_ROWS, BRANCHES), np.float32), np.zeros(BLOCK_ROWS, np.float32)))
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for block, own in itertools.groupby(rows, lambda row: row["block"]):
+            total, seen = np.zeros((BLOCK_ROWS, BRANCHES), np.float32), np.zeros(BLOCK_ROWS, np.float32)
+            for row in own:
                 more = np.frombuffer(row["seen"], np.float32)
                 total[more > 0] += np.frombuffer(row["change"], np.float16).reshape(-1, BRANCHES) * more[more > 0, None]
                 seen += more
-        for block, (total, seen) in sums.items():
-            yield _block(block, total[seen > 0] / seen[seen > 0, None], seen)
-
-    schema = "block int, change binary, seen binary"
-    rows = text_rows(docs)
-    tasks = min(spark.sparkContext.defaultParallelism, -(-rows.rdd.getNumPartitions() // TASK_PARTS))
-    found = rows.coalesce(max(1, tasks)).mapInArrow(learn, schema).repartition("block").mapInArrow(add, schema)
-    merged = start.copy()
+            yield _block(block, 0, total[seen > 0] / seen[seen > 0, None], seen)
+
+    schema = "block int, shard int, change binary, seen binary"
+    place = F.xxhash64("doc_id", "text")
+    rows = (text_rows(docs).where(_of_training(F.col("doc_id")))
+            .where(F.pmod(F.crc32(F.concat(F.lit("part "), _id_text(F.col("doc_id"))).cast("binary")), F.lit(parts)) == part)
+            .select(F.pmod(place, F.lit(shards)).cast("int").alias("shard"), place.alias("place"), "doc_id", "text"))
+    found = (rows.repartition("shard").sortWithinPartitions("shard", "place", "doc_id").select("shard", "text").mapInArrow(learn, schema)
+             .repartition("block").sortWithinPartitions("block", "shard").mapInArrow(add, schema))
     for row in found.collect():  # no more than the table's blocks
         at = np.flatnonzero(np.frombuffer(row.seen, np.float32)) + row.block * BLOCK_ROWS
-        merged[at] += np.frombuffer(row.change, np.float16).reshape(-1, BRANCHES)
-    weights.unpersist()
-    return merged
+        start[at] += np.frombuffer(row.change, np.float16).reshape(-1, BRANCHES)
+    weights.destroy()
 
 
-def _block(block: int, change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+def _block(block: int, shard: int, change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
     """How the rows of a block of the weight table that saw anything changed, and how often each row did."""
-    return pa.record_batch([pa.array([block], pa.int32()), pa.array([change.astype(np.float16).tobytes()]), pa.array([seen.tobytes()])],
-                           names=["block", "change", "seen"])
+    return pa.record_batch([pa.array([block], pa.int32()), pa.array([shard], pa.int32()), pa.array([change.astype(np.float16).tobytes()]), pa.array([seen.tobytes()])],
+                           names=["block", "shard", "change", "seen"])
 
 
-def score_documents(docs: DataFrame, rounds: int = 3, known_words: int = KNOWN_WORDS) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 3, known_words: int = KNOWN_WORDS, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Learn from the training documents and score every whole text.
 
     Returns doc_id, held_out (not learned from), n_tokens (words and the end), n_known (tokens seen in training),
     train_tokens, base_score (log10 probability by smoothed word counts) and score (log10 probability by the model).
     Counts cover all training documents, and in `rounds` rounds the model learns from each of them once. It tells apart
     the `known_words` most frequent words, which every task holds, and up to as many groups of rarer words. A rare word
-    has its group's probability, shared out by the words' counts. As context, every word counts as itself.
+    has its group's probability, shared out by the words' counts. As context, every word counts as itself. In each
+    round the documents are learned from in shards of about `shard_tokens` words.
 
-    A null or empty text has only the end. Repeated rows stay. Without training documents every word is unseen."""
+    A null or empty text has only the end. Repeated rows stay; a null doc_id counts as the text "None". Without training documents every word is unseen."""
     spark = docs.sparkSession
     out = run_dir(spark, "language_model")
     count_words(docs).write.parquet(f"{out}/counts")
@@ -295,9 +310,11 @@ def score_documents(docs: DataFrame, rounds: int = 3, known_words: int = KNOWN_W
     vocabulary = Vocabulary([w for _, w in found], np.array([n for n, _ in found], np.int64), rare, totals.tokens, totals.distinct)
     shared = spark.sparkContext.broadcast(vocabulary)
     weights = np.zeros((vocabulary.table_rows(), BRANCHES), np.float32)
+    shards = max(1, round(totals.tokens / (rounds * shard_tokens)))
     for part in range(rounds):
-        weights = train_round(docs, shared, weights, part, rounds)
+        train_round(docs, shared, weights, part, rounds, shards)
     trained = spark.sparkContext.broadcast(weights)
+    del weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = shared.value, TaskContext.get().partitionId() << 40

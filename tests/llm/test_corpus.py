@@ -163,6 +163,18 @@ def test_language_model_learns_from_all_words(spark, known_words):
     assert held.score > held.base + math.log10(2)
 
 
+def test_language_model_does_not_depend_on_partitions(spark):
+    random = np.random.default_rng(6)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in random.integers(0, 60, 90))) for i in range(700)] + [(None, "a1 b1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for parts, shuffled in ((2, 8), (11, 3)):
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+        found.append({r.doc_id: r.score for r in language_model.score_documents(docs.repartition(parts), shard_tokens=10_000).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 @pytest.mark.parametrize("groups", [1, 40])
 def test_model_probabilities_add_up(groups):
     vocabulary = language_model.Vocabulary([f"w{i}" for i in range(300)], np.arange(300, 0, -1), np.full(groups, 30.0), 60_000, 900)
