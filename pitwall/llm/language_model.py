@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
+import functools
 import itertools
 import zlib
 from collections import Counter
@@ -72,18 +72,24 @@ class OutcomeTree:
 
     def __init__(self, weights: np.ndarray):
         leaves = len(weights)
-        heap = [(w, i) for i, w in enumerate(weights.tolist())]
-        heapq.heapify(heap)
         nodes = max(1, -(-(leaves - 1) // (BRANCHES - 1)))
         parent, branch = np.zeros(leaves + nodes, np.int64), np.zeros(leaves + nodes, np.int8)
         share = np.zeros((nodes, BRANCHES))
-        # The first node takes what is left over, so that all others are full.
+        # Leaves in ascending order and nodes as they are made both get heavier, so the lightest is always the next of one
+        # of them. The first node takes what is left over, so that all others are full.
+        order, made = np.argsort(weights, kind="stable").tolist(), []
+        light, leaf, inner = weights.tolist(), 0, 0
         taken = leaves - (nodes - 1) * (BRANCHES - 1)
         for node in range(nodes):
-            below = [heapq.heappop(heap) for _ in range(taken)]
-            for k, (weight, i) in enumerate(below):
+            total = 0.0
+            for k in range(taken):
+                if inner < len(made) and (leaf == leaves or made[inner] < light[order[leaf]]):
+                    i, weight, inner = leaves + inner, made[inner], inner + 1
+                else:
+                    i, weight, leaf = order[leaf], light[order[leaf]], leaf + 1
                 parent[i], branch[i], share[node, k] = node, k, weight
-            heapq.heappush(heap, (sum(w for w, _ in below), leaves + node))
+                total += weight
+            made.append(total)
             taken = BRANCHES
         self.start = np.log(np.maximum(share / share.sum(axis=1, keepdims=True), 1e-26)).astype(np.float32)
         steps, at = [], np.arange(leaves)
@@ -120,12 +126,16 @@ class Vocabulary:
     distinct: int
 
     def __post_init__(self) -> None:
-        self.place = {w: i for i, w in enumerate(self.words)}
         self.scale = self.tokens + 0.5 * (self.distinct + 1)
         self.log_base = np.log10((np.append(self.counts, 0) + 0.5) / self.scale)
         self.log_rare = np.log10((self.rare + 0.5) / self.scale)
         self.tree = OutcomeTree(np.concatenate([self.counts, self.rare]) + 0.5)
 
+    @functools.cached_property
+    def place(self) -> dict[str, int]:
+        """The outcome of each word; made where it is first asked for, so it need not be sent."""
+        return {w: i for i, w in enumerate(self.words)}
+
     def table_rows(self) -> int:
         """Rows of the model's weight table: the power of two that has one for each outcome."""
         return 1 << max(12, (len(self.words) + len(self.rare) - 1).bit_length())
@@ -309,7 +319,8 @@ def score_documents(docs: DataFrame, rounds: int = 3, known_words: int = KNOWN_W
         rare[sums.column("group").to_numpy()] = sums.column("n").to_numpy()
     vocabulary = Vocabulary([w for _, w in found], np.array([n for n, _ in found], np.int64), rare, totals.tokens, totals.distinct)
     shared = spark.sparkContext.broadcast(vocabulary)
-    weights = np.zeros((vocabulary.table_rows(), BRANCHES), np.float32)
+    weights, scale = np.zeros((vocabulary.table_rows(), BRANCHES), np.float32), vocabulary.scale
+    del vocabulary, found, top
     shards = max(1, round(totals.tokens / (rounds * shard_tokens)))
     for part in range(rounds):
         train_round(docs, shared, weights, part, rounds, shards)
@@ -341,15 +352,17 @@ def score_documents(docs: DataFrame, rounds: int = 3, known_words: int = KNOWN_W
     text_rows(docs).mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
                                "base_score double, score double, tail array<string>"
                                ).write.parquet(f"{out}/scored")
+    shared.destroy()
+    trained.destroy()
     scored = spark.read.parquet(f"{out}/scored")
     # Words too rare for the shared list get their counts by a join.
     rare = scored.select("row", F.explode("tail").alias("word"))
     c = F.coalesce("n", F.lit(0))
     rest = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.count_if(c > 0).alias("more_known"), F.sum(F.log10((c + 0.5) / F.lit(vocabulary.scale))).alias("more_base"))
+        F.count_if(c > 0).alias("more_known"), F.sum(F.log10((c + 0.5) / F.lit(scale))).alias("more_base"))
     none = F.lit(0)
     return scored.drop("tail").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        F.lit(totals.tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_base", none)).alias("base_score"),
         (F.col("score") + F.coalesce("more_base", none)).alias("score"))
