@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import ms_to_s, place_label, safe_div
+from pitwall.operators.stints import with_stints
 
 
 def valid_race_laps(current: DataFrame) -> DataFrame:
@@ -112,17 +113,12 @@ def sector_consistency(current: DataFrame, modes: DataFrame | None = None) -> Da
 
 def stint_pace(current: DataFrame, pit_stops: DataFrame, modes: DataFrame | None = None) -> DataFrame:
     """Clean-air pace and mean tyre age of each stint, the laps between two
-    pit stops. A driver's stops in one race are a short list, joined to the
-    driver's laps. Repeated stops count once."""
-    stops = pit_stops.groupBy("race_id", "driver").agg(F.collect_set("in_lap").alias("stops"))
+    pit stops."""
     clean = clean_air_laps(current, modes).select("race_id", "driver", "lap_number", "lap_ms")
-    before = F.filter(F.coalesce("stops", F.array().cast("array<int>")), lambda lap: lap < F.col("lap_number"))
-    laps = clean.join(stops, ["race_id", "driver"], "left").withColumn("before", before)
-    age = F.col("lap_number") - F.coalesce(F.array_max("before"), F.lit(0))
-    return (laps.groupBy("race_id", "driver", (F.size("before") + 1).alias("stint_no"))
+    return (with_stints(clean, pit_stops).groupBy("race_id", "driver", "stint_no")
             .agg(F.min("lap_number").alias("first_lap"), F.max("lap_number").alias("last_lap"),
                  F.count(F.lit(1)).alias("clean_laps"), ms_to_s(F.avg("lap_ms")).alias("pace_s"),
-                 F.avg(F.when(F.col("lap_ms").isNotNull(), age)).alias("mean_tyre_age")))
+                 F.avg(F.when(F.col("lap_ms").isNotNull(), F.col("tyre_age"))).alias("mean_tyre_age")))
 
 
 def pace_leaderboard(pace: DataFrame) -> DataFrame:

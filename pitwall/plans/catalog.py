@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import apply_defaults, run_dir, shared_dir
-from pitwall.operators import calendar, clean_air, laps as lapops, roster, weather, wet
+from pitwall.operators import calendar, clean_air, laps as lapops, racecraft, roster, stints, weather, weekend, wet
 from pitwall.plans import features as feat
-from pitwall.plans import prediction as pred
+from pitwall.plans import prediction as pred, refresh, walk_forward
 from pitwall.plans.presets import PRESETS
 from pitwall.sources import lap_store
 from pitwall.sources.forecasts import forecast_slots
@@ -313,6 +313,45 @@ def stint_pace(spark: SparkSession, base: str) -> DataFrame:
     return clean_air.stint_pace(cur, t.pit_stops, _modes(cur))
 
 
+def tyre_wear(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds a lap gets slower with each lap of tyre age, per race and compound."""
+    t = _tables(spark, base)
+    return stints.tyre_wear(_race_current(t), t.pit_stops)
+
+
+def pace_breaks(spark: SparkSession, base: str, penalty: float = 1.0) -> DataFrame:
+    """Every tyre stint cut into stretches of steady pace."""
+    t = _tables(spark, base)
+    return stints.pace_breaks(_race_current(t), t.pit_stops, penalty)
+
+
+def race_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Gaps to the leader and to the car ahead at the end of every race lap."""
+    return racecraft.race_gaps(_race_current(_tables(spark, base)))
+
+
+def dirty_air_cost(spark: SparkSession, base: str, gap_s: float = 2.0) -> DataFrame:
+    """How much slower each driver's laps are when begun close behind another car."""
+    cur = _race_current(_tables(spark, base))
+    return racecraft.dirty_air_cost(cur, gap_s, _modes(cur))
+
+
+def weekend_overview(spark: SparkSession, base: str) -> DataFrame:
+    """One row per race and driver with what all sources say about the weekend."""
+    t = _tables(spark, base)
+    return weekend.weekend_overview(_current(t), t.qualifying, t.entries, t.results, t.pit_stops, _pace(t))
+
+
+def qualifying_from_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The qualifying list from the timing feed beside the typed one. The times to use are also written in the form of
+    the qualifying table, so that a run can read them instead of the typed list."""
+    t = _tables(spark, base)
+    found = weekend.qualifying_from_feed(lapops.current_laps(t.laps.where(F.col("session") == "Q")), t.qualifying).checkpoint()
+    out = out or run_dir(spark, "qualifying_from_feed")
+    found.select("race_id", "driver", "quali_s").write.mode("overwrite").parquet(f"{out}/qualifying.parquet")
+    return found
+
+
 def forecast_coverage(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return weather.forecast_coverage(t.forecasts, t.races)
@@ -468,6 +507,65 @@ def pooled_race_model(spark: SparkSession, base: str, preset: str = DEFAULT_PRES
         "predicted_rank")
 
 
+def walk_forward_forecast(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET, out: str | None = None) -> DataFrame:
+    """Forecast every season's races from earlier seasons only, beside the lap times driven. The seasons' models and
+    mean errors are written to ``out``."""
+    t = _tables(spark, base)
+    laps = _race_laps(t)
+    inputs = feat.race_inputs(laps, t.races, t.qualifying, t.entries, t.team_points, t.results, t.forecasts)
+    out = out or run_dir(spark, f"walk_forward_{preset}")
+    found = walk_forward.walk_forward_forecast(feat.feature_table(inputs, preset), preset, t.races,
+                                               walk_forward.driven_laps(laps), f"{out}/models").checkpoint()
+    write_result(walk_forward.season_errors(found), f"{out}/season_errors")
+    return found.select(*walk_forward.FORECAST_COLUMNS)
+
+
+def prediction_range(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
+    """Every prediction of a preset with an 80% range from the errors of earlier ones."""
+    t = _tables(spark, base)
+    laps = _race_laps(t)
+    inputs = feat.race_inputs(laps, t.races, t.qualifying, t.entries, t.team_points, t.results, t.forecasts)
+    return walk_forward.prediction_range(pred.predict_races(inputs, [preset]).checkpoint(), t.races, walk_forward.driven_laps(laps))
+
+
+def refresh_predictions(t: Tables, batch: DataFrame, store: str, quarantine: str, out: str, preset: str) -> DataFrame:
+    """Merge a batch of lap messages into the store and republish the predictions of races whose features changed.
+
+    Only races that depend on laps in the batch are looked at, and only the laps these need are read. Returns
+    refresh.changed_races; the published tables in ``out`` then equal a full run's."""
+    spark = t.spark
+    touched = batch.where(F.col("session") == "R").select("race_id").distinct()
+    # Both lists are bounded by the calendar.
+    affected = feat.races_affected(t.races, touched).checkpoint()
+    needed = [r.race_id for r in feat.races_needed(t.races, affected).collect()]
+
+    def inputs() -> DataFrame:
+        laps = _race_current(t, needed, store)
+        roster = t.qualifying.join(affected, "race_id", "left_semi")
+        return feat.race_inputs(laps, t.races, roster, t.entries, t.team_points, t.results, t.forecasts).checkpoint()
+
+    before = feat.feature_table(inputs(), preset).checkpoint()
+    lap_store.upsert(spark, batch, store, quarantine)
+    merged = inputs()
+    changes = refresh.changed_races(before, feat.feature_table(merged, preset)).checkpoint()
+    covered = changes.select(F.lit(preset).alias("preset"), "race_id")
+    if not covered.isEmpty():
+        publish_predictions(spark, pred.predict_races(merged.join(covered, "race_id", "left_semi"), [preset]), out, covered)
+    return changes
+
+
+def prediction_refresh(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET, cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
+    """Publish predictions from the laps received before a cut-off, then bring them up to date with the later ones."""
+    t = _tables(spark, base)
+    out = run_dir(spark, "prediction_refresh")
+    store, bad, received = f"{out}/store", f"{out}/quarantine", F.col("received_at") < F.lit(cutoff).cast("timestamp")
+    lap_store.ingest(t.laps.where(received), store, bad)
+    inputs = feat.race_inputs(_race_current(t, store=store), t.races, t.qualifying, t.entries, t.team_points, t.results, t.forecasts)
+    publish_predictions(spark, pred.predict_races(inputs.checkpoint(), [preset]), out,
+                        t.races.select(F.lit(preset).alias("preset"), "race_id"))
+    return refresh_predictions(t, t.laps.where(~received), store, bad, out, preset)
+
+
 # ------------------------------------------------------------- entry points
 
 def race_prediction_run(spark: SparkSession, base: str, season: int | None = None,

@@ -86,6 +86,20 @@ def races_needed(races: DataFrame, race_ids: DataFrame) -> DataFrame:
             .union(wet.select(F.col("dry_race_id").alias("race_id"))).distinct())
 
 
+def races_affected(races: DataFrame, touched: DataFrame) -> DataFrame:
+    """The races whose inputs may change with the laps of ``touched`` races, the reverse of races_needed: those with one
+    of these as history race, and those of a series from the date of the first wet race whose index has changed."""
+    history = (history_race_map(races).join(touched.select(F.col("race_id").alias("history_race_id")), "history_race_id", "left_semi")
+               .select("race_id"))
+    pairs = dry_reference(races)
+    changed = (pairs.join(touched.select(F.col("race_id").alias("wet_race_id")), "wet_race_id", "left_semi")
+               .union(pairs.join(touched.select(F.col("race_id").alias("dry_race_id")), "dry_race_id", "left_semi").select(*pairs.columns))
+               .select(F.col("wet_race_id").alias("race_id")))
+    first = (races.join(changed, "race_id", "left_semi").groupBy("series").agg(F.min("race_date").alias("changed_from")))
+    wet = races.join(first, "series").where(F.col("race_date") >= F.col("changed_from")).select("race_id")
+    return history.union(wet).distinct()
+
+
 def race_inputs(current: DataFrame | None, races: DataFrame, qualifying: DataFrame, entries: DataFrame,
                 team_points: DataFrame, results: DataFrame, forecasts: DataFrame,
                 laps: LapInputs | None = None) -> DataFrame:

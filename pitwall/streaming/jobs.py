@@ -18,6 +18,7 @@ from pitwall.streaming.live import (ForecastFeedJob, LapFeedJob, LivePredictionJ
 MEAN_LAP_COLUMNS = ["race_id", "session", "driver", "laps", "mean_lap_s", "complete_laps", "mean_complete_lap_s"]
 PACE_COLUMNS = ["race_id", "driver", "compound", "clean_laps", "pace_s", "pace_s_per_km"]
 ORDER_COLUMNS = ["race_id", "driver", "laps_done", "last_end_ms", "running_pos"]
+SILENCE_COLUMNS = ["race_id", "driver", "silent_from_ms", "last_lap", "resumed_ms", "silent_s"]
 QUALITY_COLUMNS = ["race_id", "session", "messages", "repeated_messages", "corrected_laps", "bad_messages",
                    "current_laps", "null_lap_time", "null_any_sector", "not_accurate", "null_position",
                    "null_compound"]
@@ -60,6 +61,12 @@ def live_running_order(spark: SparkSession, base: str) -> DataFrame:
         "running_pos", F.col("running_pos").cast("int"))
 
 
+def live_stopped_cars(spark: SparkSession, base: str) -> DataFrame:
+    """Alarms for cars that send no laps while their race goes on. Every batch judges the races it touches anew, so an
+    alarm comes up while the car stays silent, and goes when late laps disprove it."""
+    return _live_view(spark, base, "stopped_cars", SILENCE_COLUMNS)
+
+
 def live_lap_quality(spark: SparkSession, base: str) -> DataFrame:
     return _live_view(spark, base, "lap_quality", QUALITY_COLUMNS)
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators import clean_air, laps as lapops
+from pitwall.operators import clean_air, laps as lapops, racecraft
 from pitwall.operators.weather import race_weather
 from pitwall.sources import lap_store
 from pitwall.sources.forecasts import forecast_slots
@@ -166,6 +166,7 @@ def lap_views(races: DataFrame) -> dict[str, View]:
         "mean_lap_time": View(lapops.mean_lap_time),
         "clean_air_pace": View(lambda cur: clean_air.clean_air_pace(cur, races)),
         "running_order": View(running_order),
+        "stopped_cars": View(racecraft.stopped_cars),
         "lap_quality": View(lapops.lap_quality_report, from_messages=True),
     }
 

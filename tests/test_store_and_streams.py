@@ -13,7 +13,7 @@ from pitwall.sources import lap_store
 from pitwall.sources.tables import LAP_COLUMNS, read_table
 from pitwall.streaming.live import ForecastFeedJob, LapFeedJob, lap_views, read_view
 from pitwall.operators.weather import race_weather_from_forecasts
-from pitwall.operators import clean_air
+from pitwall.operators import clean_air, racecraft
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +105,8 @@ def test_lap_stream_resumes_after_stop(spark, odd_laps, scratch):
     assert_same(read_view(spark, job.view_path("mean_lap_time"), mean.columns), mean.toPandas())
     pace = clean_air.clean_air_pace(current, races)
     assert_same(read_view(spark, job.view_path("clean_air_pace"), pace.columns), pace.toPandas())
+    silent = racecraft.stopped_cars(current)
+    assert_same(read_view(spark, job.view_path("stopped_cars"), silent.columns), silent.toPandas())
     quality = lapops.lap_quality_report(odd_laps)
     assert_same(read_view(spark, job.view_path("lap_quality"), quality.columns), quality.toPandas())
     quarantined = spark.read.parquet(f"{scratch}/out/quarantine")
