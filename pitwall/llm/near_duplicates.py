@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from math import comb
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.config import run_dir
 from pitwall.llm.components import connected_components
 from pitwall.llm.embeddings import block_pairs
-from pitwall.llm.text_rows import text_rows, texts_of
+from pitwall.llm.text_rows import text_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BANDS, BAND_ROWS = 25, 5
@@ -92,6 +93,24 @@ def likely_pairs(values: np.ndarray, a: np.ndarray, b: np.ndarray, least: list[i
     return a, b
 
 
+def pairs_within(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all pairs in the same group; the numbers of the groups stand together."""
+    ends = np.searchsorted(groups, groups, side="right")
+    later = ends - np.arange(len(groups)) - 1
+    a = np.repeat(np.arange(len(groups)), later)
+    return a, a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
+
+
+def smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each position the smallest id that the links between positions a and b lead to."""
+    near, before = ids.copy(), None
+    while before is None or (before != near).any():
+        before = near.copy()
+        np.minimum.at(near, a, before[b])
+        np.minimum.at(near, b, before[a])
+    return near
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each two sets share, exactly: a matrix product over the n-grams found in more than one set."""
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -116,38 +135,70 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0
     are what blanks and the controls 9 to 13 part, as written. n_links counts the other documents that a document links
     with; class_id is the smallest doc_id reachable by links.
 
-    Texts with the same n-grams are compared as one. Texts that agree in a band of MinHash values form candidate groups;
-    within a group every pair is compared, in blocks, so that no task holds a large group. A pair is dropped once the
-    probability that it reaches the threshold is below `tolerance`; the others are verified on all their n-grams.
+    Texts with the same n-grams are compared as one. Two texts that agree in a band of MinHash values are a candidate
+    pair. Its values are compared step by step, and it is dropped once the probability that it reaches the threshold is
+    below `tolerance`. What the other pairs connect is verified on all n-grams, each group in blocks, so that no task
+    holds a large one. Texts that are merely alike thus don't chain into groups.
 
-    A text without words links with nothing. Rows that share a doc_id and a text count as copies."""
+    A text without words links with nothing. Repeated rows and rows that share a doc_id are documents of their own. A
+    document without id is linked and counted too; its class_id is null if no document of its class has an id."""
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "near_duplicates")
     least = least_matches(threshold, tolerance)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, band = Shingler(words), np.arange(BANDS, dtype=np.uint64)
-        for doc_ids, texts in texts_of(batches):
-            keys, bands = [], []
+        for batch in filter(len, batches):
+            texts = batch.column("text").to_pylist()
+            keys, bands, values = [], [], []
             for text in texts:
                 found = shingler.shingles(text)
                 keys.append(xxhash.xxh3_128_hexdigest(found.tobytes()) if len(found) else None)
-                mixed = band.copy()
-                for column in shingler.minhash(found).reshape(BANDS, BAND_ROWS).T:
+                mixed, least_values = band.copy(), shingler.minhash(found)
+                values.append(least_values.tobytes())
+                for column in least_values.reshape(BANDS, BAND_ROWS).T:
                     mixed = (mixed ^ (mixed >> np.uint64(31))) * MIX + column
                 bands.append((mixed * MIX).view(np.int64))
-            yield pa.record_batch([doc_ids, pa.array(keys, pa.string()), pa.ListArray.from_arrays(
-                pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(np.concatenate(bands)))], names=["doc_id", "key", "bands"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("mark"), pa.array(keys, pa.string()), pa.array(values), pa.ListArray.from_arrays(
+                pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(np.concatenate(bands)))], names=["doc_id", "mark", "key", "values", "bands"])
 
-    text_rows(docs).mapInArrow(sketch, "doc_id long, key string, bands array<long>").write.parquet(f"{out}/sketches")
+    marked = text_rows(docs).select("*", F.xxhash64("text").alias("mark"))
+    marked.mapInArrow(sketch, "doc_id long, mark long, key string, values binary, bands array<long>").write.parquet(f"{out}/sketches")
     sketches = spark.read.parquet(f"{out}/sketches")
-    sketches.where("key is not null").groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands")).write.parquet(f"{out}/distinct")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("first")
+    (sketches.where("key is not null").groupBy("key").agg(first, F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("values").alias("values"))
+     .select(F.monotonically_increasing_id().alias("id"), "key", "first.doc_id", "first.mark", "copies", "bands", "values").write.parquet(f"{out}/distinct"))
     distinct = spark.read.parquet(f"{out}/distinct")
 
-    buckets = distinct.select("id", F.explode("bands").alias("band"))
-    hubs = buckets.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = connected_components(buckets.join(hubs, "band").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    members = distinct.join(groups, F.col("id") == F.col("node")).select("id", "key", "copies", F.col("component").alias("group"))
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Which texts the likely pairs connect, for many small tasks of block_pairs at once."""
+        waiting: list[pa.Table] = []
+        for batch in itertools.chain(batches, [None]):
+            waiting += [pa.Table.from_batches([batch])] if batch is not None else []
+            table = pa.concat_tables(waiting).combine_chunks() if waiting else None
+            if table is None or not len(table) or batch is not None and len(table) < COLUMNS:
+                continue
+            keys = np.column_stack([table.column(c).to_numpy() for c in ("band", "first", "second")])
+            starts = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
+            # The last task may go on in the next batch.
+            ready = len(table) if batch is None else int(np.flatnonzero(starts)[-1])
+            waiting = [table.slice(ready)]
+            ids, own = (table.column(c).to_numpy()[:ready] for c in ("id", "own"))
+            values = np.frombuffer(b"".join(table.column("values").slice(0, ready).to_pylist()), np.uint16).reshape(-1, HASHES)
+            a, b = pairs_within(np.cumsum(starts[:ready]))
+            apart = (keys[a, 1] == keys[a, 2]) | (own[a] != own[b])
+            a, b = likely_pairs(values, a[apart], b[apart], least)
+            near = smallest_linked(ids, a, b)
+            found = near < ids
+            yield pa.record_batch([ids[found], near[found]], names=["a", "b"])
+
+    buckets = distinct.select("id", "values", F.explode("bands").alias("band"))
+    shared = distinct.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count("*").alias("rows")).where("rows > 1")
+    task = ["band", "first", "second"]
+    placed = block_pairs(buckets, shared, ["band"], F.xxhash64("id"), BLOCK).repartition(*task).sortWithinPartitions(*task)
+    placed.select(*task, "own", "id", "values").mapInArrow(likely, "a long, b long").write.parquet(f"{out}/likely")
+    groups = connected_components(spark.read.parquet(f"{out}/likely"))
+    members = distinct.join(groups, F.col("id") == F.col("node")).select(
+        "id", "key", "copies", F.col("component").alias("group"), F.col("doc_id").alias("own_id"), F.col("mark").alias("own_mark"))
 
     def reshingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
@@ -157,7 +208,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0
             yield pa.record_batch([batch.column("group"), batch.column("id"), batch.column("copies"), pa.array(found, pa.binary())],
                                   names=["group", "id", "copies", "shingles"]).filter(pa.array(same, pa.bool_()))
 
-    texts = text_rows(docs).join(members, F.col("doc_id") == F.col("id")).select("group", "id", "copies", "key", "text")
+    # The text of one document for each; a row that comes twice is dropped when its group is verified.
+    same_row = (F.col("mark") == F.col("own_mark")) & F.col("doc_id").eqNullSafe(F.col("own_id"))
+    texts = marked.join(members, same_row).select("group", "id", "copies", "key", "text")
     sets = texts.mapInArrow(reshingle, "group long, id long, copies long, shingles binary")
     placed = block_pairs(sets, members.groupBy("group").agg(F.count("*").alias("rows")), ["group"], F.xxhash64("id"), BLOCK)
 
@@ -180,11 +233,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0
             linked = shared >= threshold * (sizes[a] + sizes[b] - shared) - 1e-9
             a, b = a[linked], b[linked]
             links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-            before = None
-            while before is None or (before != near).any():
-                before = near.copy()
-                np.minimum.at(near, a, before[b])
-                np.minimum.at(near, b, before[a])
+            near = smallest_linked(ids, a, b)
         some = links > 0
         return pa.table({"id": ids[some], "links": links[some].astype(np.int64), "near_id": near[some]})
 
@@ -192,9 +241,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0
     links = spark.read.parquet(f"{out}/links")
     classes = connected_components(links.select(F.col("id").alias("a"), F.col("near_id").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    by_key = (distinct.select("key", "id", "copies").join(counts, "id", "left").join(classes, F.col("id") == F.col("node"), "left")
-              .select("key", F.coalesce("component", "id").alias("class_id"),
-                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+    linked = (distinct.select("key", "id", "copies", "doc_id").join(counts, "id", "left").join(classes, F.col("id") == F.col("node"), "left")
+              .select("key", "doc_id", F.coalesce("component", "id").alias("class"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+    by_key = linked.join(linked.groupBy("class").agg(F.min("doc_id").alias("class_id")), "class").select("key", "class_id", "n_links")
     alone = sketches.where("key is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return sketches.select("doc_id", "key").join(by_key, "key").select("doc_id", "class_id", "n_links").union(alone)
 

@@ -63,6 +63,32 @@ def test_near_duplicates_against_all_pairs(docs, texts):
     assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == sorted(set(best.values()))
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    random = np.random.default_rng(4)
+    one, other = _words(random, 200), _words(random, 200)
+    rows = [(None, one), (5, one + " x"), (5, one + " y"), (7, one + " z"), (8, other), (8, other), (None, "alone it stands"), (None, None)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in found) == [
+        (0, 0, 0), (0, 0, 0), (0, 5, 3), (5, 5, 3), (5, 5, 3), (7, 5, 3), (8, 8, 1), (8, 8, 1)]
+
+
+def test_half_similar_texts_do_not_chain(spark, monkeypatch):
+    """Each text shares half of its words with the next. Most neighbours share a band, but no group comes of it."""
+    random = np.random.default_rng(9)
+    words = _words(random, 60 * 301).split()
+    docs = spark.createDataFrame([(i, " ".join(words[60 * i:60 * i + 180])) for i in range(299)], "doc_id long, text string")
+    links = []
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda x: links.append(x.count()) or connected_components(x))
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert all((r.class_id, r.n_links) == (r.doc_id, 0) for r in found) and len(found) == 299
+    assert links == [0, 0]
+
+
+def test_pairs_within_groups():
+    groups = np.array([3, 3, 3, 5, 6, 6])
+    assert list(zip(*map(np.ndarray.tolist, near_duplicates.pairs_within(groups)), strict=True)) == [(0, 1), (0, 2), (1, 2), (4, 5)]
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     least = near_duplicates.least_matches(0.8, 1e-6)
     assert least[0] == 0 and all(0.4 * k < least[k] < 0.8 * k for k in range(100, 126))
