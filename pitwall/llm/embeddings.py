@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pitwall.llm.components import connected_components
 from pitwall.llm.text_rows import bound_batches
 
 BLOCK = 1024
+LEAST_PIVOTS, MOST_PIVOTS = 256, 2048
 
 
 def usable(vector: Column) -> Column:
@@ -57,18 +59,25 @@ def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
             return best
 
 
-def linked_vectors(vectors: DataFrame, threshold: float = 0.98, pivots: int = 256, prefix: int = 8,
+def pivots_for(rows: int) -> int:
+    """Reference vectors for a table: four times the root of its size, within the bounds that a task can hold. So lists
+    get longer more slowly than the table grows. Beyond the upper bound they grow with it and are compared in blocks."""
+    return min(MOST_PIVOTS, max(LEAST_PIVOTS, 4 * isqrt(rows)))
+
+
+def linked_vectors(vectors: DataFrame, threshold: float = 0.98, pivots: int | None = None, prefix: int = 12,
                    shared: int = 3) -> DataFrame:
     """(vec_id, n_links, component_id) of every row of `vectors` (vec_id, label, embedding).
 
     Two vectors link if their labels are equal and not null and their cosine is at least `threshold`. A vector is
-    described by its `prefix` nearest of `pivots` reference vectors (those with the smallest hashes of vec_id; a fixed
-    number, however large the table). Inverted lists hold the vectors of each label and pivot. Pairs that share at
+    described by its `prefix` nearest of `pivots` reference vectors (those with the smallest hashes of vec_id; by
+    default as many as pivots_for says). Inverted lists hold the vectors of each label and pivot. Pairs that share at
     least `shared` pivots are verified in double precision, once each, in the list of the first pivot they share.
     Exact copies are compared as one and count as links of each other.
 
     Vectors that are null, zero or hold null or non-finite components, or have no label, link with nothing: n_links 0,
-    component_id their own vec_id. component_id is the smallest vec_id reachable by links."""
+    component_id their own vec_id. Rows that share a vec_id but differ in their vectors don't link with each other.
+    component_id is the smallest vec_id reachable by links."""
     spark = vectors.sparkSession
     bound_batches(spark)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label"), F.col("embedding").cast("array<double>"))
@@ -81,7 +90,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, pivots: int = 25
     keyed.groupBy("key", "key2").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("label").alias("label"),
                                      F.first("embedding").alias("embedding")).write.parquet(f"{out}/distinct")
     distinct = spark.read.parquet(f"{out}/distinct").withColumn("width", F.size("embedding"))
-    chosen = {}
+    pivots, chosen = pivots or pivots_for(distinct.count()), {}
     for row in distinct.select("width", "embedding", "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect():
         chosen.setdefault(row.width, []).append(row.embedding)
     points = {w: unit_rows(pa.array(v)) for w, v in chosen.items()}

@@ -36,14 +36,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24),
 )
-# Credentials with a fixed public form, beside the general ones.
+# Credentials with a fixed public form, beside the general ones. What may come before a mandatory part is bounded, so that
+# a long text without that part is read once and not once from every place in it.
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("github", r"\bgh[oprsu]_[A-Za-z0-9]+", 40),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("jwt", r"\beyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"\b[a-z][a-z0-9+.-]*://[^\s:/@]+:[^\s:/@]+@"),
+    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{1,2000}\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("url_login", r"\b[a-z][a-z0-9+.-]{0,30}://[^\s:/@]+:[^\s:/@]+@"),
 )
 
 MOST_ALTERNATIVES = 64
