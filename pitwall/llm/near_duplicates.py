@@ -191,10 +191,12 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0
             found = near < ids
             yield pa.record_batch([ids[found], near[found]], names=["a", "b"])
 
-    buckets = distinct.select("id", "values", F.explode("bands").alias("band"))
+    buckets = distinct.select("id", F.explode("bands").alias("band"))
     shared = distinct.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count("*").alias("rows")).where("rows > 1")
     task = ["band", "first", "second"]
-    placed = block_pairs(buckets, shared, ["band"], F.xxhash64("id"), BLOCK).repartition(*task).sortWithinPartitions(*task)
+    # Most texts share no band, so the values follow only where there is something to compare.
+    placed = (block_pairs(buckets, shared, ["band"], F.xxhash64("id"), BLOCK).join(distinct.select("id", "values"), "id")
+              .repartition(*task).sortWithinPartitions(*task))
     placed.select(*task, "own", "id", "values").mapInArrow(likely, "a long, b long").write.parquet(f"{out}/likely")
     groups = connected_components(spark.read.parquet(f"{out}/likely"))
     members = distinct.join(groups, F.col("id") == F.col("node")).select(
