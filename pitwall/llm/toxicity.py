@@ -116,9 +116,10 @@ def fit_severity(features: list[np.ndarray], toxic: np.ndarray, most_words: int
 def train_severity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> SeverityModel:
     """Fit on at most `examples` labelled documents (columns doc_id, toxic 0/1), those with the smallest hashes.
 
-    Only that bounded sample's word buckets reach the driver. Labels that are null are left out."""
+    Only that bounded sample's word buckets reach the driver. Labels that are null are left out; a document labelled
+    twice is toxic if either label says so."""
     sample = (labels.select(F.col("doc_id").cast("long").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
-              .dropna().dropDuplicates(["labelled"]).orderBy(F.xxhash64("labelled"), "labelled").limit(examples))
+              .dropna().groupBy("labelled").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("labelled"), "labelled").limit(examples))
     rows = text_rows(docs).join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("toxic", "text")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +135,8 @@ def train_severity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """(doc_id, severity, grade, toxic) of every whole text.
 
-    severity: expected grade, from 0 (harmless) to the highest. grade: the highest grade at least as likely as not.
+    severity: expected grade, from 0 (harmless) to the highest. Where the labels only say toxic or not, grades above 1
+    come from grade_examples, so severity then mostly says how many marking words a text holds. grade: the highest grade at least as likely as not.
     toxic: grade above 0. A null or empty text is harmless; repeated rows stay."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
