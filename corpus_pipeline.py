@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, folder) and gets what the stage before it kept. All but the last return the columns of
-`documents`. `folder` holds the other tables that a stage may need, such as the labels."""
+`documents`. `folder` holds the other tables that a stage may need, such as the labels.
+
+In every stage null texts count as empty, texts are read whole however long, further columns stay as they are, and an
+empty table gives an empty one. Repeated rows are documents of their own until near duplicates are removed."""
 
 from __future__ import annotations
 
