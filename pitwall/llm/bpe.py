@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from pitwall.llm.text_rows import bound_batches, columns_of, text_rows
-from pitwall.llm.token_ids import ID_TYPE, TextEncoder, default_tokenizer, shared_file
+from pitwall.llm.token_ids import ID_TYPE, TextEncoder, byte_spelled, default_tokenizer, shared_file
 
 PAIRS_KEPT = 300_000
 
@@ -155,7 +155,7 @@ class PrefixEncoder(TextEncoder):
         return ids[::-1]
 
     def _letters(self, words: list[str]) -> list[bytes]:
-        return [np.array(self.encode_piece(w.lower()), ID_TYPE).tobytes() if w.isascii() else self._parts(w) for w in words]
+        return [np.array(self.encode_piece(byte_spelled(w.lower())), ID_TYPE).tobytes() for w in words]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [self._parts(text) for text in texts]

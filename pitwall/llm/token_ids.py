@@ -41,6 +41,11 @@ def shared_file(spark, path: str):
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def byte_spelled(text: str) -> str:
+    """A text in the letters of its bytes; blanks stay blanks."""
+    return text if text.isascii() else codecs.charmap_decode(text.encode(), "strict", SPELLED)[0]
+
+
 class TextEncoder:
     """Encodes texts as the library does, without special tokens added and without truncation or padding.
 
@@ -105,9 +110,7 @@ class TextEncoder:
 
     def _letters(self, words: list[str]) -> list[bytes]:
         """Plain words go to the library in one long text, which is cut where words end."""
-        laid = " ".join(words).lower()
-        if not laid.isascii():
-            laid = codecs.charmap_decode(laid.encode(), "strict", SPELLED)[0]
+        laid = byte_spelled(" ".join(words).lower())
         ids = np.array(self.merges.encode_batch_fast([laid], add_special_tokens=False)[0].ids, ID_TYPE)
         cuts = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_TYPE.itemsize).tolist()
         raw = ids.tobytes()
