@@ -1,4 +1,4 @@
-"""Cars against each other on track: gaps, traffic and cars that fall silent."""
+"""Cars against each other on track: gaps, traffic, places lost in the pits and cars that fall silent."""
 
 from __future__ import annotations
 
@@ -47,6 +47,50 @@ def dirty_air_cost(current: DataFrame, gap_s: float = 2.0, modes: DataFrame | No
         .withColumn("cost_s", F.col("traffic_s") - F.col("clear_s")))
 
 
+def pit_stop_cost(current: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """For every pit stop its length, the other cars that ended a lap meanwhile (``cars_past``) and the places it cost:
+    the cars behind at the end of the lap before the stop's and ahead at the end of the lap after it.
+
+    A stop without both times has no length and no ``cars_past``. ``places_lost`` is null for a driver without an end of
+    either lap. Repeated stops count once."""
+    stop = ["race_id", "driver", "in_lap"]
+    stops = pit_stops.groupBy(*stop).agg(F.min(F.struct("pit_in_ms", "pit_out_ms")).alias("t")).select(*stop, "t.*")
+    ends = current.where((F.col("session") == "R") & F.col("lap_end_ms").isNotNull()).select("race_id", "driver", "lap_number", "lap_end_ms")
+    past = _ends_during(ends, stops).groupBy(*stop).agg(F.count_distinct("rival").alias("past"))
+
+    number = F.col("lap_number").cast("long")
+    around = (ends.select("race_id", "driver", F.explode(F.array(
+        F.struct((number + 1).alias("lap"), F.col("lap_end_ms").alias("before"), F.lit(None).cast("long").alias("after")),
+        F.struct((number - 1).alias("lap"), F.lit(None).cast("long").alias("before"), F.col("lap_end_ms").alias("after")))).alias("e"))
+        .groupBy("race_id", "driver", "e.lap").agg(F.min("e.before").alias("before"), F.min("e.after").alias("after"))
+        .where("before IS NOT NULL AND after IS NOT NULL"))
+    own = stops.select(*stop).join(around.withColumnRenamed("lap", "in_lap"), stop)
+    rivals = around.select("race_id", F.col("lap").alias("in_lap"), F.col("before").alias("rival_before"), F.col("after").alias("rival_after"))
+    # The rivals around one lap are no more than the grid, and the driver's own row is neither later nor earlier.
+    lost = own.join(rivals, ["race_id", "in_lap"]).groupBy(*stop).agg(
+        F.count_if((F.col("rival_before") > F.col("before")) & (F.col("rival_after") < F.col("after"))).alias("places_lost"))
+
+    length = F.col("pit_out_ms") - F.col("pit_in_ms")
+    return (stops.join(past, stop, "left").join(lost, stop, "left")
+            .select(*stop, ms_to_s(length).alias("stop_s"),
+                    F.when(length.isNotNull(), F.coalesce("past", F.lit(0))).alias("cars_past"), "places_lost"))
+
+
+def _ends_during(ends: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each stop with the other drivers (``rival``) who ended a lap after its beginning and not after its end.
+
+    Time is cut into cells at least as long as the stop, a power of two, so a stop lies in two cells at most. Laps are
+    dealt to cells of those lengths only that stops of their race have: nearly always one, as few stops last over a
+    minute. No stop is compared with a whole race."""
+    width = F.expr("shiftleft(1L, greatest(16, length(bin(pit_out_ms - pit_in_ms))))")
+    stops = stops.where("pit_out_ms > pit_in_ms").withColumn("width", width)
+    cells = stops.withColumn("cell", F.explode(F.expr("array_distinct(array(pit_in_ms div width, pit_out_ms div width))")))
+    dealt = (ends.join(stops.select("race_id", "width").distinct(), "race_id")
+             .select("race_id", "width", F.expr("lap_end_ms div width").alias("cell"), F.col("driver").alias("rival"), "lap_end_ms"))
+    return cells.join(dealt, ["race_id", "width", "cell"]).where(
+        "rival != driver AND lap_end_ms > pit_in_ms AND lap_end_ms <= pit_out_ms")
+
+
 def stopped_cars(current: DataFrame, quiet_s: float = 600.0) -> DataFrame:
     """Silences of over ``quiet_s`` seconds: times in a race at which a driver ended no lap while it went on.
 

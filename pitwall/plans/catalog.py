@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import apply_defaults, run_dir, shared_dir
-from pitwall.operators import calendar, clean_air, laps as lapops, racecraft, roster, stints, weather, weekend, wet
+from pitwall.operators import calendar, clean_air, laps as lapops, racecraft, roster, stints, strength, weather, weekend, wet
 from pitwall.plans import features as feat
 from pitwall.plans import prediction as pred, refresh, walk_forward
 from pitwall.plans.presets import PRESETS
@@ -336,6 +336,18 @@ def dirty_air_cost(spark: SparkSession, base: str, gap_s: float = 2.0) -> DataFr
     return racecraft.dirty_air_cost(cur, gap_s, _modes(cur))
 
 
+def pit_stop_cost(spark: SparkSession, base: str) -> DataFrame:
+    """What every pit stop cost: its length, the cars that went by and the places lost."""
+    t = _tables(spark, base)
+    return racecraft.pit_stop_cost(_race_laps(t), t.pit_stops)
+
+
+def driver_strength(spark: SparkSession, base: str) -> DataFrame:
+    """All drivers of a series on one scale, from the finishing orders of all its seasons."""
+    t = _tables(spark, base)
+    return strength.driver_strength(t.results, t.races)
+
+
 def weekend_overview(spark: SparkSession, base: str) -> DataFrame:
     """One row per race and driver with what all sources say about the weekend."""
     t = _tables(spark, base)
