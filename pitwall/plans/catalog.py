@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.config import apply_defaults, run_dir, shared_dir
 from pitwall.operators import calendar, clean_air, laps as lapops, racecraft, roster, stints, strength, weather, weekend, wet
 from pitwall.plans import features as feat
-from pitwall.plans import prediction as pred, refresh, walk_forward
+from pitwall.plans import new_circuits, prediction as pred, refresh, walk_forward
 from pitwall.plans.presets import PRESETS
 from pitwall.sources import lap_store
 from pitwall.sources.forecasts import forecast_slots
@@ -532,6 +532,16 @@ def walk_forward_forecast(spark: SparkSession, base: str, preset: str = DEFAULT_
     return found.select(*walk_forward.FORECAST_COLUMNS)
 
 
+def new_circuit_forecast(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rank the drivers of races that have no race of last season to learn from. The seasons' models and, by race, the
+    predictions are written to ``out``."""
+    t = _tables(spark, base)
+    out = out or run_dir(spark, "new_circuits")
+    rows = new_circuits.driver_form(_race_current(t), t.races, t.qualifying, t.entries, t.team_points)
+    write_result(new_circuits.new_circuit_forecast(rows, t.races, f"{out}/models"), f"{out}/predictions", partition_by=["race_id"])
+    return spark.read.schema(new_circuits.FORECAST_SCHEMA).parquet(f"{out}/predictions").select(*new_circuits.FORECAST_COLUMNS)
+
+
 def prediction_range(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
     """Every prediction of a preset with an 80% range from the errors of earlier ones."""
     t = _tables(spark, base)

@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.laps import mean_lap_time
@@ -45,34 +45,43 @@ def relative_rows(features: DataFrame, preset: Preset, races: DataFrame, actual:
                     *[F.col(c).cast("double").alias(c) for c in preset.features]))
 
 
-def walk_forward_forecast(features: DataFrame, preset: str | Preset, races: DataFrame, actual: DataFrame, models: str) -> DataFrame:
-    """Forecast every season with a model of all earlier ones (FORECAST_COLUMNS and season).
-
-    ``features`` is the preset's feature table and ``actual`` comes from driven_laps. Each season's model is saved as
-    <models>/season=<season>. Seasons without earlier rows that have an ``actual_s`` are left out.
+def forecast_seasons(rows: DataFrame, target: str, pipeline: Pipeline, models: str, asked: Column | None = None) -> DataFrame:
+    """``rows`` (those that are ``asked`` for, else all) with a ``prediction`` of ``target`` by a model that learned from all
+    earlier seasons. Each season's model is saved as <models>/season=<season>; seasons without any earlier target are
+    left out.
 
     A model is fitted by Spark on however many rows there are. Small fits are mostly waiting for the scheduler, so a few
     seasons are fitted at the same time."""
-    preset = get_preset(preset) if isinstance(preset, str) else preset
-    rows = relative_rows(features, preset, races, actual).checkpoint()
-    trained = {r.season: r.n for r in rows.groupBy("season").agg(F.count("gap").alias("n")).collect()}
+    trained = {r.season: r.n for r in rows.groupBy("season").agg(F.count(target).alias("n")).collect()}
     known = {s: sum(n for t, n in trained.items() if t < s) for s in sorted(trained)}
-    model = GBTRegressor(  # Spark's booster steps along the gradient, which is twice the residual
-        featuresCol="vector", labelCol="gap", maxIter=preset.trees, maxDepth=preset.depth, stepSize=preset.learning_rate / 2,
-        subsamplingRate=preset.subsample, featureSubsetStrategy="all" if preset.colsample >= 1 else str(preset.colsample), seed=preset.seed)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(preset.features), outputCol="vector", handleInvalid="keep"), model])
+    wanted = rows if asked is None else rows.where(asked)
 
     def fit(season: int) -> DataFrame:
-        earlier = rows.where((F.col("season") < season) & F.col("gap").isNotNull()).repartition(-(-known[season] // FIT_ROWS), "race_id", "driver")
+        earlier = rows.where((F.col("season") < season) & F.col(target).isNotNull()).repartition(-(-known[season] // FIT_ROWS), "race_id", "driver")
         fitted = pipeline.fit(earlier.sortWithinPartitions("race_id", "driver"))
         fitted.write().overwrite().save(f"{models}/season={season}")
-        return fitted.transform(rows.where(F.col("season") == season))
+        return fitted.transform(wanted.where(F.col("season") == season))
 
     with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
         scored = list(pool.map(inheritable_thread_target(rows.sparkSession)(fit), [s for s, n in known.items() if n]))
     found = rows.limit(0).withColumn("prediction", F.lit(0.0))
     for season in scored:
         found = found.unionByName(season.drop("vector"))
+    return found
+
+
+def walk_forward_forecast(features: DataFrame, preset: str | Preset, races: DataFrame, actual: DataFrame, models: str) -> DataFrame:
+    """Forecast every season with a model of all earlier ones (FORECAST_COLUMNS and season).
+
+    ``features`` is the preset's feature table and ``actual`` comes from driven_laps. Each season's model is saved as
+    <models>/season=<season>. Seasons without earlier rows that have an ``actual_s`` are left out."""
+    preset = get_preset(preset) if isinstance(preset, str) else preset
+    rows = relative_rows(features, preset, races, actual).checkpoint()
+    model = GBTRegressor(  # Spark's booster steps along the gradient, which is twice the residual
+        featuresCol="vector", labelCol="gap", maxIter=preset.trees, maxDepth=preset.depth, stepSize=preset.learning_rate / 2,
+        subsamplingRate=preset.subsample, featureSubsetStrategy="all" if preset.colsample >= 1 else str(preset.colsample), seed=preset.seed)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(preset.features), outputCol="vector", handleInvalid="keep"), model])
+    found = forecast_seasons(rows, "gap", pipeline, models)
     prediction = F.col("prediction") + F.col("level")
     order = Window.partitionBy("race_id").orderBy("prediction", "driver")
     return (found.select("season", "race_id", "driver", prediction.alias("prediction"), "actual_s")
