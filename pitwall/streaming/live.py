@@ -8,7 +8,7 @@ processed with ``foreachBatch``; each micro-batch
 2. merges good messages into a partitioned store (latest message per key
    wins, so replays and late or out-of-order batches converge), and
 3. recomputes the live views only for the races the batch touched, from the
-   store, replacing those races' partitions of each view table.
+   store, replacing those races' rows of each view table.
 
 Progress is kept in a checkpoint folder; stopping and restarting from it
 gives the same final tables as one uninterrupted run. Nothing is dropped for
@@ -28,7 +28,7 @@ from pitwall.operators import clean_air, laps as lapops, racecraft
 from pitwall.operators.weather import race_weather
 from pitwall.sources import lap_store
 from pitwall.sources.forecasts import forecast_slots
-from pitwall.sources.sinks import path_exists, without_emptied, write_result
+from pitwall.sources.sinks import path_exists, read_races, replace_races
 from pitwall.sources.tables import LAP_COLUMNS, SCHEMAS
 
 # Files of a feed that one micro-batch takes, so that a backlog is worked off in steps.
@@ -70,34 +70,22 @@ def _race_ids(rows: DataFrame) -> list[int]:
     return [r.race_id for r in rows.select("race_id").distinct().collect()]
 
 
-def _replace_races(spark: SparkSession, rows: DataFrame, path: str, touched: list[int]) -> None:
-    """Replace the ``race_id`` partitions of ``touched`` races in a view table.
-    A touched race without rows any more ends empty."""
-    rows = rows.persist()
-    emptied = (spark.createDataFrame([(race,) for race in touched], "race_id bigint")
-               .join(rows, "race_id", "left_anti"))
-    write_result(rows, path, partition_by=["race_id"], emptied=emptied)
-    rows.unpersist()
+def _races(spark: SparkSession, race_ids: list[int]) -> DataFrame:
+    return spark.createDataFrame([(race,) for race in race_ids], "race_id bigint")
 
 
 def _land(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, touched: list[int]) -> DataFrame:
-    """Add a batch's rows to the partitions of their races and return all rows
-    landed for the ``touched`` races. Each race's partition is written anew, so
-    folders and files do not grow with the number of batches. Rows that an
-    earlier, broken-off attempt at the same batch left are replaced."""
-    landed = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if path_exists(spark, path):
-        stored = spark.read.schema(landed.schema).parquet(path)
-        landed = landed.unionByName(stored.where(F.col("race_id").isin(touched) & (F.col("batch_id") != batch_id)))
-    # Read before the write replaces what was read.
-    landed = landed.checkpoint()
-    write_result(landed, path, partition_by=["race_id"])
-    return landed.drop("batch_id")
+    """Add a batch's rows to those of their races and return all rows landed
+    for the ``touched`` races. Folders and files grow in number neither with
+    the batches nor with the races. Rows that an earlier, broken-off attempt at
+    the same batch left are replaced."""
+    races, batch = _races(spark, touched), F.lit(batch_id).cast("bigint").alias("batch_id")
+    landed = replace_races(rows.select("*", batch), path, races.select("race_id", batch))
+    return landed.drop("batch_id").join(races, "race_id", "left_semi").select(*rows.columns)
 
 
 def read_view(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    df = without_emptied(spark.read.parquet(path), ["race_id"])
-    return df.withColumn("race_id", F.col("race_id").cast("bigint")).select(*columns)
+    return read_races(spark, path).select(*columns)
 
 
 class LapFeedJob:
@@ -139,7 +127,7 @@ class LapFeedJob:
         for name, view in self.views.items():
             rows, races = (raw, mentioned) if view.from_messages else (current, changed)
             if races:
-                _replace_races(spark, view.compute(rows), self.view_path(name), races)
+                replace_races(view.compute(rows), self.view_path(name), _races(spark, races))
         batch.unpersist()
 
     def view(self, name: str, columns: list[str]) -> DataFrame:
@@ -192,8 +180,9 @@ class ForecastFeedJob:
         touched = _race_ids(batch)
         if touched:
             landed = _land(spark, slots, f"{self.out}/slots", batch_id, touched)
-            races = self.races.where(F.col("race_id").isin(touched))
-            _replace_races(spark, race_weather(landed, races), f"{self.out}/views/race_weather", touched)
+            races = _races(spark, touched)
+            weather = race_weather(landed, self.races.join(races, "race_id", "left_semi"))
+            replace_races(weather, f"{self.out}/views/race_weather", races)
         batch.unpersist()
 
     def run(self):
@@ -269,7 +258,7 @@ class LivePredictionJob:
         inputs = race_inputs(None, self.races, landed["qualifying"], landed["entries"], landed["team_points"],
                              self.results, landed["forecasts"], laps=self._lap_inputs())
         scored = predict_races(inputs, [self.preset]).drop("preset", "importances")
-        _replace_races(self.spark, scored, f"{self.out}/predictions", touched)
+        replace_races(scored, f"{self.out}/predictions", _races(self.spark, touched))
 
     def _feeds(self) -> DataFrame:
         """The four feeds as one stream of (source, race_id, one struct per

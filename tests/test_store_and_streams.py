@@ -200,6 +200,19 @@ def test_landed_files_do_not_grow_with_batches(spark, scratch):
     assert counts[-1] == counts[0] == 1
 
 
+def test_landed_files_do_not_grow_with_races(spark, scratch):
+    """A file costs milliseconds however small it is, so a long calendar must not mean a file for each race."""
+    from pitwall.streaming.live import _land
+
+    races = list(range(300))
+    rows = spark.createDataFrame([(race, "first") for race in races], "race_id bigint, driver string")
+    _land(spark, rows, f"{scratch}/landed", 0, races)
+    assert len(_files(f"{scratch}/landed")) <= 64
+    got = _land(spark, rows.where("race_id = 5").replace("first", "second"), f"{scratch}/landed", 1, [5])
+    assert sorted(tuple(r) for r in got.collect()) == [(5, "first"), (5, "second")]
+    assert _land(spark, rows.where("race_id = 6"), f"{scratch}/landed", 2, [6]).count() == 2
+
+
 def test_live_view_of_an_empty_feed_has_no_rows(spark, scratch):
     from pitwall.streaming.jobs import MEAN_LAP_COLUMNS
 
