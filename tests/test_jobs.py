@@ -1,5 +1,7 @@
 """Entry-point jobs: parameters, errors, reruns and published tables."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +93,18 @@ def test_rerun_drops_reports_of_races_without_rows(spark, scratch):
     for name in ("predictions", "holdout_mae", "feature_importance", "predicted_podium"):
         left = catalog.read_published(spark, scratch, name)
         assert {r.race_id for r in left.collect()} == {1, 3}, name
+
+
+def test_first_predictions_after_a_run_without_any(spark, scratch):
+    """A race can get its first predictions from late laps, when the tables published before are all empty. Reports of
+    many races share a few files."""
+    schema = ("preset string, race_id bigint, driver string, label double, is_test boolean, prediction double, "
+              "predicted_rank int, importances array<double>")
+    rows = [("sectors", race, "AAA", 90.0, True, 91.0, 1, [1.0, 0.0, 0.0, 0.0, 0.0, 0.0]) for race in range(100)]
+    scored = spark.createDataFrame(rows, schema)
+    covered = scored.select("preset", "race_id")
+    catalog.publish_predictions(spark, scored.limit(0), scratch, covered)
+    catalog.publish_predictions(spark, scored, scratch, covered)
+    for name in ("predictions", "holdout_mae", "predicted_podium"):
+        assert catalog.read_published(spark, scratch, name).count() == 100, name
+    assert len([f for f in os.listdir(f"{scratch}/holdout_mae") if "=" in f]) <= 64
