@@ -121,6 +121,7 @@ def test_forecast_stream_matches_batch(spark, scratch):
     job = ForecastFeedJob(spark, f"{scratch}/feed", races, f"{scratch}/out", files_per_batch=1)
     job.run()
     assert_same(job.result(), race_weather_from_forecasts(fc, races).toPandas())
+    assert all("race_group=" in f for f in _files(f"{scratch}/out/slots") + _files(f"{scratch}/out/views"))
 
 
 def test_live_prediction_ends_equal_to_batch(spark):
