@@ -173,3 +173,16 @@ def test_preset_comparison_counts_ties_for_each(spark):
     races = spark.createDataFrame([(1, "S", 2024), (2, "S", 2024)], "race_id long, series string, season int")
     got = {tuple(r) for r in pred.preset_comparison(maes, races).collect()}
     assert got == {("S", 2024, "a", 2, 0.625, 1), ("S", 2024, "b", 2, 0.375, 2)}
+
+
+def test_races_fitted_side_by_side_equal_single_ones():
+    from pitwall.operators.boosting import boost_races
+
+    random, counts = np.random.default_rng(2), np.array([1, 4, 9])
+    x, y = random.normal(size=(3, 9, 4)).round(1), random.normal(90, 2, (3, 9))
+    for k, n in enumerate(counts):
+        x[k, n:], y[k, n:] = np.nan, np.nan
+    found, shares = boost_races(x, y, x, 30, 0.1, 4, [5, 6, 7], 0.8, 0.8, counts)
+    for k, n in enumerate(counts):
+        alone, share = boost(x[k, :n], y[k, :n], x[k, :n], 30, 0.1, 4, 5 + k, 0.8, 0.8)
+        assert (found[k, :n] == alone).all() and (shares[k] == share).all()
