@@ -172,7 +172,6 @@ class ForecastFeedJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch = batch.persist()
         slots, bad = forecast_slots(batch)
         (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
@@ -183,7 +182,6 @@ class ForecastFeedJob:
             races = _races(spark, touched)
             weather = race_weather(landed, self.races.join(races, "race_id", "left_semi"))
             replace_races(weather, f"{self.out}/views/race_weather", races)
-        batch.unpersist()
 
     def run(self):
         stream = read_feed(self.spark, self.source, "forecasts", self.files_per_batch)

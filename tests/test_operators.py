@@ -183,6 +183,13 @@ def forecast_rows(spark):
     ], SCHEMAS["forecasts"])
 
 
+def test_payloads_of_one_file_are_parsed_by_all_cores(spark):
+    slots, bad = forecast_slots(forecast_rows(spark).coalesce(1))
+    for parsed in (slots, bad):
+        assert parsed.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert "Exchange" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_slots_and_quarantine(spark):
     slots, bad = forecast_slots(forecast_rows(spark))
     assert slots.count() == 4
