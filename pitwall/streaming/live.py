@@ -113,12 +113,13 @@ class LapFeedJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch = batch.select(*LAP_COLUMNS).persist()
+        # Reading the batch's files again costs less than keeping a copy of their rows.
+        batch = batch.select(*LAP_COLUMNS)
         good, bad = lapops.split_messages(batch)
         (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.out}/quarantine"))
-        mentioned = _race_ids(batch)
+        mentioned = _race_ids(batch) if self.keep_raw else []
         raw = _land(spark, batch, f"{self.out}/raw", batch_id, mentioned) if self.keep_raw else None
         # The merged partitions are the current laps of every race with a new
         # good message; other races' laps did not change.
@@ -128,7 +129,6 @@ class LapFeedJob:
             rows, races = (raw, mentioned) if view.from_messages else (current, changed)
             if races:
                 replace_races(view.compute(rows), self.view_path(name), _races(spark, races))
-        batch.unpersist()
 
     def view(self, name: str, columns: list[str]) -> DataFrame:
         """A live view as it stands; without rows while no lap has arrived."""

@@ -11,7 +11,7 @@ from conftest import data_dir
 from pitwall.operators import laps as lapops
 from pitwall.sources import lap_store
 from pitwall.sources.tables import LAP_COLUMNS, read_table
-from pitwall.streaming.live import ForecastFeedJob, LapFeedJob, lap_views, read_view
+from pitwall.streaming.live import ForecastFeedJob, LapFeedJob, View, lap_views, read_view
 from pitwall.operators.weather import race_weather_from_forecasts
 from pitwall.operators import clean_air, racecraft
 
@@ -223,6 +223,17 @@ def test_live_view_of_an_empty_feed_has_no_rows(spark, scratch):
     assert job.view("mean_lap_time", MEAN_LAP_COLUMNS).count() == 0
 
 
+def test_lap_feed_keeps_no_copy_of_a_batch(spark, scratch):
+    kept, before = [], spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def look(current):
+        kept.append(spark.sparkContext._jsc.getPersistentRDDs().size() - before)
+        return current.select("race_id").distinct()
+
+    LapFeedJob(spark, f"{data_dir('sf0.001')}/laps[.]parquet", scratch, {"races": View(look)}).run()
+    assert kept and max(kept) <= 0
+
+
 def test_first_ingest_reads_the_feed_twice(spark, scratch, monkeypatch):
     """Once for bad and once for good messages, and a rerun looks for bad ones only in races that it covers."""
     scans = []
