@@ -118,6 +118,19 @@ def test_neighbouring_doubles_split_into_two_leaves():
     assert np.allclose(found, y, atol=1e-6)
 
 
+def test_trees_share_the_nodes_they_have_in_common(monkeypatch):
+    from pitwall.operators import boosting
+
+    random, made = np.random.default_rng(4), []
+    start = boosting._Nodes.__init__
+    monkeypatch.setattr(boosting._Nodes, "__init__", lambda nodes, *given: (made.append(nodes), start(nodes, *given))[1])
+    x, counted = random.normal(size=(12, 3)), []
+    for trees in (200, 400):
+        boost(x, 80 + x[:, 0] + random.normal(size=12) / 9, x, trees, 0.1, 3, 1)
+        counted.append(made[-1].count)
+    assert len(made) == 2 and max(counted) < 200 * 4
+
+
 def test_holdout_mae_and_podium(spark):
     df = spark.createDataFrame([
         ("p", 1, "AAA", 90.0, True, 91.0, 2), ("p", 1, "BBB", 92.0, True, 90.0, 1),
