@@ -49,6 +49,11 @@ def without_emptied(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropna("all", subset=[c for c in df.columns if c not in keys])
 
 
+def race_group() -> F.Column:
+    """The group of a race, which names its folder in tables that have a fixed number of these."""
+    return F.pmod(F.hash("race_id"), F.lit(RACE_GROUPS)).alias("race_group")
+
+
 def replace_races(rows: DataFrame, path: str, covered: DataFrame) -> DataFrame:
     """Replace what a table holds for the keys in ``covered`` (race_id, perhaps
     with further columns) by ``rows``. Keys without rows any more lose theirs.
@@ -56,7 +61,7 @@ def replace_races(rows: DataFrame, path: str, covered: DataFrame) -> DataFrame:
     The table has a fixed number of folders, each with a group of races, so the
     files written do not grow in number with the calendar. Only groups with a
     covered race are read and written; their new contents are returned."""
-    spark, group = rows.sparkSession, F.pmod(F.hash("race_id"), F.lit(RACE_GROUPS)).alias("race_group")
+    spark, group = rows.sparkSession, race_group()
     table, groups = rows.select("*", group), covered.select(group).distinct().checkpoint()
     if path_exists(spark, path):
         held = without_emptied(spark.read.schema(table.schema).parquet(path), ["race_group"])

@@ -121,10 +121,10 @@ class LapFeedJob:
          .parquet(f"{self.out}/quarantine"))
         mentioned = _race_ids(batch) if self.keep_raw else []
         raw = _land(spark, batch, f"{self.out}/raw", batch_id, mentioned) if self.keep_raw else None
-        # The merged partitions are the current laps of every race with a new
-        # good message; other races' laps did not change.
-        current = lap_store.upsert(spark, good, self.store)
-        changed = _race_ids(current) if self.views else []
+        # The current laps of every race with a new good message; other races'
+        # laps did not change.
+        current = lap_store.upsert(spark, good, self.store, grouped=True)
+        changed = _race_ids(current) if any(not v.from_messages for v in self.views.values()) else []
         for name, view in self.views.items():
             rows, races = (raw, mentioned) if view.from_messages else (current, changed)
             if races:

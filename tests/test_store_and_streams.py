@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import data_dir
+from test_operators import lap, laps_df
 from pitwall.operators import laps as lapops
 from pitwall.sources import lap_store
 from pitwall.sources.tables import LAP_COLUMNS, read_table
@@ -261,5 +262,19 @@ def test_quarantine_reads_only_touched_races(spark, odd_laps, scratch):
     assert spark.read.parquet(f"{scratch}/q").count() == len(before) + more.count()
 
 
+def test_live_store_has_as_many_folders_however_many_races(spark, scratch):
+    """Laps of 300 races, made up for the test, arrive in two batches; the second one corrects a lap of one race."""
+    from pitwall.sources.sinks import RACE_GROUPS
+    rows = [lap(race_id, "AAA", 1, 1, 0, 90_000, race=race_id) for race_id in range(300)]
+    first = laps_df(spark, rows)
+    second = first.where("race_id = 7").withColumn("lap_ms", F.lit(80_000).cast("bigint")).withColumn(
+        "received_at", F.col("received_at") + F.expr("interval 1 hour"))
+    assert lap_store.upsert(spark, first, f"{scratch}/live", grouped=True).count() == 300
+    assert len({os.path.dirname(f) for f in _files(f"{scratch}/live")}) <= RACE_GROUPS
+    changed = lap_store.upsert(spark, second, f"{scratch}/live", grouped=True).collect()
+    assert [(r.race_id, r.lap_ms) for r in changed] == [(7, 80_000)]
+    assert_same(lap_store.read_store(spark, f"{scratch}/live"), first.where("race_id != 7").union(second).toPandas())
+
+
 def _files(folder):
     return [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
