@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def _race_ids(rows: DataFrame) -> list[int]:
 
 
 def _races(spark: SparkSession, race_ids: list[int]) -> DataFrame:
-    return spark.createDataFrame([(race,) for race in race_ids], "race_id bigint")
+    return spark.createDataFrame(pa.table({"race_id": pa.array(race_ids, pa.int64())}))
 
 
 def _land(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, touched: list[int]) -> DataFrame:
