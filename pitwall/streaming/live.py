@@ -29,7 +29,7 @@ from pitwall.operators import clean_air, laps as lapops, racecraft
 from pitwall.operators.weather import race_weather
 from pitwall.sources import lap_store
 from pitwall.sources.forecasts import forecast_slots
-from pitwall.sources.sinks import path_exists, read_races, replace_races
+from pitwall.sources.sinks import path_exists, race_group, read_races, replace_races, write_result
 from pitwall.sources.tables import LAP_COLUMNS, SCHEMAS
 
 # Files of a feed that one micro-batch takes, so that a backlog is worked off in steps.
@@ -81,6 +81,9 @@ def _land(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, touche
     the batches nor with the races. Rows that an earlier, broken-off attempt at
     the same batch left are replaced."""
     races, batch = _races(spark, touched), F.lit(batch_id).cast("bigint").alias("batch_id")
+    if not path_exists(spark, path):   # nothing to merge with
+        write_result(rows.select("*", batch, race_group()), path, partition_by=["race_group"])
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     landed = replace_races(rows.select("*", batch), path, races.select("race_id", batch))
     return landed.drop("batch_id").join(races, "race_id", "left_semi").select(*rows.columns)
 
