@@ -118,6 +118,11 @@ def test_neighbouring_doubles_split_into_two_leaves():
     assert np.allclose(found, y, atol=1e-6)
 
 
+def test_models_of_a_single_preset_are_spread_over_all_cores(spark):
+    rows = feature_rows(spark).withColumn("preset", F.lit("sectors"))
+    assert pred.score_races(rows).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism * 2
+
+
 def test_trees_share_the_nodes_they_have_in_common(monkeypatch):
     from pitwall.operators import boosting
 
