@@ -5,23 +5,23 @@ from __future__ import annotations
 import functools
 import itertools
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.config import run_dir
-from pitwall.llm.text_rows import text_rows, texts_of
+from pitwall.llm.text_rows import columns_of, text_rows
 
 END = "\n"
 BRANCHES = 16
 KNOWN_WORDS = 1 << 18
-WORDS_HELD = 400_000
+BYTES_HELD = 32 << 20
 STEP = 2048
 BLOCK_ROWS = 2048
 GROUP = 500
@@ -31,12 +31,17 @@ FEATURES = 4
 ONES = np.ones(BRANCHES, np.float32)
 
 
-def words_of(text: str) -> list[str]:
-    """The words of a text, A-Z in lower case, and one end mark. Only the blank and the controls 9 to 13 part words."""
-    plain = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
-    for blank in "\t\n\x0b\x0c\r":
-        plain = plain.replace(blank, " ")
-    return [*filter(None, plain.split(" ")), END]
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of texts laid end to end, A-Z in lower case, each text followed by one end mark: the different words, the
+    place of each word among these, and where the texts start. Only the blank and the controls 9 to 13 part words."""
+    # Lower case comes last, as ascii_lower misreads what a cast makes of a slice.
+    parts = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+    words, ends = pc.ascii_lower(parts.flatten()), np.cumsum(parts.value_lengths().to_numpy())
+    there = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
+    found = words.dictionary_encode()
+    ends = np.append(0, np.cumsum(there))[ends]
+    places = np.insert(found.indices.to_numpy()[there].astype(np.int64), ends, len(found.dictionary))
+    return pa.concat_arrays([found.dictionary, pa.array([END], pa.large_string())]), places, np.append(0, ends + np.arange(1, len(ends) + 1))[:-1]
 
 
 def held_out(doc_id: int | None, folds: int = 5, fold: int = 1) -> bool:
@@ -47,22 +52,31 @@ def held_out(doc_id: int | None, folds: int = 5, fold: int = 1) -> bool:
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all training documents. Each task adds up its own words before they are shuffled."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for doc_ids, texts in texts_of(batches):
-            for doc_id, text in zip(doc_ids.to_pylist(), texts, strict=True):
-                if not held_out(doc_id):
-                    seen.update(words_of(text))
-            if len(seen) > WORDS_HELD:
-                yield _counts(seen)
-                seen.clear()
-        yield _counts(seen)
+    return (text_rows(docs).where(_of_training(F.col("doc_id"))).mapInArrow(_word_counts, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
-    return text_rows(docs).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _word_counts(batches: Iterator[pa.RecordBatch], held: int = BYTES_HELD) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in the texts. A word comes again where the counts outgrow `held` bytes."""
+    counts, size = [], 0
+    for _, texts in columns_of(batches):
+        words, places, _ = words_of(texts)
+        n = np.bincount(places, minlength=len(words))
+        counts.append(pa.table({"word": words.cast(pa.string()), "n": n}).filter(n > 0))
+        size += counts[-1].nbytes
+        if size > held:
+            counts = [_summed(counts)]
+            size = counts[0].nbytes
+            if size > held // 2:
+                yield from counts.pop().to_batches()
+                size = 0
+    if counts:
+        yield from _summed(counts).to_batches()
 
-def _counts(seen: Counter) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    found = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"word": found.column("word"), "n": found.column("n_sum")})
 
 
 class OutcomeTree:
@@ -156,9 +170,9 @@ class MaxentModel:
     @staticmethod
     def features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Hashed features (rows) for each position of texts laid end to end, from a number for each different word; `starts`
-        marks each text's first word."""
+        are the places of the texts' first words."""
         position = np.arange(len(words))
-        begin = np.maximum.accumulate(np.where(starts, position, 0))
+        begin = np.repeat(starts, np.diff(starts, append=len(words)))
         back = [np.where(position - k >= begin, np.roll(words, k) + 1, 0).astype(np.uint64) for k in (1, 2, 3)]
         both = _mixed(back[0]) + back[1]
         return np.stack([_mixed(x * np.uint64(FEATURES) + np.uint64(k)).astype(np.uint32) for k, x in enumerate([*back, both])])
@@ -170,24 +184,26 @@ class MaxentModel:
             slots.append((feature.take(position) ^ salt) * np.uint32(0x9E3779B1) >> self.shift)
             x += self.weights.take(slots[-1], axis=0)
         # Sums of a few bounded weights are far from the limits of exp.
-        share = np.exp(np.minimum(x, 60, out=x), out=x)
-        share /= (share @ ONES)[:, None]
-        return position, slots, branch, share
+        return position, slots, branch, np.exp(np.minimum(x, 60, out=x), out=x)
 
     def log10(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The log10 probability of each outcome, in batches."""
         found = np.zeros(len(outcomes))
         for at in range(0, len(outcomes), STEP):
             part = slice(at, at + STEP)
-            position, _, branch, share = self._forward(features[:, part], outcomes[part])
-            chosen = np.log10(np.maximum(share[np.arange(len(branch)), branch], 1e-30))
+            position, _, branch, odds = self._forward(features[:, part], outcomes[part])
+            # Unlike a matrix product, this adds up a row in the same order wherever it stands.
+            share = odds[np.arange(len(branch)), branch] / np.einsum("ij,j->i", odds, ONES)
+            chosen = np.log10(np.maximum(share, 1e-30))
             found[part] = np.bincount(position, chosen)
         return found
 
     def learn(self, features: np.ndarray, outcomes: np.ndarray) -> None:
         """One gradient step for each batch of positions, smaller for features seen often."""
+        rows = self.weights.view(f"V{self.weights.itemsize * BRANCHES}").ravel()
         for at in range(0, len(outcomes), STEP):
             _, slots, branch, share = self._forward(features[:, at:at + STEP], outcomes[at:at + STEP])
+            share /= (share @ ONES)[:, None]
             places = np.arange(len(branch), dtype=np.uint32)
             share[places, branch] -= 1
             # Slot and place in one number sort faster than places by slot, and short numbers faster than long ones.
@@ -195,17 +211,21 @@ class MaxentModel:
             kind = np.uint32 if len(self.weights) << bits <= 1 << 32 else np.uint64
             for own in slots:
                 order = np.sort(own.astype(kind) << kind(bits) | places)
-                flat = (order >> kind(bits)).astype(np.int64)
-                firsts = np.flatnonzero(np.diff(flat, prepend=-1))
-                slot, count = flat[firsts], np.diff(firsts, append=len(flat))
-                place = (order & kind((1 << bits) - 1)).astype(np.int64)
-                total, more = share.take(place[firsts], axis=0), np.flatnonzero(count > 1)
-                if len(more):  # most slots occur once and need no sum
+                ranked, place = order >> kind(bits), (order & kind((1 << bits) - 1)).astype(np.int64)
+                firsts = np.append(0, np.flatnonzero(ranked[1:] != ranked[:-1]) + 1)
+                slot, count = ranked[firsts].astype(np.int64), np.diff(firsts, append=len(ranked))
+                total = share.take(place[firsts], axis=0)
+                # Most slots occur once and need no sum, and most others twice, which is summed faster in one go.
+                twice, more = np.flatnonzero(count == 2), np.flatnonzero(count > 2)
+                total.view(rows.dtype).put(twice, (total.take(twice, axis=0) + share.take(place[firsts[twice] + 1], axis=0)).view(rows.dtype))
+                if len(more):
                     several = count[more]
-                    total[more] = np.add.reduceat(share.take(place[np.repeat(count > 1, count)], axis=0), np.cumsum(several) - several, axis=0)
-                self.seen[slot] += count
-                total *= (RATE / np.sqrt(count * self.seen[slot])).astype(np.float32)[:, None]
-                self.weights[slot] = self.weights.take(slot, axis=0) - total
+                    total[more] = np.add.reduceat(share.take(place[np.repeat(count > 2, count)], axis=0), np.cumsum(several) - several, axis=0)
+                seen = self.seen.take(slot) + count.astype(np.float32)
+                self.seen.put(slot, seen)
+                total *= (RATE / np.sqrt(count * seen)).astype(np.float32)[:, None]
+                # A row is written as one item, which is faster than number by number.
+                rows.put(slot, np.subtract(self.weights.take(slot, axis=0), total, out=total).view(rows.dtype))
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -213,17 +233,15 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(32)
 
 
-def _outcomes(vocabulary: Vocabulary, laid: list[str], sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of texts laid end to end: each word's outcome, a number for each different word, and text starts."""
-    listed = len(vocabulary.words)
-    words = np.fromiter(map(vocabulary.place.get, laid, itertools.repeat(listed)), np.int64, len(laid))
-    outcomes, absent = words.copy(), np.flatnonzero(words == listed)
-    sums = np.fromiter((zlib.crc32(laid[i].encode("utf-8", "surrogatepass")) for i in absent.tolist()), np.int64, len(absent))
-    words[absent] += sums
+def _outcomes(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The outcome of each word, and a number that tells it from other words."""
+    listed, words = len(vocabulary.words), words.to_numpy(zero_copy_only=False).tolist()
+    numbers = np.fromiter(map(vocabulary.place.get, words, itertools.repeat(listed)), np.int64, len(words))
+    outcomes, absent = numbers.copy(), np.flatnonzero(numbers == listed)
+    sums = np.fromiter((zlib.crc32(words[i].encode()) for i in absent.tolist()), np.int64, len(absent))
+    numbers[absent] += sums
     outcomes[absent] += sums % len(vocabulary.rare)
-    starts = np.zeros(len(words), bool)
-    starts[np.cumsum([0, *sizes])[:-1]] = True
-    return outcomes, words, starts
+    return outcomes, numbers
 
 
 def _of_training(doc_id: Column) -> Column:
@@ -235,11 +253,21 @@ def _id_text(doc_id: Column) -> Column:
     return F.coalesce(doc_id.cast("string"), F.lit("None"))
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list[str]]]]:
-    """The texts of each shard in lists of GROUP, however the rows were cut into batches."""
-    rows = ((shard, text) for batch in batches for shard, text in zip(batch.column("shard").to_pylist(), batch.column("text").to_pylist(), strict=True))
-    for shard, own in itertools.groupby(rows, lambda row: row[0]):
-        yield shard, iter(lambda own=own: [text for _, text in itertools.islice(own, GROUP)], [])
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of each shard in arrays of GROUP, however the rows, in order of shards, were cut into batches."""
+    shard, held, size = None, [], 0
+    for batch in batches:
+        shards, texts, at = batch.column("shard").to_numpy(), batch.column("text").cast(pa.large_string()), 0
+        while at < len(texts):
+            if size == GROUP or (size and shards[at] != shard):
+                yield shard, pa.concat_arrays(held)
+                held, size = [], 0
+            shard = int(shards[at])
+            end = min(int(np.searchsorted(shards, shard, "right")), at + GROUP - size)
+            held.append(texts[at:end])
+            size, at = size + end - at, end
+    if size:
+        yield shard, pa.concat_arrays(held)
 
 
 def train_round(docs: DataFrame, vocabulary, start: np.ndarray, part: int, parts: int, shards: int) -> None:
@@ -252,12 +280,12 @@ def train_round(docs: DataFrame, vocabulary, start: np.ndarray, part: int, parts
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
-        for shard, groups in _by_shard(batches):
+        for shard, groups in itertools.groupby(_groups(batches), lambda group: group[0]):
             model = MaxentModel(known.tree, weights.value.copy())
-            for texts in groups:
-                mine = list(map(words_of, texts))
-                outcomes, words, starts = _outcomes(known, list(itertools.chain.from_iterable(mine)), list(map(len, mine)))
-                model.learn(model.features(words, starts), outcomes)
+            for _, texts in groups:
+                words, places, starts = words_of(texts)
+                outcomes, numbers = _outcomes(known, words)
+                model.learn(model.features(numbers[places], starts), outcomes[places])
             for block, seen in enumerate(model.seen.reshape(-1, BLOCK_ROWS)):
                 if seen.any():
                     rows = np.flatnonzero(seen) + block * BLOCK_ROWS
@@ -330,23 +358,21 @@ def score_documents(docs: DataFrame, rounds: int = 3, known_words: int = KNOWN_W
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = shared.value, TaskContext.get().partitionId() << 40
         model = MaxentModel(known.tree, trained.value)
-        for doc_ids, texts in texts_of(batches):
-            words = [words_of(t) for t in texts]
-            laid = list(itertools.chain.from_iterable(words))
-            outcomes, numbers, starts = _outcomes(known, laid, list(map(len, words)))
+        for doc_ids, texts in columns_of(batches):
+            words, places, starts = words_of(texts)
+            outcomes, numbers = (x[places] for x in _outcomes(known, words))
             absent = outcomes >= len(known.words)
             base = np.where(absent, 0, known.log_base[np.minimum(outcomes, len(known.words))])
             full = model.log10(model.features(numbers, starts), outcomes)
             full[absent] -= known.log_rare[outcomes[absent] - len(known.words)]
-            cuts = np.flatnonzero(starts)
-            tail = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.add.reduceat(absent.astype(np.int32), cuts))), pa.int32()),
-                                            pa.array([laid[i] for i in np.flatnonzero(absent).tolist()], pa.string()))
+            tail = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.add.reduceat(absent.astype(np.int32), starts))), pa.int32()),
+                                            words.take(pa.array(places[absent])).cast(pa.string()))
             yield pa.record_batch([
-                pa.array(np.arange(row, row + len(words))), doc_ids, pa.array([held_out(d) for d in doc_ids.to_pylist()]),
-                pa.array(np.diff(cuts, append=len(laid))), pa.array(np.add.reduceat((~absent).astype(np.int64), cuts)),
-                pa.array(np.add.reduceat(base, cuts)), pa.array(np.add.reduceat(full, cuts)),
+                pa.array(np.arange(row, row + len(texts))), doc_ids, pa.array([held_out(d) for d in doc_ids.to_pylist()]),
+                pa.array(np.diff(starts, append=len(places))), pa.array(np.add.reduceat((~absent).astype(np.int64), starts)),
+                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(full, starts)),
                 tail], names=names)
-            row += len(words)
+            row += len(texts)
 
     names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "tail"]
     text_rows(docs).mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "

@@ -5,6 +5,7 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -161,6 +162,33 @@ def test_embedding_links_against_all_pairs(spark):
     assert all(found[r[0]] == (0, r[0]) for r in bad)
 
 
+def test_words_of_texts():
+    texts = [" Ab\x0bÄb\r\nab ", "", "\t", "c\u00a0d"]
+    words, places, starts = language_model.words_of(pa.array(texts))
+    assert [words[i].as_py() for i in places] == ["ab", "Äb", "ab", "\n", "\n", "\n", "c\u00a0d", "\n"]
+    assert starts.tolist() == [0, 4, 5, 6]
+    words, places, _ = language_model.words_of(pa.array(texts)[3:])
+    assert [words[i].as_py() for i in places] == ["c\u00a0d", "\n"]
+
+
+@pytest.mark.parametrize("held", [0, 3000, 1 << 20])
+def test_word_counts_in_parts(held):
+    random = np.random.default_rng(2)
+    texts = [" ".join(f"w{k}" for k in random.integers(0, 90, 40)) for _ in range(100)]
+    found = collections.Counter()
+    for batch in language_model._word_counts(pa.table({"doc_id": range(100), "text": texts}).to_batches(7), held):
+        for row in batch.to_pylist():
+            found[row["word"]] += row["n"]
+    assert found == collections.Counter(w for t in texts for w in [*t.split(), "\n"])
+
+
+@pytest.mark.parametrize("size", [1, 333, 5000])
+def test_texts_are_learned_in_the_same_groups_however_they_arrive(size):
+    rows = pa.table({"shard": pa.array([0] * 1200 + [3] * 500 + [4] * 2, pa.int32()), "text": [str(i) for i in range(1702)]})
+    found = [(shard, texts[0].as_py(), len(texts)) for shard, texts in language_model._groups(iter(rows.to_batches(size)))]
+    assert found == [(0, "0", 500), (0, "500", 500), (0, "1000", 200), (3, "1200", 500), (4, "1700", 2)]
+
+
 def test_language_model_scores(spark):
     # Two made-up languages, so that the words before tell which words come next.
     random = np.random.default_rng(4)
